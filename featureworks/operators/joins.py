@@ -1,0 +1,29 @@
+"""Joins against small tables with a checked size bound.
+
+A broadcast join ships the whole small side to every executor, so it is only
+safe when that side is known to stay small.  :func:`join_small` checks the
+bound at run time by reading at most ``max_rows + 1`` rows of the small side;
+beyond the bound it falls back to a shuffled join (sort-merge, with adaptive
+skew handling) instead of failing or broadcasting an unbounded table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``; broadcast ``small`` only if it has at most
+    ``max_rows`` rows, otherwise use a shuffled join."""
+    if fits(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

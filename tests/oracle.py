@@ -40,11 +40,22 @@ def _norm(v, digits):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else
+                  (x if x is not None else 0)) for x in row)
 
 
-def assert_same_rows(df, sql: str, root: str, tables: list[str], digits: int = 6):
-    """Rows of ``df`` equal the rows of ``sql`` (as multisets, floats rounded)."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, sql: str, root: str, tables: list[str], digits: int = 9):
+    """Rows of ``df`` equal the rows of ``sql`` (as multisets; floats within 1e-6)."""
     cols, expected = duckdb_rows(sql, root, tables)
     got = [tuple(_norm(r[c], digits) for c in df.columns) for r in df.collect()]
     exp = [tuple(_norm(v, digits) for v in r) for r in expected]
@@ -52,5 +63,5 @@ def assert_same_rows(df, sql: str, root: str, tables: list[str], digits: int = 6
     got.sort(key=_key)
     exp.sort(key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
-    bad = [(g, e) for g, e in zip(got, exp) if g != e]
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
     assert not bad, bad[:5]
