@@ -119,8 +119,20 @@ def ordered_prefix(df: DataFrame, group_cols: Sequence[str] | str | None,
         *[F.coalesce(F.sum(s + "_slice").over(before_slice), F.lit(0.0)).alias(s + "_offset")
           for s in sums],
         *[F.sum(s + "_slice").over(whole).alias(s + "_total") for s in sums])
-    joined = join_small(local, offsets, [_PID, *groups], "inner")
-    result = joined
+    # Group values may be NULL, so the offsets are matched null-safely.
+    renamed = offsets.select(*[F.col(c).alias("_o" + c) for c in offsets.columns])
+    cond = [F.col(_PID) == F.col("_o" + _PID)] + [F.col(g).eqNullSafe(F.col("_o" + g))
+                                                   for g in groups]
+    cond_col = cond[0]
+    for c in cond[1:]:
+        cond_col = cond_col & c
+    joined = join_small(local, renamed, cond_col, "inner")
+    result = joined.drop(*["_o" + c for c in offsets.columns
+                           if c not in [s + "_total" for s in sums]
+                           and c not in [s + "_offset" for s in sums]])
+    for s in sums:
+        result = (result.withColumnRenamed("_o" + s + "_total", s + "_total")
+                  .withColumnRenamed("_o" + s + "_offset", s + "_offset"))
     for s in sums:
         result = result.withColumn(s + "_before", F.col(s + "_local") + F.col(s + "_offset"))
     return result.drop(_PID, *keys, *[s + "_local" for s in sums],
