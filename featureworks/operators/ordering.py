@@ -111,7 +111,10 @@ def ordered_prefix(df: DataFrame, group_cols: Sequence[str] | str | None,
     local = ranged.mapInPandas(local_prefix, out_schema)
     slice_totals = local.groupBy(_PID, *groups).agg(
         *[F.sum(F.coalesce(F.col(s).cast("double"), F.lit(0.0))).alias(s + "_slice") for s in sums])
-    w = Window.partitionBy(*groups).orderBy(_PID) if groups else Window.orderBy(_PID)
+    # The slice-total table has at most (slices x groups per slice) rows, so
+    # even the ungrouped case is a window over a tiny table.
+    w = Window.partitionBy(*groups).orderBy(_PID) if groups else \
+        Window.partitionBy(F.lit(0)).orderBy(_PID)
     before_slice = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = slice_totals.select(
