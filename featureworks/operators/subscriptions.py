@@ -308,3 +308,39 @@ def member_timeline(tx: DataFrame, members: list[str] | None = None) -> DataFram
             .agg(F.sort_array(F.collect_list("x"), asc=False).alias("xs"))
             .select("msno", F.size("xs").alias("n"),
                     F.array_join(F.transform("xs", lambda x: x["e"]), ", ").alias("timeline")))
+
+
+RAW_SCHEMA = ("msno string, payment_method_id int, payment_plan_days int, plan_list_price int, "
+              "actual_amount_paid int, is_auto_renew int, transaction_date int, "
+              "membership_expire_date int, is_cancel int")
+EARLIEST_EXPIRY = "2000-01-01"
+
+
+def subscription_problem() -> Column:
+    """Why a raw subscription row is invalid (NULL when valid): unparseable
+    dates, an expiry before 2000-01-01, negative plan days or amounts, or
+    flags other than 0 and 1."""
+    txn = ymd_to_date("transaction_date")
+    exp = ymd_to_date("membership_expire_date")
+    negative = ((F.col("payment_plan_days") < 0) | (F.col("plan_list_price") < 0)
+                | (F.col("actual_amount_paid") < 0))
+    return (F.when(txn.isNull(), "invalid_transaction_date")
+            .when(exp.isNull(), "invalid_expire_date")
+            .when(exp < F.lit(EARLIEST_EXPIRY).cast("date"), "expire_before_2000")
+            .when(negative, "negative_amount")
+            .when(~F.col("is_cancel").isin(0, 1) | ~F.col("is_auto_renew").isin(0, 1),
+                  "invalid_flag"))
+
+
+def validate_subscriptions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined): distinct valid rows typed with DATE columns and
+    boolean flags; invalid rows with their raw values and a ``reason``."""
+    tagged = raw.select(*RAW_COLUMNS).withColumn("reason", subscription_problem())
+    bad = tagged.where(F.col("reason").isNotNull())
+    good = (tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(RAW_COLUMNS)
+            .select("msno", "payment_method_id", "payment_plan_days", "plan_list_price",
+                    "actual_amount_paid", (F.col("is_auto_renew") == 1).alias("is_auto_renew"),
+                    ymd_to_date("transaction_date").alias("transaction_date"),
+                    ymd_to_date("membership_expire_date").alias("membership_expire_date"),
+                    (F.col("is_cancel") == 1).alias("is_cancel")))
+    return good, bad
