@@ -51,27 +51,35 @@ def _poisson_binomial_prefixes(p: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def best_choice(p: np.ndarray) -> tuple[int, bool, float]:
+def best_choice(p: np.ndarray, p_none: float | None = None) -> tuple[int, bool, float]:
     """(k, with_none, expected F1) for probabilities sorted descending.
 
-    Ties go to the smaller k, then to leaving ``None`` out.
+    By default the true set is {None} with probability prod(1 - p).  When
+    ``p_none`` is given (for example from a separate no-reorder model), the
+    true set is {None} with that probability and otherwise the items follow
+    the independent model conditioned on at least one being present.  Ties go
+    to the smaller k, then to leaving ``None`` out.
     """
     p = np.clip(np.asarray(p, dtype=np.float64), 0.0, 1.0)
     n = len(p)
     prefix = _poisson_binomial_prefixes(p)
     suffix = _poisson_binomial_prefixes(p[::-1])  # suffix[m] = last m items
     p_empty = float(prefix[n][0])
-    best = (0, True, p_empty)
+    if p_none is None:
+        w_none, w_items = p_empty, 1.0
+    else:
+        w_none = float(p_none)
+        w_items = (1.0 - w_none) / (1.0 - p_empty) if p_empty < 1.0 - 1e-12 else 0.0
+    best = (0, True, w_none)
     for k in range(1, n + 1):
         pa = prefix[k]
         pb = suffix[n - k]
         a = np.arange(len(pa))[:, None]
         b = np.arange(len(pb))[None, :]
         joint = pa[:, None] * pb[None, :]
-        denom0 = a + b + k
-        denom1 = a + b + k + 1
-        e0 = float(np.sum(joint * (2.0 * a / denom0)))
-        e1 = float(np.sum(joint * (2.0 * a / denom1))) + float(joint[0, 0]) * 2.0 / (k + 2)
+        # Terms with a = 0 contribute nothing, so the empty outcome drops out.
+        e0 = w_items * float(np.sum(joint * (2.0 * a / (a + b + k))))
+        e1 = w_items * float(np.sum(joint * (2.0 * a / (a + b + k + 1)))) + w_none * 2.0 / (k + 2)
         for with_none, e in ((False, e0), (True, e1)):
             if e > best[2] + 1e-12:
                 best = (k, with_none, e)
@@ -79,23 +87,35 @@ def best_choice(p: np.ndarray) -> tuple[int, bool, float]:
 
 
 @F.pandas_udf(RESULT_TYPE)
-def _choose(probs: pd.Series) -> pd.DataFrame:
-    rows = [best_choice(np.asarray(v, dtype=np.float64)) if v is not None and len(v) else
-            (0, True, 1.0) for v in probs]
+def _choose(probs: pd.Series, p_none: pd.Series) -> pd.DataFrame:
+    rows = []
+    for v, pn in zip(probs, p_none):
+        pn = None if pn is None or pn != pn else float(pn)
+        if v is None or not len(v):
+            rows.append((0, True, 1.0 if pn is None else pn))
+        else:
+            rows.append(best_choice(np.asarray(v, dtype=np.float64), pn))
     return pd.DataFrame(rows, columns=["k", "with_none", "expected_f1"])
 
 
 def choose_baskets(scores: DataFrame, order_col: str = "order_id", item_col: str = "product_id",
-                   prob_col: str = "p") -> DataFrame:
+                   prob_col: str = "p", none_probs: DataFrame | None = None,
+                   none_col: str = "p_none") -> DataFrame:
     """One row per order: ``products`` (chosen ids in descending probability,
     ties by id, then 'None' when chosen), ``k``, ``with_none`` and
-    ``expected_f1``."""
+    ``expected_f1``.  ``none_probs`` (order_col, none_col) optionally gives
+    each order's probability that nothing is bought."""
     ranked = (scores.groupBy(order_col)
               .agg(F.sort_array(F.collect_list(
                   F.struct((-F.col(prob_col)).alias("neg_p"), F.col(item_col).alias("item"))))
                   .alias("c")))
+    if none_probs is not None:
+        ranked = ranked.join(none_probs.select(order_col, F.col(none_col).alias("_pn")), order_col,
+                             "left")
+    else:
+        ranked = ranked.withColumn("_pn", F.lit(None).cast("double"))
     probs = F.transform("c", lambda x: -x["neg_p"])
-    chosen = ranked.select(order_col, "c", _choose(probs).alias("r"))
+    chosen = ranked.select(order_col, "c", _choose(probs, F.col("_pn")).alias("r"))
     items: Column = F.transform(F.slice("c", 1, F.greatest(F.col("r.k"), F.lit(1))),
                                 lambda x: x["item"].cast("string"))
     items = F.when(F.col("r.k") > 0, items).otherwise(F.array().cast("array<string>"))
