@@ -12,8 +12,8 @@ tenth (or more) of all baskets.  Every feature is therefore derived from two
 shared building blocks:
 
 * :func:`prior_lines` - lines of prior orders, exact repeats removed, joined to
-  their order header (one sort-merge join on ``order_id``; the de-duplication
-  reuses that partitioning, so it adds no exchange);
+  their order header and hash-partitioned once by (user, product), which the
+  de-duplication and the (user, product) aggregate both reuse;
 * :func:`user_product_agg` - one aggregate to (user, product), from which the
   product, aisle, department and user grains are rolled up with partial
   (map-side) aggregation, so the hot product never funnels raw lines into one
@@ -43,12 +43,20 @@ def prior_orders(orders: DataFrame) -> DataFrame:
 
 
 def prior_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of prior orders (exact repeats once) with their order header."""
+    """Lines of prior orders (exact repeats once) with their order header.
+
+    The joined lines are hash-partitioned once by (user, product): that
+    spreads a hot product over all its buyers, and both the de-duplication
+    (its keys include the user, which the order determines) and every
+    (user, product) aggregate downstream reuse this partitioning instead of
+    shuffling the largest table again.
+    """
     header = prior_orders(orders).select(
         "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
         "days_since_prior_order")
     return (lines.select(*LINE_COLUMNS).join(header, "order_id")
-            .dropDuplicates(LINE_COLUMNS))
+            .repartition("user_id", "product_id")
+            .dropDuplicates(["user_id", *LINE_COLUMNS]))
 
 
 def user_prior_counts(orders: DataFrame) -> DataFrame:
