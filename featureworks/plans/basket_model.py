@@ -9,6 +9,8 @@ turns scores into one basket per order.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,20 @@ def _held_out(user: str = "user_id"):
     return F.pmod(seeded_hash(5, F.col(user)), F.lit(100)) < HOLDOUT_PERCENT
 
 
+def _logit_vector(col: str):
+    p = F.least(F.greatest(F.col(col), F.lit(1e-6)), F.lit(1 - 1e-6))
+    return array_to_vector(F.array(F.log(p / (1 - p))))
+
+
 def fit_and_score(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Scores of every candidate from a classifier trained on train-order
     candidates of users outside the held-out share; the fitted model is
-    saved, reloaded and used for scoring.  Adds ``held_out``."""
+    saved, reloaded and used for scoring.  Adds ``held_out``.
+
+    Boosted-tree probabilities are recalibrated with a one-feature logistic
+    model on their logit (Platt scaling), fitted on the training users'
+    validation slice, because the expected-F1 choice needs calibrated
+    probabilities."""
     feats = candidate_features(spark, root)
     path = scratch_dir(spark, "reorder_candidates_features")
     feats.write.parquet(path)
@@ -85,9 +97,17 @@ def fit_and_score(spark: SparkSession, root: str, model_path: str | None = None)
     model = MD.gbt_pipeline(FEATURES, "y", max_iter=60, max_depth=5, step=0.1,
                             validation_col="_valid").fit(train)
     model = MD.save_and_reload(model, model_path or scratch_dir(spark, "reorder_model"))
-    return model.transform(feats).select(
+    raw = model.transform(feats).select(
+        "order_id", "user_id", "eval_set", "product_id", "label", "held_out",
+        MD.positive_probability().alias("_raw")).withColumn("_lv", _logit_vector("_raw"))
+    calib_rows = (raw.join(train.where("_valid").select("order_id", "product_id", "y"),
+                           ["order_id", "product_id"]))
+    calibrator = LogisticRegression(featuresCol="_lv", labelCol="y", regParam=0.0,
+                                    predictionCol="_cp", probabilityCol="_prob",
+                                    rawPredictionCol="_rp").fit(calib_rows)
+    return calibrator.transform(raw).select(
         "order_id", "user_id", "eval_set", "product_id", "label", "held_out",
-        MD.positive_probability().alias("score"))
+        MD.positive_probability("_prob").alias("score"))
 
 
 NONE_FEATURES = ["n_orders", "n_items", "n_reorders", "n_distinct", "n_no_reorder_orders",

@@ -88,3 +88,8 @@ def test_stack_models_auc(spark, data_dir):
     best = scores.model_metrics(spark, root).agg(F.max("auc")).collect()[0][0]
     assert auc >= best - 0.01
     assert s.select("row_id").distinct().count() == s.count()
+
+
+def test_next_basket_beats_rule_on_held_out_orders(spark, data_dir):
+    r = basket_model.held_out_f1(spark, os.path.join(data_dir, "sf0.1")).collect()[0]
+    assert r["model_f1"] >= r["rule_f1"]
