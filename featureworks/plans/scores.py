@@ -75,9 +75,14 @@ def cv_report(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("model", F.lit("blend")))
     rows = oof.select("model", "fold", "score", "label").unionByName(
         blend.select("model", "fold", "score", "label"))
-    per_fold = M.auc_by(rows, ["model", "fold"])
-    pooled = M.auc_by(rows, ["model"]).select("model", F.lit(None).cast("int").alias("fold"),
-                                              "n", "auc")
+    # One ranking pass serves both grains: the rows are stacked once more
+    # under a pooled marker instead of ranking them twice.
+    stacked = (rows.withColumn("_pooled", F.lit(False))
+               .unionByName(rows.withColumn("_pooled", F.lit(True))
+                            .withColumn("fold", F.lit(None).cast("int"))))
+    both = M.auc_by(stacked, ["model", "_pooled", "fold"])
+    per_fold = both.where(~F.col("_pooled")).drop("_pooled")
+    pooled = both.where(F.col("_pooled")).select("model", "fold", "n", "auc")
     mean = (per_fold.groupBy("model")
             .agg(F.sum("n").alias("n"), F.avg("auc").alias("auc"))
             .select("model", F.lit(-1).alias("fold"), "n", "auc"))
