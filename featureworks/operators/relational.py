@@ -67,3 +67,161 @@ def union_prefer_latest(snapshots: DataFrame, key: str, order: str) -> DataFrame
     others = [c for c in snapshots.columns if c not in (key, order)]
     best = snapshots.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_r"))
     return best.select(key, *[F.col("_r." + c).alias(c) for c in [order, *others]])
+
+
+def restrict_to_cohort(df: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``cohort`` (a semi-join)."""
+    return df.join(cohort.select(key), key, "left_semi")
+
+
+def without_activity(cohort: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Cohort rows with no event row for their key (an anti-join)."""
+    return cohort.join(events.select(key), key, "left_anti")
+
+
+def stack_tables(tables: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """Union by column name (missing columns as NULL), tagging each row with
+    the name of the table it came from."""
+    out = None
+    for name, df in tables.items():
+        part = df.withColumn(tag, F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def melt_series(df: DataFrame, id_col: str, value_cols: Sequence[str], name: str = "day",
+                value: str = "value") -> DataFrame:
+    """One row per (id, column) from one column per period."""
+    return df.unpivot([id_col], list(value_cols), name, value)
+
+
+def fill_sentinel(col: Column, value, null_tokens: Sequence[str] = ("", "NA")) -> Column:
+    """NULL, NaN and the given text tokens become ``value``."""
+    c = F.when(col.cast("string").isin(list(null_tokens)), F.lit(None)).otherwise(col)
+    if isinstance(value, float):
+        c = F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+    return F.coalesce(c, F.lit(value))
+
+
+def recode(col: Column, mapping: dict, default=None, keep_unmatched: bool = False) -> Column:
+    """Literal lookup; unmatched values become ``default`` (NULL by default)
+    or stay as they are with ``keep_unmatched``."""
+    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    found = F.try_element_at(m, col)
+    fallback = col if keep_unmatched else F.lit(default)
+    return F.coalesce(found, fallback)
+
+
+def multi_hot(tags: Column, vocabulary: Sequence[str], sep: str = " ") -> Column:
+    """A space-separated tag string to a 0/1 array over ``vocabulary``."""
+    parts = F.split(F.coalesce(tags, F.lit("")), sep)
+    return F.array(*[F.array_contains(parts, t).cast("int") for t in vocabulary])
+
+
+def soft_vote(preds: DataFrame, id_col: str, class_col: str, prob_col: str,
+              weights: DataFrame | None = None, model_col: str = "model") -> DataFrame:
+    """Per id, the class with the greatest weighted probability sum (the
+    lowest class wins ties).  ``weights`` has (model, weight); default 1."""
+    p = preds
+    if weights is not None:
+        p = join_small(p, weights, model_col, "left")
+        w = F.coalesce(F.col("weight"), F.lit(1.0))
+    else:
+        w = F.lit(1.0)
+    sums = p.groupBy(id_col, class_col).agg(F.sum(w * F.col(prob_col)).alias("_s"))
+    best = sums.groupBy(id_col).agg(F.max(F.struct(F.col("_s"), (-F.col(class_col)).alias("_c")))
+                                    .alias("_b"))
+    return best.select(id_col, (-F.col("_b._c")).alias(class_col), F.col("_b._s").alias("score"))
+
+
+def decode_multilabel(preds: DataFrame, id_col: str, tag_col: str, score_col: str,
+                      thresholds: DataFrame) -> DataFrame:
+    """Per id, the sorted tags whose score reaches their own threshold
+    (``thresholds`` has tag and threshold; bounded by the tag count)."""
+    j = join_small(preds, thresholds, tag_col, "inner")
+    kept = j.where(F.col(score_col) >= F.col("threshold"))
+    return (preds.select(id_col).distinct()
+            .join(kept.groupBy(id_col).agg(F.sort_array(F.collect_list(tag_col)).alias("tags")),
+                  id_col, "left")
+            .select(id_col, F.coalesce("tags", F.array().cast("array<string>")).alias("tags")))
+
+
+def set_fbeta(truth: Column, predicted: Column, beta: float = 1.0) -> Column:
+    """F-beta of two sets held as arrays (1 when both are empty)."""
+    tp = F.size(F.array_intersect(F.array_distinct(truth), F.array_distinct(predicted)))
+    p, t = F.size(F.array_distinct(predicted)), F.size(F.array_distinct(truth))
+    b2 = beta * beta
+    denom = b2 * t + p
+    return F.when(denom == 0, 1.0).otherwise((1 + b2) * tp / denom)
+
+
+def classification_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Accuracy, precision, recall and binary F1 in one aggregate."""
+    y, p = F.col(label), F.col(prediction)
+    agg = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(y == p).alias("correct"),
+                 F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
+                 F.count_if((y == 1) & (p == 0)).alias("fn"))
+    return agg.select("n", (F.col("correct") / F.col("n")).alias("accuracy"),
+                      F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp")))
+                      .alias("precision"),
+                      F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn")))
+                      .alias("recall"),
+                      F.when(2 * F.col("tp") + F.col("fp") + F.col("fn") > 0,
+                             2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn")))
+                      .otherwise(0.0).alias("f1"))
+
+
+def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                      name: str = "occurrence") -> DataFrame:
+    """The n-th time (from 1) each key combination occurs in ``order``; a
+    window per key, for keys whose rows are bounded (a user's purchases of one
+    product)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w))
+
+
+def collect_items(df: DataFrame, key: str, item: str, empty: str = "None") -> DataFrame:
+    """One space-joined, sorted item list per key, ``empty`` when a key has
+    no non-null item."""
+    agg = df.groupBy(key).agg(F.sort_array(F.collect_set(item)).alias("_i"))
+    return agg.select(key, F.when(F.size("_i") > 0, F.array_join(F.col("_i").cast("array<string>"), " "))
+                      .otherwise(F.lit(empty)).alias("items"))
+
+
+def split_hierarchy(col: Column, sep: str = "/", depth: int = 3) -> list[Column]:
+    """Category path to ``depth`` levels; a missing level is ''."""
+    parts = F.split(F.coalesce(col, F.lit("")), sep, depth)
+    return [F.coalesce(F.get(parts, i), F.lit("")).alias(f"level_{i + 1}") for i in range(depth)]
+
+
+def days_since(date: Column, origin: Column, below_one_as: int | None = None) -> Column:
+    """Signed day difference date - origin; optionally results below 1
+    become ``below_one_as``."""
+    d = F.datediff(date, origin)
+    return d if below_one_as is None else F.when(d < 1, F.lit(below_one_as)).otherwise(d)
+
+
+def mask_unavailable(df: DataFrame, date: Column, cols: Sequence[str], start: str, end: str
+                     ) -> DataFrame:
+    """NULL out ``cols`` on rows dated in [start, end] (values not yet known
+    at that time), keeping them elsewhere."""
+    inside = date.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return df.withColumns({c: F.when(inside, F.lit(None).cast(dict(df.dtypes)[c])).otherwise(F.col(c))
+                           for c in cols})
+
+
+def round_half_up(col: Column) -> Column:
+    """trunc(x + 0.5) as a whole number (halves away from zero for x >= 0)."""
+    return F.floor(col + 0.5).cast("long")
+
+
+def blend_counts(preds: DataFrame, id_col: str, target_col: str, value_col: str,
+                 gain: float = 1.1, factors: dict | None = None) -> DataFrame:
+    """Per (id, target): truncate each model's count, average, scale by
+    ``gain``, round half up, then scale by the target's factor and
+    truncate again."""
+    avg = preds.groupBy(id_col, target_col).agg(F.avg(F.floor(F.col(value_col))).alias("_m"))
+    base = round_half_up(F.col("_m") * gain)
+    factor = recode(F.col(target_col), factors or {}, 1.0) if factors else F.lit(1.0)
+    return avg.select(id_col, target_col, F.floor(base * factor).cast("long").alias("count"))
