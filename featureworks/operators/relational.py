@@ -225,3 +225,23 @@ def blend_counts(preds: DataFrame, id_col: str, target_col: str, value_col: str,
     base = round_half_up(F.col("_m") * gain)
     factor = recode(F.col(target_col), factors or {}, 1.0) if factors else F.lit(1.0)
     return avg.select(id_col, target_col, F.floor(base * factor).cast("long").alias("count"))
+
+
+def cross_categories(cols: Sequence[str], sep: str = "_") -> Column:
+    """One composite level from several columns (NULL parts as '')."""
+    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def target_transform(col: Column, kind: str = "log1p", inverse: bool = False,
+                     lo: float = 0.0, hi: float = 1.0) -> Column:
+    """Invertible target transforms: ``log1p`` (inverse ``expm1``), or
+    ``bounded`` - a value in (lo, hi) to the real line through the logit of
+    its position, and back through the sigmoid."""
+    if kind == "log1p":
+        return F.expm1(col) if inverse else F.log1p(col)
+    if kind == "bounded":
+        if inverse:
+            return lo + (hi - lo) / (1 + F.exp(-col))
+        u = (col - lo) / (hi - lo)
+        return F.log(u / (1 - u))
+    raise ValueError(f"unknown transform {kind}")

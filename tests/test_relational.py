@@ -91,3 +91,37 @@ def test_seed_bagging_forest_and_batch_scoring(spark):
     scored = MD.batch_score(df, make, ["x0", "x1"], batch_size=64)
     diff = scored.agg(F.max(F.abs(F.col("score") - (2 * F.col("x0") - F.col("x1"))))).collect()[0][0]
     assert diff < 1e-9
+
+
+def test_bayesian_ridge_and_targets(spark):
+    import numpy as np
+
+    from featureworks.operators import models as MD
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 3))
+    # Made-up rows for the test: a known linear signal plus noise.
+    y = 1.5 + x @ np.array([2.0, -1.0, 0.0]) + rng.normal(scale=0.3, size=500)
+    df = spark.createDataFrame([(i, *map(float, r), float(t)) for i, (r, t) in enumerate(zip(x, y))],
+                               "id long, a double, b double, c double, y double")
+    fit = MD.bayesian_ridge(df, ["a", "b", "c"], "y")
+    assert np.allclose(fit["weights"], [1.5, 2.0, -1.0, 0.0], atol=0.1)
+    assert 5 < fit["alpha"] < 20  # noise precision near 1 / 0.3^2
+    pred = df.select(MD.linear_score(fit["weights"], ["a", "b", "c"]).alias("p"), "y")
+    assert pred.agg(F.avg(F.abs(F.col("p") - F.col("y")))).collect()[0][0] < 0.4
+    multi = MD.multi_target_regression(df.withColumn("y2", -F.col("y")), df, "id", ["a", "b", "c"],
+                                       ["y", "y2"])
+    assert set(multi.columns) == {"id", "pred_y", "pred_y2"} and multi.count() == 500
+    t = spark.createDataFrame([(0.25,)], "v double")
+    back = t.select(R.target_transform(R.target_transform(F.col("v"), "bounded"), "bounded",
+                                       inverse=True)).collect()[0][0]
+    assert abs(back - 0.25) < 1e-12
+
+
+def test_scale_pixels_round_trip(spark):
+    from featureworks.operators.vectors import scale_pixels
+    df = spark.createDataFrame([(1, [0.0, 127.5, 255.0])], "id int, px array<double>")
+    signed = scale_pixels(df, "px")
+    assert signed.collect()[0]["px"] == [-1.0, 0.0, 1.0]
+    assert scale_pixels(signed, "px", inverse=True).collect()[0]["px"] == [0.0, 127.5, 255.0]
+    centred = scale_pixels(df, "px", "centred").collect()[0]["px"]
+    assert abs(sum(centred)) < 1e-12
