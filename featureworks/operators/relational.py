@@ -245,3 +245,51 @@ def target_transform(col: Column, kind: str = "log1p", inverse: bool = False,
         u = (col - lo) / (hi - lo)
         return F.log(u / (1 - u))
     raise ValueError(f"unknown transform {kind}")
+
+
+def state_as_of(events: DataFrame, key: str, date: str, order: Sequence[str],
+                cutoffs: Sequence[str]) -> DataFrame:
+    """For each key and each cutoff date, the last record (in ``order``, which
+    must start with the date) dated at or before the cutoff.
+
+    Each record is valid from its date until the next record's date; it
+    claims the cutoffs inside that interval from the (bounded) cutoff list,
+    so no key x cutoff product and no join is formed."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(*order)
+    cuts = F.array(*[F.lit(c).cast("date") for c in sorted(cutoffs)])
+    nxt = F.lead(date).over(w)
+    bounded = events.withColumn("_next", nxt)
+    covered = F.filter(cuts, lambda c: (c >= F.col(date)) & (F.col("_next").isNull() | (c < F.col("_next"))))
+    return (bounded.withColumn("cutoff", F.explode(covered)).drop("_next"))
+
+
+def followed_within(anchors: DataFrame, events: DataFrame, key: str, anchor_date: str,
+                    event_date: str, days: int) -> DataFrame:
+    """``anchors`` with ``followed``: whether some event of the same key is
+    dated after the anchor date and less than ``days`` days after it.
+
+    A band join on the key and a ``days``-wide date bucket: each anchor probes
+    its own bucket and the next one, so a key with many events is spread over
+    many join tasks and no key's events are paired with all its anchors."""
+    def bucket(c: str) -> Column:
+        return F.floor(F.unix_date(F.col(c)) / days)
+
+    probes = anchors.withColumn("_aid", F.monotonically_increasing_id()) \
+        .withColumn("_b", F.explode(F.array(bucket(anchor_date), bucket(anchor_date) + 1)))
+    ev = events.select(key, F.col(event_date).alias("_ed"), bucket(event_date).alias("_b"))
+    hits = (probes.select("_aid", key, anchor_date, "_b").join(ev, [key, "_b"])
+            .where((F.col("_ed") > F.col(anchor_date))
+                   & (F.datediff(F.col("_ed"), F.col(anchor_date)) < days))
+            .select("_aid").distinct().withColumn("followed", F.lit(True)))
+    base = probes.where(F.col("_b") == bucket(anchor_date)).drop("_b")
+    return (base.join(hits, "_aid", "left")
+            .withColumn("followed", F.coalesce("followed", F.lit(False))).drop("_aid"))
+
+
+def group_features(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column],
+                   attach: bool = False) -> DataFrame:
+    """Named aggregates per key, returned alone or attached to every row of
+    ``df`` (aggregate-and-join, so large groups are combined map-side)."""
+    agg = df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
+    return df.join(agg, list(keys), "left") if attach else agg

@@ -125,3 +125,21 @@ def test_scale_pixels_round_trip(spark):
     assert scale_pixels(signed, "px", inverse=True).collect()[0]["px"] == [0.0, 127.5, 255.0]
     centred = scale_pixels(df, "px", "centred").collect()[0]["px"]
     assert abs(sum(centred)) < 1e-12
+
+
+def test_state_as_of_and_followed_within(spark):
+    D = dt.date
+    ev = spark.createDataFrame([("a", D(2017, 1, 10), 1), ("a", D(2017, 2, 20), 2), ("b", D(2017, 3, 5), 3)],
+                               "k string, d date, v int")
+    got = {(r["k"], r["cutoff"]): r["v"] for r in
+           R.state_as_of(ev, "k", "d", ["d"], ["2017-01-31", "2017-02-28", "2017-03-31"]).collect()}
+    assert got == {("a", D(2017, 1, 31)): 1, ("a", D(2017, 2, 28)): 2, ("a", D(2017, 3, 31)): 2,
+                   ("b", D(2017, 3, 31)): 3}
+    anchors = spark.createDataFrame([("a", D(2017, 1, 1)), ("a", D(2017, 3, 1)), ("c", D(2017, 1, 1))],
+                                    "k string, ad date")
+    events = spark.createDataFrame([("a", D(2017, 1, 30)), ("a", D(2017, 4, 15))], "k string, ed date")
+    f = {(r["k"], r["ad"]): r["followed"] for r in
+         R.followed_within(anchors, events, "k", "ad", "ed", 30).collect()}
+    assert f == {("a", D(2017, 1, 1)): True, ("a", D(2017, 3, 1)): False, ("c", D(2017, 1, 1)): False}
+    gf = R.group_features(ev, ["k"], {"n": F.count(F.lit(1)), "top": F.max("v")}, attach=True)
+    assert sorted((r["k"], r["n"], r["top"]) for r in gf.collect())[0] == ("a", 2, 2)
