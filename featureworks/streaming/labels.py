@@ -43,18 +43,24 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def write_monthly_files(labels: DataFrame, folder: str) -> list[str]:
-    """Write one Parquet folder per label month, oldest first (so file
+def write_monthly_files(labels: DataFrame, folder: str, staging: str | None = None) -> list[str]:
+    """Write one Parquet file per label month, oldest first (so file
     modification times follow month order); returns the folders written.
 
-    Each month is a separate write of that month's rows only, spread over
-    the cluster like any other write."""
-    months = [r["month"] for r in labels.select("month").distinct().orderBy("month").collect()]
+    The labels are computed and written once, partitioned by month, to a
+    staging table; each month is then copied from its own partition (read
+    with partition pruning), so the input is evaluated once and read about
+    twice in total."""
+    from featureworks.sources import scratch_dir
+    stage = staging or scratch_dir(labels.sparkSession, "monthly_label_staging")
+    labels.select("month", "msno", "is_churn").write.partitionBy("month").parquet(stage)
+    staged = labels.sparkSession.read.parquet(stage)
+    months = [r["month"] for r in staged.select("month").distinct().orderBy("month").collect()]
     paths = []
-    for m in months:  # one row per month: the list of months, not the labels
+    for m in months:  # the list of months, one value per month, not the labels
         path = f"{folder.rstrip('/')}/month={m.isoformat()}"
-        (labels.where(F.col("month") == F.lit(m)).select("month", "msno", "is_churn")
-         .write.mode("overwrite").parquet(path))
+        (staged.where(F.col("month") == F.lit(m)).select("month", "msno", "is_churn")
+         .coalesce(1).write.mode("overwrite").parquet(path))
         paths.append(path)
     return paths
 
