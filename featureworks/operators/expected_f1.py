@@ -5,17 +5,15 @@ choose how many of the most likely products to predict, and whether to add
 the token ``None`` (which is true exactly when no candidate is bought), so as
 to maximise the expected F1 of the predicted set against the true set.
 
-The exact expectation is computed per order from Poisson-binomial
-distributions (Ye et al., 2012, "Optimizing F-measures: a tale of two
-approaches"): for the top-k prefix, A = number of true items among the first
-k and B = number among the rest; then
+The exact expectation follows Ye et al., 2012 ("Optimizing F-measures: a
+tale of two approaches"): for the top-k prefix, with A = true items among
+the first k and S = all true items,
 
-    E[F1 | k, no None]   = sum_{a+b>0} P(A=a) P(B=b) 2a / (a + b + k)
-    E[F1 | k, with None] = P(A=0,B=0) 2 / (k + 2)
-                           + sum_{a+b>0} P(A=a) P(B=b) 2a / (a + b + k + 1)
+    E[F1 | k, no None]   = 2 E[A / (S + k)]
+    E[F1 | k, with None] = 2 E[A / (S + k + 1)] + P(no item) 2 / (k + 2)
 
-with E[F1 | 0, with None] = P(no item).  The work is O(n^2) memory and
-O(n^3) arithmetic per order with NumPy, where n is that order's candidate
+and E[F1 | 0, with None] = P(no item).  :func:`best_choice` evaluates every
+k exactly in O(n^2) per order (see there), where n is that order's candidate
 count (bounded by the user's purchase history).
 
 Candidates of an order are gathered into one sorted array with
@@ -25,6 +23,8 @@ evaluated by an Arrow-batched ``pandas_udf`` over many orders at once.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -38,17 +38,11 @@ RESULT_TYPE = T.StructType([
 ])
 
 
-def _poisson_binomial_prefixes(p: np.ndarray) -> list[np.ndarray]:
-    """dist[k] = distribution of the number of successes among p[:k]."""
-    out = [np.array([1.0])]
-    cur = out[0]
-    for q in p:
-        nxt = np.zeros(len(cur) + 1)
-        nxt[:-1] += cur * (1.0 - q)
-        nxt[1:] += cur * q
-        out.append(nxt)
-        cur = nxt
-    return out
+@lru_cache(maxsize=4096)
+def _nodes(m: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre nodes and weights on [0, 1] (cached per size)."""
+    nodes, weights = np.polynomial.legendre.leggauss(m)
+    return (nodes + 1.0) / 2.0, weights / 2.0
 
 
 def best_choice(p: np.ndarray, p_none: float | None = None) -> tuple[int, bool, float]:
@@ -59,30 +53,44 @@ def best_choice(p: np.ndarray, p_none: float | None = None) -> tuple[int, bool,
     true set is {None} with that probability and otherwise the items follow
     the independent model conditioned on at least one being present.  Ties go
     to the smaller k, then to leaving ``None`` out.
+
+    With S the number of true items and A_k those among the first k,
+    E[A_k / (S + c)] = integral over x in [0, 1] of
+    x^(c-1) * E[A_k x^S] = x^c * G(x) * sum_{i<=k} p_i / (1 - p_i + p_i x),
+    where G(x) = prod_j (1 - p_j + p_j x).  The integrand is a polynomial of
+    degree at most 2n, so Gauss-Legendre quadrature with n + 1 nodes is exact
+    and every k is evaluated in O(n^2) in total.
     """
     p = np.clip(np.asarray(p, dtype=np.float64), 0.0, 1.0)
     n = len(p)
-    prefix = _poisson_binomial_prefixes(p)
-    suffix = _poisson_binomial_prefixes(p[::-1])  # suffix[m] = last m items
-    p_empty = float(prefix[n][0])
+    q = 1.0 - p
+    p_empty = float(np.prod(q))
     if p_none is None:
         w_none, w_items = p_empty, 1.0
     else:
         w_none = float(p_none)
         w_items = (1.0 - w_none) / (1.0 - p_empty) if p_empty < 1.0 - 1e-12 else 0.0
+    if n == 0:
+        return (0, True, w_none)
+    x, w = _nodes(n + 1)
+    factors = q[:, None] + p[:, None] * x[None, :]
+    # p_i * prod_{j != i} (q_j + p_j x), accumulated over the first k items.
+    g = np.prod(factors, axis=0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.where(factors > 0, p[:, None] / factors, 0.0)
+    partial = np.cumsum(ratio * g[None, :], axis=0)
+    if np.any(factors <= 0):  # p = 1 exactly: compute the leave-one-out products directly
+        partial = np.cumsum(np.stack([p[i] * np.prod(np.delete(factors, i, axis=0), axis=0)
+                                      for i in range(n)]), axis=0)
+    k = np.arange(1, n + 1)
+    xk = x[None, :] ** k[:, None]
+    e0 = w_items * 2.0 * ((partial * xk) @ w)
+    e1 = w_items * 2.0 * ((partial * xk * x[None, :]) @ w) + w_none * 2.0 / (k + 2)
     best = (0, True, w_none)
-    for k in range(1, n + 1):
-        pa = prefix[k]
-        pb = suffix[n - k]
-        a = np.arange(len(pa))[:, None]
-        b = np.arange(len(pb))[None, :]
-        joint = pa[:, None] * pb[None, :]
-        # Terms with a = 0 contribute nothing, so the empty outcome drops out.
-        e0 = w_items * float(np.sum(joint * (2.0 * a / (a + b + k))))
-        e1 = w_items * float(np.sum(joint * (2.0 * a / (a + b + k + 1)))) + w_none * 2.0 / (k + 2)
-        for with_none, e in ((False, e0), (True, e1)):
+    for i in range(n):
+        for with_none, e in ((False, float(e0[i])), (True, float(e1[i]))):
             if e > best[2] + 1e-12:
-                best = (k, with_none, e)
+                best = (i + 1, with_none, e)
     return best
 
 
