@@ -9,9 +9,10 @@ scale.  :func:`ordered_prefix` instead
 1. range-partitions the rows by ``(group, order)`` so every task holds one
    contiguous slice of the order,
 2. computes running sums inside each slice (Arrow batches, one pass),
-3. adds per-slice offsets computed from a tiny table of slice totals
-   (one row per slice and group, so bounded by the partition count when the
-   number of groups is small).
+3. adds per-slice offsets computed from a small table of slice totals: a
+   window partitioned by group when there are groups, otherwise (one row per
+   slice, bounded by the partition count) a running sum on the driver, as
+   an index over partitions does.
 
 Groups with few rows each (members, users) should use an ordinary window
 partitioned by the group instead; this helper is for few, large groups.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureworks.operators.joins import join_small
+from featureworks.sources.tables import scratch_dir
 
 _PID = "_slice"
 
@@ -108,20 +110,39 @@ def ordered_prefix(df: DataFrame, group_cols: Sequence[str] | str | None,
             carry_key = last_key
             yield pdf
 
-    local = ranged.mapInPandas(local_prefix, out_schema)
+    # The slice id of every row is written with the row: reading the slices
+    # back from the shared checkpoint folder keeps ids, local sums and slice
+    # totals consistent (a recomputation could cut slices differently) and
+    # cuts the lineage before the offsets are applied.
+    path = scratch_dir(spark, "ordered_slices")
+    ranged.mapInPandas(local_prefix, out_schema).write.parquet(path)
+    local = spark.read.parquet(path)
     slice_totals = local.groupBy(_PID, *groups).agg(
         *[F.sum(F.coalesce(F.col(s).cast("double"), F.lit(0.0))).alias(s + "_slice") for s in sums])
-    # The slice-total table has at most (slices x groups per slice) rows, so
-    # even the ungrouped case is a window over a tiny table.
-    w = Window.partitionBy(*groups).orderBy(_PID) if groups else \
-        Window.partitionBy(F.lit(0)).orderBy(_PID)
-    before_slice = w.rowsBetween(Window.unboundedPreceding, -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = slice_totals.select(
-        _PID, *groups,
-        *[F.coalesce(F.sum(s + "_slice").over(before_slice), F.lit(0.0)).alias(s + "_offset")
-          for s in sums],
-        *[F.sum(s + "_slice").over(whole).alias(s + "_total") for s in sums])
+    if groups:
+        w = Window.partitionBy(*groups).orderBy(_PID)
+        before_slice = w.rowsBetween(Window.unboundedPreceding, -1)
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        offsets = slice_totals.select(
+            _PID, *groups,
+            *[F.coalesce(F.sum(s + "_slice").over(before_slice), F.lit(0.0)).alias(s + "_offset")
+              for s in sums],
+            *[F.sum(s + "_slice").over(whole).alias(s + "_total") for s in sums])
+    else:
+        # One row per slice (at most the partition count): the running
+        # offsets are summed on the driver, as for an index over partitions.
+        rows = sorted(slice_totals.collect(), key=lambda r: r[_PID])
+        totals = {c: sum(float(r[c + "_slice"] or 0.0) for r in rows) for c in sums}
+        running = {c: 0.0 for c in sums}
+        table = []
+        for r in rows:
+            table.append((int(r[_PID]), *[running[c] for c in sums], *[totals[c] for c in sums]))
+            for c in sums:
+                running[c] += float(r[c + "_slice"] or 0.0)
+        schema = T.StructType([T.StructField(_PID, T.IntegerType())]
+                              + [T.StructField(c + "_offset", T.DoubleType()) for c in sums]
+                              + [T.StructField(c + "_total", T.DoubleType()) for c in sums])
+        offsets = spark.createDataFrame(table, schema)
     # Group values may be NULL, so the offsets are matched null-safely.
     renamed = offsets.select(*[F.col(c).alias("_o" + c) for c in offsets.columns])
     cond = [F.col(_PID) == F.col("_o" + _PID)] + [F.col(g).eqNullSafe(F.col("_o" + g))

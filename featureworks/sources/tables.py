@@ -21,14 +21,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the session's shared checkpoint directory.
 
     Job outputs and lineage cuts go to ``spark.checkpoint.dir`` (a folder all
-    executors share).  Each call returns a new sub-folder so runs never
-    overwrite each other.
+    executors share), or below the warehouse folder when no checkpoint folder
+    is set.  Each call returns a new sub-folder so runs never overwrite each
+    other.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        # The warehouse folder is the session's other shared location.
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/featureworks-scratch"
     return f"{base.rstrip('/')}/featureworks/{purpose}/{uuid.uuid4().hex}"
 
 
