@@ -74,9 +74,10 @@ def run_monthly_activity(spark: SparkSession, source: str, output: str, checkpoi
                          lateness_days: int = 45, max_files_per_trigger: int | None = None) -> None:
     """Aggregate arriving logs per member and event day with a watermark of
     ``lateness_days`` on the log date (rows later than that are dropped and
-    finished days leave the state store), upserting day totals into
-    ``output``.  Months are rolled up from the day table by
-    :func:`monthly_activity` (a window has no calendar-month unit)."""
+    finished days leave the state store).  Each micro-batch upserts day
+    totals into ``output``/days and writes the month totals rolled up from
+    them, with a finished flag, to ``output``/months (a window has no
+    calendar-month unit, so months are rolled up from days)."""
     logs = _source(spark, source, max_files_per_trigger)
     # Event time is midnight UTC of the log date, so one-day windows align
     # with calendar days whatever the session time zone.
@@ -93,21 +94,51 @@ def run_monthly_activity(spark: SparkSession, source: str, output: str, checkpoi
                      "n_rows", *COUNT_COLUMNS,
                      "total_secs"))
 
+    days_path = f"{output.rstrip('/')}/days"
+    months_path = f"{output.rstrip('/')}/months"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_version(batch, batch_id, output, ["msno", "day"])
+        tables.upsert_version(batch, batch_id, days_path, ["msno", "day"])
+        # Month totals of this version, each flagged finished once its last
+        # day plus the lateness allowance lies before the newest event date
+        # seen (no later row can still change it).
+        days = batch.sparkSession.read.parquet(f"{days_path}/{tables.VERSION}={batch_id}")
+        newest = days.agg(F.max("day").alias("_newest"))
+        months = (_roll_up(days).crossJoin(F.broadcast(newest))  # one row: the newest day
+                  .withColumn("finished",
+                              F.date_add(F.last_day("month"), lateness_days) < F.col("_newest"))
+                  .drop("_newest"))
+        months.write.mode("overwrite").parquet(f"{months_path}/{tables.VERSION}={batch_id}")
 
     q = (daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def monthly_activity(spark: SparkSession, output: str) -> DataFrame:
-    """Per (member, month) totals from the day table of :func:`run_monthly_activity`."""
-    days = tables.latest_or_empty(spark, output, DAILY_SCHEMA)
+def _roll_up(days: DataFrame) -> DataFrame:
     return (days.groupBy("msno", month_start("day").alias("month"))
             .agg(F.sum("n_rows").alias("n_rows"),
                  *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
                  F.sum("total_secs").alias("total_secs")))
 
 
+MONTH_SCHEMA = T.StructType([
+    T.StructField("msno", T.StringType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("n_rows", T.LongType()),
+    *[T.StructField(c, T.LongType()) for c in COUNT_COLUMNS],
+    T.StructField("total_secs", T.DoubleType()),
+    T.StructField("finished", T.BooleanType()),
+])
+
+
+def monthly_activity(spark: SparkSession, output: str, finished_only: bool = False) -> DataFrame:
+    """Per (member, month) totals from the month table written by
+    :func:`run_monthly_activity` (optionally only finished months)."""
+    months = tables.latest_or_empty(spark, f"{output.rstrip('/')}/months", MONTH_SCHEMA)
+    if finished_only:
+        months = months.where("finished")
+    return months.drop("finished")
+
+
 MONTHLY_COLUMNS = ["msno", "month", "n_rows", *[c for c in MEASURES]]

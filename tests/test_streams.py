@@ -63,6 +63,10 @@ def test_monthly_stream_equals_batch(spark, data_dir, tmp_path):
     w = {(r["msno"], r["month"]): r["total_secs"] for r in want.collect()}
     assert g.keys() == w.keys() and all(abs(g[k] - w[k]) < 1e-6 * max(1, abs(w[k])) for k in w)
     assert len(files) == 3
+    finished = {r["month"] for r in SG.monthly_activity(spark, out, finished_only=True).collect()}
+    newest = max(r["month"] for r in got.collect())
+    assert finished and newest not in finished
+    assert all(m < newest for m in finished)
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
