@@ -79,7 +79,7 @@ def _gbt(rounds: int) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
         GBTRegressor(featuresCol="features", labelCol="yc", maxIter=rounds, maxDepth=3,
-                     minInstancesPerNode=10, stepSize=0.1, seed=3)])
+                     minInstancesPerNode=20, subsamplingRate=0.8, stepSize=0.1, seed=3)])
 
 
 def _persisted(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
