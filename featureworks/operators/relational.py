@@ -247,7 +247,7 @@ def target_transform(col: Column, kind: str = "log1p", inverse: bool = False,
     raise ValueError(f"unknown transform {kind}")
 
 
-def state_as_of(events: DataFrame, key: str, date: str, order: Sequence[str],
+def state_as_of(events: DataFrame, key: str, date: str, order: Sequence[str | Column],
                 cutoffs: Sequence[str]) -> DataFrame:
     """For each key and each cutoff date, the last record (in ``order``, which
     must start with the date) dated at or before the cutoff.

@@ -103,3 +103,44 @@ FROM p GROUP BY msno""")
 
 MONTHLY_CHURN_RATES_SQL = _monthly_rates_sql()
 LATEST_LABEL_PER_MEMBER_SQL = _latest_label_sql()
+
+
+def month_ends(first: str, last: str) -> list[str]:
+    """Last days of the months from ``first`` to ``last`` (yyyy-MM), as text."""
+    import calendar
+    y, m = map(int, first.split("-"))
+    ly, lm = map(int, last.split("-"))
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{y:04d}-{m:02d}-{calendar.monthrange(y, m)[1]:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def membership_state_as_of(spark: SparkSession, root: str, first_month: str = "2015-01",
+                           last_month: str = "2017-04") -> DataFrame:
+    """Each member's state at every month end: the expiry, plan days,
+    auto-renew and cancel flags of the last transaction (canonical order)
+    dated at or before that day."""
+    tx = subs.transactions(read_table(spark, root, "subscriptions"))
+    state = R.state_as_of(tx, "msno", "txn_date", subs.canonical_order(),
+                          month_ends(first_month, last_month))
+    return state.select(F.col("cutoff").alias("as_of"), "msno",
+                        F.col("expire_date").alias("expire_date"), "payment_plan_days",
+                        "is_auto_renew", "is_cancel")
+
+
+def _state_sql() -> str:
+    from featureworks.plans.churn import _ORDERED_TX_SQL
+    base = _ORDERED_TX_SQL.replace("AND txn_date >= DATE '2015-01-01'", "")
+    return base + """,
+cut AS (SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS as_of
+        FROM range(DATE '2015-01-01', DATE '2017-05-01', INTERVAL 1 MONTH) t(m)),
+lastpos AS (SELECT c.as_of, o.msno, max(o.pos) AS pos FROM cut c JOIN ord o ON o.txn_date <= c.as_of
+            GROUP BY c.as_of, o.msno)
+SELECT l.as_of, o.msno, o.expire_date, o.payment_plan_days, o.is_auto_renew, o.is_cancel
+FROM lastpos l JOIN ord o ON o.msno = l.msno AND o.pos = l.pos
+"""
+
+
+MEMBERSHIP_STATE_AS_OF_SQL = _state_sql()

@@ -8,7 +8,7 @@ from tests.oracle import assert_same_rows
 TABLES = ["subscriptions", "flats", "model_scores"]
 CASES = [(n, getattr(profiles, n.upper() + "_SQL")) for n in
          ["plan_value_counts", "district_overlap", "district_price_deviation", "score_row_stats",
-          "latest_label_per_member", "monthly_churn_rates"]]
+          "latest_label_per_member", "monthly_churn_rates", "membership_state_as_of"]]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
