@@ -23,7 +23,7 @@ from featureworks.sources.tables import read_table
 NONE = np.int32(np.iinfo(np.int32).max)
 #: Rows of over this many bytes are merged one at a time; code points split and distinct pieces
 #: remembered at once.
-WIDE, SLICE, REMEMBERED = 64, 1 << 20, 1 << 18
+WIDE, SLICE, REMEMBERED = 64, 1 << 20, 1 << 17
 
 
 class Vocabulary:
@@ -188,43 +188,35 @@ class PieceTable:
                 for own in pieces]
 
 
-def slices(texts: pd.Series) -> Iterator[list[str]]:
-    """Texts in order, in lists of about ``SLICE`` code points."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size >= SLICE:
-            yield held
-            held, size = [], 0
-    yield held
-
-
-def encode_texts(path: str):
-    """A column function from texts to arrays of ids; null texts give no ids."""
-    @F.pandas_udf("array<int>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = PieceTable(vocabulary(path))
-        for texts in batches:
-            yield pd.Series([ids for some in slices(texts) for ids in table.ids(some)], dtype=object)
-    return of
-
-
-def decode_ids(path: str):
-    """A column function from arrays of ids to the bytes they stand for."""
-    @F.pandas_udf("binary")
-    def of(ids: pd.Series) -> pd.Series:
-        return ids.map(vocabulary(path).decode)
-    return of
+def slices(texts: pd.Series) -> Iterator[slice]:
+    """Ranges of rows that hold about ``SLICE`` code points together."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= SLICE or end == len(texts):
+            yield slice(start, end)
+            start, size = end, 0
 
 
 def encode_documents(docs: DataFrame, path: str, *, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``id, ids``, one row per row of ``docs``: the ids of the whole text by the file ``path``.
+    """``id, ids, decoded``, one row per row of ``docs``.
 
+    ``ids`` are those of the whole text by the file ``path``, ``decoded`` the bytes they decode to.
     Null and empty texts have no ids.  Repeated rows and null ids stay; other columns are ignored.
     """
-    return docs.select(F.col(id_col).alias("id"), encode_texts(path)(F.col(text_col)).alias("ids"))
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = vocabulary(path)
+        table = PieceTable(words)
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                some = batch.iloc[rows]
+                ids = table.ids([text or "" for text in some["text"]])
+                yield pd.DataFrame({"id": some["id"].astype("Int64"), "ids": pd.Series(ids, some.index, dtype=object),
+                                    "decoded": pd.Series(map(words.decode, ids), some.index, dtype=object)})
+
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .mapInPandas(encode, "id long, ids array<int>, decoded binary"))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -233,4 +225,4 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return (encode_documents(read_table(spark, root, "documents"), path)
             .select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                    F.sha2(decode_ids(path)("ids"), 256).alias("decoded_sha256")))
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
