@@ -84,7 +84,7 @@ class Chain:
 
 
 def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, n_features: int,
-              n_labels: int, *, turns: int = 60, rate: float = 0.3, penalty: float = 1e-3) -> Chain:
+              n_labels: int, *, turns: int = 40, rate: float = 0.3, penalty: float = 1e-3) -> Chain:
     """A chain fitted to labelled sequences by Adam on the penalised log-likelihood."""
     chain = Chain(np.zeros((n_features, n_labels)), np.zeros((n_labels, n_labels)))
     if not len(labels):

@@ -21,7 +21,7 @@ from featureworks.llm.chain import Chain, fit_chain
 from featureworks.sources.tables import read_table
 
 #: Labelled documents of each class to learn from, and signs kept.
-SAMPLE, SIGNS = 2000, 20000
+SAMPLE, SIGNS = 1000, 20000
 #: Log-likelihood ratio from which a sign counts; words in a training stretch; words remembered.
 EVIDENCE, STRETCH, REMEMBERED = 24.0, 32, 1 << 18
 WORD = re.compile(r"[^\W\d_]+")
