@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.calendar import is_weekend
-from featureworks.operators.ordering import global_row_number
 
 WIKI_SUFFIX = ".wikiverse.example"
 DAYTYPES = ("weekday", "weekend")
@@ -46,16 +45,17 @@ def split_page_key(series: DataFrame) -> DataFrame:
 
 
 def forecast_keys(series: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """One key per (page, future day): ``page_yyyy-MM-dd``, with a 12-hex-digit
-    id that is unique: the page's rank in binary order times 1024 plus the
-    day offset (so up to 1024 future days and 2^38 pages)."""
-    ranked = global_row_number(pages(series), None, ["page"], name="_pr", total_name="_np")
+    """One key per (page, future day): ``page_yyyy-MM-dd``, with an id of 12 hex digits.
+
+    The id is the start of the key's MD5, so it depends on the key alone; should two keys ever
+    share one, the job fails instead of returning it twice."""
     days = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    keyed = ranked.select("page", "_pr", F.posexplode(days).alias("_off", "day"))
-    code = (F.col("_pr") - 1) * 1024 + F.col("_off")
-    return keyed.select(
-        F.concat(F.col("page"), F.lit("_"), F.date_format("day", "yyyy-MM-dd")).alias("key"),
-        F.lower(F.lpad(F.hex(code), 12, "0")).alias("id"), "page", "day")
+    keyed = pages(series).select("page", F.explode(days).alias("day"))
+    key = F.concat(F.col("page"), F.lit("_"), F.date_format("day", "yyyy-MM-dd"))
+    keyed = keyed.select(key.alias("key"), F.substring(F.md5(key), 1, 12).alias("id"), "page", "day")
+    shared = F.count("*").over(Window.partitionBy("id")) > 1
+    return keyed.withColumn("id", F.when(shared, F.raise_error(F.concat(F.lit("two keys share id "), "id")))
+                            .otherwise(F.col("id")))
 
 
 def trailing_median(series: DataFrame, days: int = 60) -> DataFrame:

@@ -162,9 +162,7 @@ def cross_val_predict(spark: SparkSession, root: str, k: int = 5, alpha: float =
                              RIDGE_FEATURES)
     rows = filled.withColumn("fold", F.when(F.col("dataset") == "train",
                                             hash_fold(seed, F.col("id"), k)))
-    # log1p keeps the few huge areas and floors from dominating a linear fit.
-    xs = [F.lit(1.0)] + [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0)))
-                         for c in RIDGE_FEATURES]
+    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in RIDGE_FEATURES]
     d = len(xs)
     y = F.log1p("price_doc")
     fit_rows = rows.where((F.col("dataset") == "train") & F.col("price_doc").isNotNull())

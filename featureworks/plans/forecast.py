@@ -185,11 +185,10 @@ FROM page_views GROUP BY page
 """
 
 FORECAST_KEYS_SQL = """
-WITH p AS (SELECT page, row_number() OVER (ORDER BY page) - 1 AS pr FROM (SELECT DISTINCT page FROM page_views)),
-d AS (SELECT CAST(d AS DATE) AS day, row_number() OVER (ORDER BY d) - 1 AS off
-      FROM range(DATE '2017-09-13', DATE '2017-11-14', INTERVAL 1 DAY) t(d))
+WITH p AS (SELECT DISTINCT page FROM page_views),
+d AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2017-09-13', DATE '2017-11-14', INTERVAL 1 DAY) t(d))
 SELECT p.page || '_' || strftime(d.day, '%Y-%m-%d') AS key,
-  lower(lpad(hex(p.pr * 1024 + d.off), 12, '0')) AS id, p.page, d.day
+  left(md5(p.page || '_' || strftime(d.day, '%Y-%m-%d')), 12) AS id, p.page, d.day
 FROM p, d
 """
 

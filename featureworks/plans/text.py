@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions import text as T
 from featureworks.operators import text as X
-from featureworks.operators.folds import balanced_folds, hash_fold
+from featureworks.operators.folds import balanced_folds
 from featureworks.sources import read_table
 
 
@@ -94,17 +94,10 @@ def learn_token_map(spark: SparkSession, root: str) -> DataFrame:
     return X.token_map(read_table(spark, root, "token_pairs"))
 
 
-def normalize_tokens(spark: SparkSession, root: str, holdout_folds: int = 5, seed: int = 0
-                     ) -> DataFrame:
-    """Spoken forms for every token, with maps learned from the sentences
-    outside a held-out fold (so the held-out sentences exercise the back-off
-    to the token map, the digit lexicon and the unchanged form)."""
-    pairs = read_table(spark, root, "token_pairs")
-    pairs = pairs.where(F.col("before") != X.END_MARKER)
-    fold = hash_fold(seed, F.col("sentence_id"), holdout_folds)
-    maps = X.token_map(pairs.where(fold != 0))
-    out = X.normalize_tokens(pairs.select("sentence_id", "token_id", "class", "before"), maps)
-    return out.withColumn("held_out", hash_fold(seed, F.col("sentence_id"), holdout_folds) == 0)
+def normalize_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Spoken forms for every token, with maps learned from all sentences."""
+    pairs = read_table(spark, root, "token_pairs").where(F.col("before") != X.END_MARKER)
+    return X.normalize_tokens(pairs.select("sentence_id", "token_id", "class", "before"), X.token_map(pairs))
 
 
 LEARN_TOKEN_MAP_SQL = """
