@@ -61,11 +61,36 @@ def test_text_hand_cases(spark):
         T.expand_contractions(F.col("t")).alias("c"), T.normalize_numbers(F.col("t")).alias("n")).collect()}
     assert got["a"]["m"] == "7 ## #### #####" and got["b"]["m"] == "1,###"
     assert got["c"]["s"] == "Soo bad"
-    # The suffix rule reads any 's before a space as "is", possessives included.
-    assert got["d"]["c"] == "I will not go, they are here and it is Tom is car "
+    assert got["d"]["c"] == "I will not go, they are here and it is Tom car "
     assert got["e"]["n"] == "the 21st of 10 km and 1234567"
 
 
+def _texts(spark, fn, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+    return [r["t"] for r in df.select("n", fn(F.col("t")).alias("t")).orderBy("n").collect()]
+
+
+def test_contractions_at_any_place(spark):
+    cases = {"I don't.": "I do not.", "Why can't": "Why cannot", "Won't they?": "Will not they?",
+             "He’d say we've, you'll, I'm": "He would say we have, you will, I am",
+             "What's Anna's?": "What is Anna?", "the dogs' 'den'": "the dogs den", "": "", "LET'S": "LET US"}
+    assert _texts(spark, T.expand_contractions, [*cases, None]) == [*cases.values(), None]
+
+
+def test_numbers_and_ordinals(spark):
+    cases = {"on the 21st.": "on the 21st.", "the 3 rd": "the 3rd", "5stones 2TB": "5 stones 2 TB",
+             "1,234,567": "1234567", "a, 2, b": "a, 2, b"}
+    assert _texts(spark, T.normalize_numbers, cases) == list(cases.values())
+
+
+def test_every_step_of_the_full_cleaner(spark):
+    cases = {"a\u200bb\u00a0c": "a b c", "“café” – so": '" cafe " - so', "2,000km": "2000 km",
+             "Yes, ma'am": "Yes , madam", "don't": "do not", "[math]\\frac{1}[/math]": "frac { 1 }",
+             "teh end.": "the end .", "well-known": "well - known", "whyis it": "why is it",
+             "do i see": "do I see", "sooooo": "soo", "  a   b ": "a b"}
+    assert _texts(spark, T.clean_full, cases) == list(cases.values())
+
+
 def test_text_stats_brute_force(spark, root):
     got = {r["qid"]: r for r in text.text_stats(spark, root).collect()}
     for qid, t, _ in _questions(root):
