@@ -27,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import join_small
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 TARGET_SETS = ["train", "test"]
@@ -142,7 +141,7 @@ def category_reorder_stats(orders: DataFrame, lines: DataFrame, products: DataFr
     """
     up = user_product_agg(prior_lines(orders, lines))
     cats = products.select("product_id", "aisle_id", "department_id")
-    tagged = (join_small(up, cats, "product_id", "inner")
+    tagged = (up.join(cats, "product_id", "inner")
               .select("user_id", "n",
                       F.explode(F.array(
                           F.struct(F.lit("aisle").alias("level"), F.col("aisle_id").alias("level_id")),
@@ -184,7 +183,7 @@ def user_novelty(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Da
                   F.avg(flag).alias("no_reorder_by_order"),
                   (F.sum(flag * F.col("n_lines")) / F.sum("n_lines")).alias("no_reorder_by_item")))
     cats = products.select("product_id", "aisle_id", "department_id")
-    spread = (join_small(plines.select("user_id", "product_id"), cats, "product_id", "left")
+    spread = (plines.select("user_id", "product_id").join(cats, "product_id", "left")
               .groupBy("user_id")
               .agg(F.count_distinct("aisle_id").alias("n_aisles"),
                    F.count_distinct("department_id").alias("n_departments")))
@@ -237,7 +236,7 @@ def purchase_streaks(orders: DataFrame, lines: DataFrame) -> DataFrame:
                              F.lit(0)).alias("current_streak")))
     per_product = pairs.groupBy("product_id").agg(
         F.avg("longest_streak").alias("product_mean_longest"))
-    return join_small(pairs, per_product, "product_id").select(
+    return pairs.join(per_product, "product_id").select(
         "user_id", "product_id", "longest_streak", "current_streak", "product_mean_longest")
 
 

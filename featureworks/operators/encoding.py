@@ -1,10 +1,10 @@
 """Categorical and target encoders.
 
 A fitted encoder is a small DataFrame (one row per level) joined back to the
-rows.  Level tables are bounded by the number of distinct levels; they are
-broadcast only behind a row-count check (:func:`join_small`).  Target
-statistics per level use exact rank-based medians, so a level holding a large
-share of the rows is still spread over many tasks.
+rows.  Level tables are bounded by the number of distinct levels; Spark
+broadcasts them while they are small.  Target statistics per level use medians
+of counted values, so a level holding a large share of the rows is still spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -14,26 +14,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import join_small
-from featureworks.operators.ordering import global_row_number
-from featureworks.operators.stats import exact_median_by
+from featureworks.operators.ordering import global_row_number, ordered_prefix
+from featureworks.operators.stats import exact_median_by, median_share, nan_to_null
 
 
-def code_table(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-null values of ``col`` in binary string order with codes
-    0, 1, 2, ..."""
-    levels = df.select(F.col(col).alias("level")).where(F.col("level").isNotNull()).distinct()
-    ranked = global_row_number(levels, None, ["level"], name="_pos", total_name="_n")
-    return ranked.select("level", (F.col("_pos") - 1).cast("int").alias("code"))
+def code_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column, level, code``: the distinct non-null values of each string column in binary order
+    with codes 0, 1, 2, ..."""
+    levels = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level"))
+                                            for c in cols])).alias("l"))
+              .select("l.*").where("level is not null").distinct())
+    ranked = global_row_number(levels, "column", "level", name="_pos")
+    return ranked.select("column", "level", (F.col("_pos") - 1).cast("int").alias("code"))
 
 
 def label_encode(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Per row, integer codes of each column (fitted on all rows of ``df``);
     NULL gets -1."""
     out = df.select(key, *cols)
+    codes = code_table(df, cols)
     for c in cols:
-        codes = code_table(df, c).withColumnRenamed("level", c).withColumnRenamed("code", c + "_code")
-        out = join_small(out, codes, c, "left")
+        out = out.join(codes.where(F.col("column") == c)
+                       .select(F.col("level").alias(c), F.col("code").alias(c + "_code")), c, "left")
     return out.select(key, *[F.coalesce(F.col(c + "_code"), F.lit(-1)).alias(c + "_code")
                              for c in cols])
 
@@ -54,7 +56,7 @@ def count_encode(df: DataFrame, key: str, groups: dict[str, Sequence[Column]],
         for c in cols:
             term = F.col(c).eqNullSafe(F.col("_r" + c))
             cond = term if cond is None else cond & term
-        out = join_small(out, counts, cond, "left").drop(*["_r" + c for c in cols])
+        out = out.join(counts, cond, "left").drop(*["_r" + c for c in cols])
     return out.select(key, *groups.keys())
 
 
@@ -73,7 +75,7 @@ def target_rank_encode(df: DataFrame, train: DataFrame, key: str, col: str, y: s
     floor(L / 2) where L is the number of fitted levels."""
     codes = target_rank_codes(train, col, y)
     n_levels = codes.agg(F.count(F.lit(1)).alias("_levels"))
-    out = join_small(df.select(key, col), codes.select(col, "code"), col, "left")
+    out = df.select(key, col).join(codes.select(col, "code"), col, "left")
     return (out.crossJoin(F.broadcast(n_levels))  # one row: the level count
             .select(key, F.coalesce(F.col("code"), F.floor(F.col("_levels") / 2).cast("int"))
                     .alias(name)))
@@ -87,11 +89,21 @@ def target_stats(train: DataFrame, col: str, y: str) -> DataFrame:
     return rest.join(med, col, "left")
 
 
-def oof_medians(train: DataFrame, key: str, col: str, y: str, fold: str, k: int) -> DataFrame:
-    """Per (level, held-out fold h): median target of the level's training
-    rows outside fold h.  Medians cannot be updated by subtraction, so each
-    (level, fold, target) row is fanned out to the k - 1 folds it serves."""
-    slim = train.select(col, fold, y)
-    fanned = slim.select(col, y, F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
-                                                    lambda h: h != F.col(fold))).alias("_held"))
-    return exact_median_by(fanned, [col, "_held"], y, "oof_median")
+def oof_medians(train: DataFrame, col: str, y: str, fold: str, k: int) -> DataFrame:
+    """Per level and held-out fold ``_held``: the median target of the level's training rows
+    outside that fold.
+
+    Equal targets of a level are one row with a count per fold; one running count each for the
+    whole level and for every fold then gives the order outside any fold."""
+    counts = (train.select(col, fold, nan_to_null(F.col(y).cast("double")).alias("_v"))
+              .where("_v is not null").groupBy(col, "_v")
+              .agg(F.count("*").alias("_n"), *[F.count_if(F.col(fold) == h).alias(f"_n{h}") for h in range(k)]))
+    running = ordered_prefix(counts, col, "_v", ["_n", *[f"_n{h}" for h in range(k)]])
+
+    def outside(h: int, what: str = "") -> Column:
+        return F.col(f"_n{what}") - F.col(f"_n{h}{what}")
+
+    shares = F.array(*[F.struct(F.lit(h).alias("_held"), median_share(
+        outside(h, "_before"), outside(h), outside(h, "_total")).alias("share")) for h in range(k)])
+    return (running.select(col, "_v", F.explode(F.filter(shares, lambda s: s["share"] > 0)).alias("s"))
+            .groupBy(col, "s._held").agg((F.sum(F.col("_v") * F.col("s.share")) / 2).alias("oof_median")))

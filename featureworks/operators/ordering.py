@@ -1,45 +1,45 @@
 """Global order without a single-partition window.
 
-Ranks, cumulative sums over a total order and exactly balanced fold
-assignment all need to know how many rows come before a row in some global
-order.  A window with no ``partitionBy`` (or partitioned by a handful of
-values such as a model name) moves every row into one task, which does not
-scale.  :func:`ordered_prefix` instead
-
-1. range-partitions the rows by ``(group, order)`` so every task holds one
-   contiguous slice of the order,
-2. computes running sums inside each slice (Arrow batches, one pass),
-3. adds per-slice offsets computed from a small table of slice totals: a
-   window partitioned by group when there are groups, otherwise (one row per
-   slice, bounded by the partition count) a running sum on the driver, as
-   an index over partitions does.
-
-Groups with few rows each (members, users) should use an ordinary window
-partitioned by the group instead; this helper is for few, large groups.
+Ranks, cumulative sums over a total order and balanced fold assignment need to know how many rows
+come before a row.  A window over the whole table, or over a handful of groups, would move all rows
+into a few tasks.  :func:`ordered_prefix` cuts the order into slices at fixed boundaries instead,
+runs the window inside each slice, and adds what lies in the slices before.
+
+Groups with few rows each (members, users) should use an ordinary window partitioned by the group;
+this helper is for few, large groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from featureworks.operators.joins import join_small
-from featureworks.sources.tables import scratch_dir
 
-_PID = "_slice"
+#: Rows drawn for every slice boundary.
+DRAWN = 64
 
 
 def _as_list(cols) -> list[str]:
     if cols is None:
         return []
-    if isinstance(cols, str):
-        return [cols]
-    return list(cols)
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
+def slice_number(df: DataFrame, keys: Sequence[Column], slices: int) -> Column:
+    """The number of boundaries at or below a row's ``keys``.
+
+    The boundaries are quantiles of a bounded random draw and become constants of the plan, so a row
+    evaluated again always lands in the same slice; any draw gives right results."""
+    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    rows = df.select(key.alias("key"))
+    drawn = rows.orderBy(F.rand(7)).limit(DRAWN * slices).orderBy("key").collect()
+    fields = rows.schema["key"].dataType.fields
+    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row["key"], fields)])
+              for row in drawn[DRAWN::DRAWN]]
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*bounds), lambda bound: bound <= key))
 
 
 def ordered_prefix(df: DataFrame, group_cols: Sequence[str] | str | None,
@@ -51,125 +51,39 @@ def ordered_prefix(df: DataFrame, group_cols: Sequence[str] | str | None,
     ``c + '_total'``: the sum over the whole group.
 
     The order given by ``order_cols`` (ascending unless ``descending`` says
-    otherwise per column) must be total within a group for the "strictly
-    earlier" sums to be well defined; ties in the order are broken
-    arbitrarily.  Only numeric ``sum_cols`` are supported.
+    otherwise per column, which must then be numeric) must be total within a
+    group; ties in the order are broken arbitrarily.  Sums of integers are exact.
     """
-    groups = _as_list(group_cols)
-    orders = _as_list(order_cols)
-    sums = _as_list(sum_cols)
-    desc = list(descending) if descending is not None else [False] * len(orders)
-    # Sort keys: negate descending numeric columns so that a plain ascending
-    # range partitioning and pandas sort agree.
-    keyed = df
-    keys = []
-    for i, (c, d) in enumerate(zip(orders, desc)):
-        k = f"_k{i}"
-        keyed = keyed.withColumn(k, -F.col(c) if d else F.col(c))
-        keys.append(k)
-    spark = df.sparkSession
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keyed.repartitionByRange(n, *[F.col(g) for g in groups], *[F.col(k) for k in keys]) \
-        .sortWithinPartitions(*groups, *keys)
-
-    out_schema = T.StructType(
-        list(ranged.schema.fields)
-        + [T.StructField(_PID, T.IntegerType(), False)]
-        + [T.StructField(s + "_local", T.DoubleType(), True) for s in sums])
-
-    def same(a: tuple, b: tuple) -> bool:
-        return len(a) == len(b) and all(
-            (x is None or x != x) and (y is None or y != y) or x == y for x, y in zip(a, b))
-
-    def local_prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        # Rows arrive sorted by (group, order), so a group is contiguous and
-        # only the last group of one batch can continue into the next.
-        carry_key, carry = None, {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.copy()
-            pdf[_PID] = pid
-            if groups:
-                codes = pdf.groupby(groups, sort=False, dropna=False).ngroup().to_numpy()
-                first_key = tuple(pdf[groups].iloc[0])
-                last_key = tuple(pdf[groups].iloc[-1])
-            else:
-                codes = np.zeros(len(pdf), dtype=np.int64)
-                first_key = last_key = ()
-            continues = carry_key is not None and same(first_key, carry_key)
-            for s in sums:
-                vals = pdf[s].astype("float64").fillna(0.0).to_numpy()
-                before = pd.Series(vals).groupby(codes).cumsum().to_numpy() - vals
-                if continues:
-                    before[codes == codes[0]] += carry[s]
-                pdf[s + "_local"] = before
-                carry[s] = float(before[-1] + vals[-1])
-            carry_key = last_key
-            yield pdf
-
-    # The slice id of every row is written with the row: reading the slices
-    # back from the shared checkpoint folder keeps ids, local sums and slice
-    # totals consistent (a recomputation could cut slices differently) and
-    # cuts the lineage before the offsets are applied.
-    path = scratch_dir(spark, "ordered_slices")
-    ranged.mapInPandas(local_prefix, out_schema).write.parquet(path)
-    local = spark.read.parquet(path)
-    slice_totals = local.groupBy(_PID, *groups).agg(
-        *[F.sum(F.coalesce(F.col(s).cast("double"), F.lit(0.0))).alias(s + "_slice") for s in sums])
-    if groups:
-        w = Window.partitionBy(*groups).orderBy(_PID)
-        before_slice = w.rowsBetween(Window.unboundedPreceding, -1)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offsets = slice_totals.select(
-            _PID, *groups,
-            *[F.coalesce(F.sum(s + "_slice").over(before_slice), F.lit(0.0)).alias(s + "_offset")
-              for s in sums],
-            *[F.sum(s + "_slice").over(whole).alias(s + "_total") for s in sums])
-    else:
-        # One row per slice (at most the partition count): the running
-        # offsets are summed on the driver, as for an index over partitions.
-        rows = sorted(slice_totals.collect(), key=lambda r: r[_PID])
-        totals = {c: sum(float(r[c + "_slice"] or 0.0) for r in rows) for c in sums}
-        running = {c: 0.0 for c in sums}
-        table = []
-        for r in rows:
-            table.append((int(r[_PID]), *[running[c] for c in sums], *[totals[c] for c in sums]))
-            for c in sums:
-                running[c] += float(r[c + "_slice"] or 0.0)
-        schema = T.StructType([T.StructField(_PID, T.IntegerType())]
-                              + [T.StructField(c + "_offset", T.DoubleType()) for c in sums]
-                              + [T.StructField(c + "_total", T.DoubleType()) for c in sums])
-        offsets = spark.createDataFrame(table, schema)
-    # Group values may be NULL, so the offsets are matched null-safely.
-    renamed = offsets.select(*[F.col(c).alias("_o" + c) for c in offsets.columns])
-    cond = [F.col(_PID) == F.col("_o" + _PID)] + [F.col(g).eqNullSafe(F.col("_o" + g))
-                                                   for g in groups]
-    cond_col = cond[0]
-    for c in cond[1:]:
-        cond_col = cond_col & c
-    joined = join_small(local, renamed, cond_col, "inner")
-    result = joined.drop(*["_o" + c for c in offsets.columns
-                           if c not in [s + "_total" for s in sums]
-                           and c not in [s + "_offset" for s in sums]])
-    for s in sums:
-        result = (result.withColumnRenamed("_o" + s + "_total", s + "_total")
-                  .withColumnRenamed("_o" + s + "_offset", s + "_offset"))
-    for s in sums:
-        result = result.withColumn(s + "_before", F.col(s + "_local") + F.col(s + "_offset"))
-    return result.drop(_PID, *keys, *[s + "_local" for s in sums],
-                       *[s + "_offset" for s in sums])
+    groups, orders, sums = _as_list(group_cols), _as_list(order_cols), _as_list(sum_cols)
+    falling = descending or [False] * len(orders)
+    keys = [-F.col(c) if d else F.col(c) for c, d in zip(orders, falling)]
+    slices = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.withColumn("_slice", slice_number(df, keys, slices))
+
+    def before(window, name: str) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # one row per group and slice
+    parts = sliced.groupBy(*groups, "_slice").agg(*[F.sum(s).alias(s) for s in sums])
+    group = Window.partitionBy(*(groups or [F.lit(0)]))
+    offsets = parts.select(
+        F.col("_slice").alias("_at"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+        *[before(group.orderBy("_slice"), s).alias(s + "_earlier") for s in sums],
+        *[F.coalesce(F.sum(s).over(group), F.lit(0)).alias(s + "_total") for s in sums])
+
+    inside = Window.partitionBy(*groups, "_slice").orderBy(*keys)
+    same = F.col("_slice") == F.col("_at")
+    for i, g in enumerate(groups):
+        same &= F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    joined = sliced.select("*", *[before(inside, s).alias(s + "_inside") for s in sums]).join(offsets, same)
+    return joined.select(*df.columns, *[x for s in sums for x in (
+        F.col(s + "_total"), (F.col(s + "_earlier") + F.col(s + "_inside")).alias(s + "_before"))])
 
 
 def global_row_number(df: DataFrame, group_cols, order_cols, descending=None,
                       name: str = "pos", total_name: str = "n_in_group") -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in the
     given total order, and ``total_name``: the group's row count."""
-    one = "_one"
-    out = ordered_prefix(df.withColumn(one, F.lit(1)), group_cols, order_cols, [one],
+    out = ordered_prefix(df.withColumn("_one", F.lit(1)), group_cols, order_cols, "_one",
                          descending=descending)
-    return (out.withColumn(name, (F.col(one + "_before") + 1).cast("long"))
-            .withColumn(total_name, F.col(one + "_total").cast("long"))
-            .drop(one, one + "_before", one + "_total"))
+    return out.select(*df.columns, (F.col("_one_before") + 1).alias(name), F.col("_one_total").alias(total_name))

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import join_small
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -40,7 +39,7 @@ def group_deviation(df: DataFrame, key: str, group: str, value: str) -> DataFram
     """Per row: its group's mean of ``value`` and abs(value - mean) / mean
     (NULL when the mean is 0 or unknown)."""
     means = df.groupBy(group).agg(F.avg(value).alias("group_mean"))
-    j = join_small(df.select(key, group, value), means, group, "left")
+    j = df.select(key, group, value).join(means, group, "left")
     return j.select(key, group, value, "group_mean",
                     F.when(F.col("group_mean") != 0,
                            F.abs(F.col(value) - F.col("group_mean")) / F.col("group_mean"))
@@ -124,7 +123,7 @@ def soft_vote(preds: DataFrame, id_col: str, class_col: str, prob_col: str,
     lowest class wins ties).  ``weights`` has (model, weight); default 1."""
     p = preds
     if weights is not None:
-        p = join_small(p, weights, model_col, "left")
+        p = p.join(weights, model_col, "left")
         w = F.coalesce(F.col("weight"), F.lit(1.0))
     else:
         w = F.lit(1.0)
@@ -138,7 +137,7 @@ def decode_multilabel(preds: DataFrame, id_col: str, tag_col: str, score_col: st
                       thresholds: DataFrame) -> DataFrame:
     """Per id, the sorted tags whose score reaches their own threshold
     (``thresholds`` has tag and threshold; bounded by the tag count)."""
-    j = join_small(preds, thresholds, tag_col, "inner")
+    j = preds.join(thresholds, tag_col, "inner")
     kept = j.where(F.col(score_col) >= F.col("threshold"))
     return (preds.select(id_col).distinct()
             .join(kept.groupBy(id_col).agg(F.sort_array(F.collect_list(tag_col)).alias("tags")),

@@ -1,11 +1,10 @@
 """Exact order statistics and histograms that hold up under skew.
 
-Spark's built-in ``median``/``percentile`` keeps every distinct value of a
-group in one aggregation buffer.  That is fine for bounded groups (one page's
-daily series) but not for a key that may hold a third of a huge table.
-:func:`exact_median_by` instead ranks values with the range-partitioned
-prefix sum and averages the one or two middle order statistics, so no group
-is ever materialised in one task.
+Spark's built-in ``median`` keeps every distinct value of a group in one
+aggregation buffer.  That is fine for bounded groups (one page's daily series)
+but not for a key that may hold a third of a huge table.  Here equal values are
+counted first, so a value on half of all rows is one row, and the middle values
+are found by running counts.
 """
 
 from __future__ import annotations
@@ -15,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.operators.ordering import global_row_number
+from featureworks.operators.ordering import ordered_prefix
+
+
+def median_share(before: Column, count: Column, total: Column) -> Column:
+    """How many of the two middle positions among ``total`` ordered values fall on a value that
+    stands ``count`` times after ``before`` smaller ones (both are the same for odd totals)."""
+    middles = [F.floor((total + 1) / 2), F.ceil((total + 1) / 2)]
+    return sum(((before < m) & (m <= before + count)).cast("int") for m in middles)
 
 
 def exact_median_by(df: DataFrame, group_cols: Sequence[str], value: str,
@@ -23,13 +29,11 @@ def exact_median_by(df: DataFrame, group_cols: Sequence[str], value: str,
     """Per group, the exact median of the non-null ``value`` (the mean of the
     two middle values for even counts).  Groups without values are absent."""
     groups = list(group_cols)
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = global_row_number(vals, groups, ["_v"], name="_pos", total_name="_cnt")
-    lo = F.floor((F.col("_cnt") + 1) / 2)
-    hi = F.ceil((F.col("_cnt") + 1) / 2)
-    mid = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return mid.groupBy(*groups).agg(F.avg("_v").alias(name))
+    counts = (df.select(*groups, nan_to_null(F.col(value).cast("double")).alias("_v"))
+              .where("_v is not null").groupBy(*groups, "_v").agg(F.count("*").alias("_n")))
+    share = median_share(F.col("_n_before"), F.col("_n"), F.col("_n_total"))
+    return (ordered_prefix(counts, groups, "_v", "_n").withColumn("_share", share).where("_share > 0")
+            .groupBy(*groups).agg((F.sum(F.col("_v") * F.col("_share")) / 2).alias(name)))
 
 
 def nan_to_null(col: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions import text as T
-from featureworks.operators.joins import join_small
 from featureworks.operators.ordering import global_row_number
 
 
@@ -67,7 +66,7 @@ def encode_sequences(df: DataFrame, key: str, text: str, vocab: DataFrame, lengt
     ``length`` kept and zeros padded on the left."""
     toks = df.select(key, F.posexplode(T.tokens(F.lower(T.normalize_unicode(F.col(text)))))
                      .alias("pos", "token"))
-    ids = join_small(toks, vocab.select("token", "id"), "token", "inner")
+    ids = toks.join(vocab.select("token", "id"), "token", "inner")
     seq = (ids.groupBy(key)
            .agg(F.sort_array(F.collect_list(F.struct("pos", "id"))).alias("_s"))
            .select(key, F.transform("_s", lambda x: x["id"]).alias("_ids")))

@@ -18,7 +18,6 @@ from featureworks.operators import baskets as B
 from featureworks.operators import models as MD
 from featureworks.operators.expected_f1 import choose_baskets
 from featureworks.operators.folds import seeded_hash
-from featureworks.operators.joins import join_small
 from featureworks.sources import read_table, scratch_dir, write_csv_table
 
 FEATURES = ["n", "order_rate", "orders_since_last", "first_order", "last_order", "mean_cart",
@@ -65,7 +64,7 @@ def candidate_features(spark: SparkSession, root: str) -> DataFrame:
          .join(up_rate, ["user_id", "product_id"])
          .join(prod, "product_id").join(user, "user_id").join(novelty, "user_id", "left")
          .join(tgt, "order_id"))
-    j = join_small(j, cats, "product_id", "left")
+    j = j.join(cats, "product_id", "left")
     return MD.fill_features(j, FEATURES)
 
 

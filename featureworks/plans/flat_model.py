@@ -15,7 +15,6 @@ from featureworks.operators import cleaning as C
 from featureworks.operators import encoding as E
 from featureworks.operators import models as MD
 from featureworks.operators.folds import hash_fold
-from featureworks.operators.joins import join_small
 from featureworks.plans import flats as FL
 from featureworks.sources import read_table, scratch_dir, write_csv_table
 
@@ -120,7 +119,7 @@ def flat_price_model(spark: SparkSession, root: str, output: str | None = None)
     test = flat_features(spark, root).where(F.col("dataset") == "test") \
         .withColumn("day", F.to_date("timestamp"))
     cpi = cpi_by_day(spark, root, test)
-    scored = join_small(model.transform(test), cpi, "day", "left")
+    scored = model.transform(test).join(cpi, "day", "left")
     price = F.expm1(F.col("prediction") + F.lit(mean)) * F.pow(F.col("cpi") / FL.CPI_BASE,
                                                                 FL.CPI_POWER)
     out = scored.select("id", price.alias("price_doc")).where(F.col("price_doc") > 0)

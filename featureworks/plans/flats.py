@@ -16,7 +16,6 @@ from featureworks.operators import encoding as E
 from featureworks.operators.folds import assign_folds as _assign_folds
 from featureworks.operators.folds import hash_fold
 from featureworks.operators.folds import time_split as _time_split
-from featureworks.operators.joins import join_small
 from featureworks.operators.stats import equal_width_histogram, exact_median_by
 from featureworks.sources import read_table, scratch_dir
 
@@ -58,7 +57,7 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     per_sq = F.try_divide(F.col("price_doc"), F.col("full_sq"))
     kept = rep.where((per_sq >= 8000) & (per_sq <= 500000)).withColumn("day", _sale_date(rep))
     cpi = price_index_by_day(spark, root)
-    priced = join_small(kept, cpi, "day", "left")  # the index is one row per day
+    priced = kept.join(cpi, "day", "left")  # the index is one row per day
     counted = E.count_encode(
         priced.withColumn("_week", F.weekofyear("day")).withColumn("_year", F.year("day"))
         .withColumn("_month", F.month("day")),
@@ -120,7 +119,7 @@ def target_stat_encode(spark: SparkSession, root: str) -> DataFrame:
     stats = E.target_stats(train, "sub_area", "price_doc")
     overall = (exact_median_by(train, [], "price_doc", "g_median")
                .crossJoin(train.agg(F.avg("price_doc").alias("g_mean"))))
-    rows = join_small(flats.select("id", "sub_area"), stats, "sub_area", "left")
+    rows = flats.select("id", "sub_area").join(stats, "sub_area", "left")
     return (rows.crossJoin(F.broadcast(overall))  # one row: the global fallbacks
             .select("id",
                     F.when(F.col("t_mean").isNull(), F.col("g_median"))
@@ -135,12 +134,12 @@ def oof_target_encode(spark: SparkSession, root: str, folds: int = 20, seed: int
     test rows."""
     flats = _flats(spark, root).withColumn("fold", hash_fold(seed, F.col("id"), folds))
     train = _train(flats)
-    oof = E.oof_medians(train, "id", "sub_area", "price_doc", "fold", folds) \
+    oof = E.oof_medians(train, "sub_area", "price_doc", "fold", folds) \
         .withColumnRenamed("_held", "fold")
     full = exact_median_by(train, ["sub_area"], "price_doc", "all_median")
     rows = flats.select("id", "dataset", "sub_area", "fold")
-    rows = join_small(rows, oof, ["sub_area", "fold"], "left")
-    rows = join_small(rows, full, "sub_area", "left")
+    rows = rows.join(oof, ["sub_area", "fold"], "left")
+    rows = rows.join(full, "sub_area", "left")
     return rows.select("id", "fold", F.when(F.col("dataset") == "train", F.col("oof_median"))
                        .otherwise(F.col("all_median")).alias("area_oof_median"))
 
@@ -163,7 +162,7 @@ def period_effect_encode(spark: SparkSession, root: str, holdout_month: str | No
     else:
         chosen = (effects.where(F.col("_period") == F.lit(holdout_month + "-01").cast("date"))
                   .agg(F.first("effect").alias("_test_effect")))
-    rows = join_small(keyed.select("id", "dataset", "_period"), effects, "_period", "left")
+    rows = keyed.select("id", "dataset", "_period").join(effects, "_period", "left")
     return (rows.crossJoin(F.broadcast(chosen))  # one row: the chosen month's effect
             .select("id", F.when(F.col("dataset") == "train", F.col("effect"))
                     .otherwise(F.col("_test_effect")).alias("period_effect")))
