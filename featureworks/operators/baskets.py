@@ -270,6 +270,37 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
                     .otherwise(F.coalesce(F.col("_in"), F.lit(0))).alias("label")))
 
 
+def reorder_features(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per reorder candidate with the statistics of its (user, product) pair, product,
+    user, aisle and department over prior orders, the target order's own columns and the label."""
+    def prefixed(stats: DataFrame, key: str, prefix: str) -> DataFrame:
+        return stats.select(key, *[F.col(c).alias(prefix + c) for c in stats.columns if c != key])
+
+    categories = category_reorder_stats(orders, lines, products)
+    pair = user_product_stats(orders, lines)
+    target = target_orders(orders).select("order_id", "order_dow", "order_hour_of_day", "days_since_prior_order")
+    rows = (reorder_candidates(orders, lines).select("order_id", "user_id", "eval_set", "product_id", "label")
+            .join(pair, ["user_id", "product_id"])
+            .join(prefixed(product_reorder_stats(orders, lines), "product_id", "product_"), "product_id")
+            .join(prefixed(user_order_stats(orders, lines), "user_id", "user_"), "user_id")
+            .join(target, "order_id")
+            .join(products.select("product_id", "aisle_id", "department_id"), "product_id", "left"))
+    for level in ("aisle", "department"):
+        rates = categories.where(F.col("level") == level).withColumnRenamed("level_id", f"{level}_id")
+        everyone = rates.where("user_id is null").select(
+            f"{level}_id", F.col("reorder_rate").alias(f"{level}_reorder_rate"))
+        own = rates.where("user_id is not null").select(
+            f"{level}_id", "user_id", F.col("reorder_rate").alias(f"user_{level}_reorder_rate"))
+        rows = rows.join(everyone, f"{level}_id", "left").join(own, [f"{level}_id", "user_id"], "left")
+    named = [c for c in rows.columns if c.startswith("product_") and c != "product_id"]
+    named += [c for c in rows.columns if c.startswith("user_") and c != "user_id" and not c.endswith(
+        ("aisle_reorder_rate", "department_reorder_rate"))]
+    return rows.select("order_id", "product_id", "user_id", "eval_set",
+                       *[c for c in pair.columns if c not in ("user_id", "product_id")], *named,
+                       "aisle_reorder_rate", "department_reorder_rate", "user_aisle_reorder_rate",
+                       "user_department_reorder_rate", *target.columns[1:], "label")
+
+
 def join_ids(ids: Column, empty: str = "None") -> Column:
     """Space-joined ids of an array, or ``empty`` when the array is empty."""
     return F.when(F.size(ids) > 0, F.array_join(ids.cast("array<string>"), " ")).otherwise(

@@ -3,8 +3,8 @@
 Input is a long table ``(page, day, views)``.  A series has one row per day,
 so its length is bounded by the calendar span and per-series windows and
 exact medians are safe; the work spreads over series, which is what grows.
-The table's last day is one global aggregate, attached to every row as a
-one-row broadcast.
+The table's last day is read first and becomes a constant, so that filters on
+recent days reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -20,11 +20,16 @@ WIKI_SUFFIX = ".wikiverse.example"
 DAYTYPES = ("weekday", "weekend")
 
 
-def with_age(series: DataFrame) -> DataFrame:
-    """Add ``age`` = days before the table's last day (0 on the last day)."""
-    last = series.agg(F.max("day").alias("_last"))
-    return (series.crossJoin(F.broadcast(last))  # one row: the table's last day
-            .withColumn("age", F.datediff(F.col("_last"), F.col("day"))))
+def final_day(series: DataFrame) -> Column:
+    """The table's last day as a constant (null for an empty table)."""
+    return F.lit(series.agg(F.max("day")).first()[0]).cast("date")
+
+
+def recent(series: DataFrame, days: int) -> DataFrame:
+    """The non-null views of the table's last ``days`` days, with ``age`` = days before the last."""
+    last = final_day(series)
+    return (series.where((F.col("day") > F.date_sub(last, days)) & F.col("views").isNotNull())
+            .withColumn("age", F.datediff(last, F.col("day"))))
 
 
 def pages(series: DataFrame) -> DataFrame:
@@ -61,9 +66,7 @@ def forecast_keys(series: DataFrame, first_day: str, last_day: str) -> DataFrame
 def trailing_median(series: DataFrame, days: int = 60) -> DataFrame:
     """Median of each page's non-null views over the table's last ``days``
     days; 0 when the page has none there."""
-    aged = with_age(series)
-    med = (aged.where((F.col("age") < days) & F.col("views").isNotNull())
-           .groupBy("page").agg(F.median("views").alias("m")))
+    med = recent(series, days).groupBy("page").agg(F.median("views").alias("m"))
     return pages(series).join(med, "page", "left").select(
         "page", F.coalesce("m", F.lit(0.0)).alias("forecast"))
 
@@ -71,7 +74,7 @@ def trailing_median(series: DataFrame, days: int = 60) -> DataFrame:
 def backoff_median(series: DataFrame, step: int = 49, tries: int = 8) -> DataFrame:
     """Median over the shortest trailing window (step, 2 step, ... tries x
     step days) holding a non-null value; 0 and window 0 when none does."""
-    aged = with_age(series).where(F.col("views").isNotNull() & (F.col("age") < step * tries))
+    aged = recent(series, step * tries)
     bucket = F.floor(F.col("age") / step) + 1
     w = Window.partitionBy("page")
     chosen = aged.withColumn("_b", F.min(bucket).over(w)).where(F.col("age") < F.col("_b") * step)
@@ -84,9 +87,8 @@ def backoff_median(series: DataFrame, step: int = 49, tries: int = 8) -> DataFra
 
 def last_observed(series: DataFrame, n: int = 61, horizon: int = 365) -> DataFrame:
     """The newest ``n`` non-null views of each page within ``horizon`` days."""
-    aged = with_age(series).where(F.col("views").isNotNull() & (F.col("age") < horizon))
     w = Window.partitionBy("page").orderBy(F.col("day").desc())
-    return (aged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return (recent(series, horizon).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("page", "rank", "day", "views"))
 
 
@@ -123,12 +125,11 @@ def multiwindow_median(series: DataFrame, windows: Sequence[int] = (14, 31, 49,
     length), so absent days take part as zeros.
     """
     longest = max(windows)
-    last = series.agg(F.max("day").alias("_last"))
-    spine = (pages(series).crossJoin(F.broadcast(last))  # one row: the table's last day
-             .select("page", "_last", F.explode(F.sequence(F.date_sub("_last", longest - 1),
-                                                           F.col("_last"))).alias("day")))
-    filled = (spine.join(series.select("page", "day", "views"), ["page", "day"], "left")
-              .select("page", F.datediff("_last", "day").alias("age"),
+    last = final_day(series)
+    spine = pages(series).select("page", F.explode(F.sequence(F.date_sub(last, longest - 1), last)).alias("day"))
+    seen = series.where(F.col("day") > F.date_sub(last, longest)).select("page", "day", "views")
+    filled = (spine.join(seen, ["page", "day"], "left")
+              .select("page", F.datediff(last, "day").alias("age"),
                       F.when(is_weekend(F.col("day")), "weekend").otherwise("weekday").alias("day_type"),
                       F.coalesce(F.col("views"), F.lit(0.0)).alias("v")))
     meds = filled.groupBy("page", "day_type").agg(
@@ -159,6 +160,32 @@ def growth_forecast(keys: DataFrame, daytype: DataFrame, langs: DataFrame, last_
     return j.select("id", F.floor(base * (1 + rate * days / period) + 0.5).cast("long").alias("visits"))
 
 
+def backtest(series: DataFrame, horizon: int) -> DataFrame:
+    """``method, n, smape``: the last ``horizon`` days are held out, forecast from the days before by
+    every median method, and compared where they have a value.
+
+    A page without earlier days is forecast as 0; a value and forecast of 0 have no error."""
+    split = F.date_sub(final_day(series), horizon)
+    past = series.where(F.col("day") <= split)
+    typed = {"daytype_median_forecast": daytype_median(past), "multiwindow_median_forecast": multiwindow_median(past)}
+    flat = {"trailing_median_forecast": trailing_median(past), "backoff_median_forecast": backoff_median(past)}
+    held = (series.where((F.col("day") > split) & F.col("views").isNotNull())
+            .select("page", "views", F.when(is_weekend(F.col("day")), "weekend").otherwise("weekday").alias("day_type")))
+    for keys, forecasts in ((["page", "day_type"], typed), (["page"], flat)):
+        for method, forecast in forecasts.items():
+            held = held.join(forecast.select(*keys, F.col("forecast").alias(method)), keys, "left")
+
+    def error(method: str) -> Column:
+        f, v = F.coalesce(method, F.lit(0.0)), F.col("views")
+        size = F.abs(f) + F.abs(v)
+        return F.when(size == 0, 0.0).otherwise(F.try_divide(200 * F.abs(f - v), size))
+
+    methods = [*flat, *typed]
+    row = held.agg(F.count("*").alias("n"), *[F.avg(error(m)).alias(m) for m in methods])
+    return row.select(F.explode(F.array(*[F.struct(F.lit(m).alias("method"), "n", F.col(m).alias("smape"))
+                                          for m in methods])).alias("r")).select("r.*")
+
+
 def sigma_trimmed_mean(series: DataFrame, k: float = 1.0) -> DataFrame:
     """Mean of each page's views within ``k`` sample deviations of its mean;
     the plain mean with fewer than two values."""

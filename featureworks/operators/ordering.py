@@ -37,9 +37,14 @@ def slice_number(df: DataFrame, keys: Sequence[Column], slices: int) -> Column:
     fields = rows.schema["key"].dataType.fields
     bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row["key"], fields)])
               for row in drawn[DRAWN::DRAWN]]
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*bounds), lambda bound: bound <= key))
+
+    def between(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(key < bounds[middle], between(low, middle)).otherwise(between(middle + 1, high))
+
+    return between(0, len(bounds))
 
 
 def ordered_prefix(df: DataFrame, group_cols: Sequence[str] | str | None,

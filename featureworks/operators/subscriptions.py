@@ -261,6 +261,17 @@ def membership_calendar(tx: DataFrame, first_month: str = "2015-01",
                     .alias("active")))
 
 
+def cohort_retention(tx: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """``cohort, months_since, members, active, retention`` for members whose first spell starts in
+    the range, up to its last month; members who return count as active again."""
+    firsts = (membership_spells(tx).where("spell = 1").select("msno", month_start("spell_start").alias("cohort"))
+              .where(F.col("cohort") >= F.lit(first_month + "-01").cast("date")))
+    months = membership_calendar(tx, first_month, last_month).join(firsts, "msno").where("month >= cohort")
+    return (months.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+            .agg(F.count("*").alias("members"), F.count_if(F.col("active") == 1).alias("active"))
+            .withColumn("retention", F.col("active") / F.col("members")))
+
+
 def membership_summary(tx: DataFrame) -> DataFrame:
     """Per member: transactions, cancellations, lapses (spells - 1) and the
     length in days of the final spell."""

@@ -5,7 +5,7 @@ Cleaning is a narrow projection (no shuffle).  Vocabulary counting is a
 partial aggregate over exploded tokens; ids are assigned with the
 range-partitioned global rank, so a huge vocabulary never sits in one task.
 Sequence encoding joins tokens to the vocabulary, which is bounded by the
-vocabulary size and checked before it is broadcast.
+vocabulary size.
 """
 
 from __future__ import annotations
@@ -118,35 +118,41 @@ def token_map(pairs: DataFrame) -> DataFrame:
     return ranked.where(F.col("_r") == 1).select("class", "before", "after", "n", "n_changed")
 
 
-# Superscript and subscript digits folded to ASCII digits before lookup.
+# Superscript and subscript digits and the ASCII digits they stand for.
 SCRIPT_DIGITS_FROM = "⁰¹²³⁴⁵⁶⁷⁸⁹₀₁₂₃₄₅₆₇₈₉"
 SCRIPT_DIGITS_TO = "01234567890123456789"
+# Units written after a number and their spoken forms.
+UNITS = {"%": "percent", "cm": "centimeters", "g": "grams", "kg": "kilograms", "km": "kilometers",
+         "l": "liters", "m": "meters", "mm": "millimeters", "m2": "square meters", "t": "tonnes"}
 
 
 def normalize_tokens(tokens: DataFrame, maps: DataFrame) -> DataFrame:
-    """Spoken form per token: the (class, token) map, else the token map,
-    else a digit lexicon (each digit spoken by the token map, digit by
-    digit), else unchanged.  ``source`` names the rule that answered."""
-    folded = tokens.withColumn("_w", F.translate("before", SCRIPT_DIGITS_FROM, SCRIPT_DIGITS_TO))
-    cls = maps.where(F.col("class").isNotNull()).select(
-        F.col("class"), F.col("before").alias("_w"), F.col("after").alias("_by_class"))
-    tok = maps.where(F.col("class").isNull()).select(
-        F.col("before").alias("_w"), F.col("after").alias("_by_token"))
-    digits = (maps.where(F.col("class").isNull() & F.col("before").rlike("^[0-9]$"))
-              .select(F.col("before").alias("d"), F.col("after").alias("spoken")))
-    lexicon = digits.agg(F.map_from_entries(F.collect_list(F.struct("d", "spoken"))).alias("_lex"))
-    j = (folded.join(cls, ["class", "_w"], "left").join(tok, "_w", "left")
-         .crossJoin(F.broadcast(lexicon)))  # one row: at most ten digit words
-    spelled = F.array_join(F.transform(F.split(F.col("_w"), ""),
-                                       lambda ch: F.coalesce(F.element_at("_lex", ch), ch)), " ")
-    is_number = F.col("_w").rlike("^[0-9]+$")
-    after = (F.when(F.col("_by_class").isNotNull(), F.col("_by_class"))
-             .when(F.col("_by_token").isNotNull(), F.col("_by_token"))
-             .when(is_number, spelled).otherwise(F.col("before")))
-    source = (F.when(F.col("_by_class").isNotNull(), "class")
-              .when(F.col("_by_token").isNotNull(), "token")
-              .when(is_number, "lexicon").otherwise("unchanged"))
+    """Spoken form per token: the (class, token) map, else the token map, else a lexicon (each digit
+    spoken by the token map, then the unit if there is one), else unchanged.
+
+    Both maps are asked for the token as written and then with plain digits in place of
+    superscripts and subscripts.  ``source`` names the rule that answered."""
+    plain = F.translate("before", SCRIPT_DIGITS_FROM, SCRIPT_DIGITS_TO)
+    j = tokens.withColumn("_plain", plain)
+    by_class = maps.where("class is not null").select("class", "before", "after")
+    by_token = maps.where("class is null").select("before", "after")
+    for name, table, keys, form in (("_c1", by_class, ["class"], "before"), ("_c2", by_class, ["class"], "_plain"),
+                                    ("_t1", by_token, [], "before"), ("_t2", by_token, [], "_plain")):
+        j = j.join(table.withColumnsRenamed({"before": form, "after": name}), [*keys, form], "left")
+    digits = (by_token.where(F.col("before").rlike("^[0-9]$"))
+              .agg(F.map_from_entries(F.collect_list(F.struct("before", "after"))).alias("_digits")))
+    j = j.crossJoin(F.broadcast(digits))  # one row: at most ten digit words
+
+    measure = f"^([0-9]+?) ?({'|'.join(sorted(UNITS, key=len, reverse=True))})?$"
+    number, unit = F.regexp_extract("_plain", measure, 1), F.regexp_extract("_plain", measure, 2)
+    unit_words = F.create_map(*[F.lit(x) for pair in UNITS.items() for x in pair])
+    spoken = F.transform(F.split(number, ""), lambda d: F.coalesce(F.element_at("_digits", d), d))
+    lexicon = F.when(number != "", F.concat_ws(" ", spoken, F.element_at(unit_words, unit)))
+    in_class, in_tokens = F.coalesce("_c1", "_c2"), F.coalesce("_t1", "_t2")
+    source = (F.when(in_class.isNotNull(), "class").when(in_tokens.isNotNull(), "token")
+              .when(lexicon.isNotNull(), "lexicon").otherwise("unchanged"))
     return j.select("sentence_id", "token_id",
                     F.concat_ws("_", F.col("sentence_id").cast("string"),
                                 F.col("token_id").cast("string")).alias("id"),
-                    "class", "before", after.alias("after"), source.alias("source"))
+                    "class", "before", F.coalesce(in_class, in_tokens, lexicon, "before").alias("after"),
+                    source.alias("source"))

@@ -86,6 +86,14 @@ def reorder_candidates(spark: SparkSession, root: str, output: str | None = None
     return spark.read.parquet(path)
 
 
+def reorder_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The training and scoring table for reorder models, written as Parquet and read back."""
+    path = output or scratch_dir(spark, "reorder_feature_table")
+    B.reorder_features(*(read_table(spark, root, t) for t in ("basket_orders", "basket_lines", "products"))
+                       ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def reorder_baseline(spark: SparkSession, root: str, threshold: float = 0.2,
                      output: str | None = None) -> DataFrame:
     """Rule-based next baskets, written as a headered CSV and read back."""

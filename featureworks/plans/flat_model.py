@@ -148,8 +148,7 @@ RIDGE_FEATURES = ["full_sq", "num_room", "floor"]
 def cross_val_predict(spark: SparkSession, root: str, k: int = 5, alpha: float = 50.0,
                       seed: int = 0) -> DataFrame:
     """Out-of-fold ridge predictions of log1p(price) for train flats and the
-    mean of the k fold models for test flats, on log1p of the imputed
-    features.
+    mean of the k fold models for test flats, on the imputed features.
 
     One pass computes, per fold, the Gram matrix X'X and X'y (X with an
     intercept column); the model for fold f is solved from the totals minus

@@ -83,9 +83,7 @@ def forecast_with_growth(spark: SparkSession, root: str, first_day: str = "2017-
     keys = FC.forecast_keys(views, first_day, last_day)
     base = FC.daytype_median(views)
     langs = FC.split_page_key(views)
-    last = views.agg(F.max("day").alias("_last"))
-    keyed = keys.crossJoin(F.broadcast(last))  # one row: the table's last day
-    out = FC.growth_forecast(keyed, base, langs, F.col("_last"), GROWTH_RATES, DEFAULT_GROWTH_RATE)
+    out = FC.growth_forecast(keys, base, langs, FC.final_day(views), GROWTH_RATES, DEFAULT_GROWTH_RATE)
     path = output or scratch_dir(spark, "forecast_with_growth")
     (out.select(F.col("id").alias("Id"), F.col("visits").alias("Visits"))
      .write.mode("errorifexists").option("header", True).csv(path))
@@ -93,6 +91,11 @@ def forecast_with_growth(spark: SparkSession, root: str, first_day: str = "2017-
             .select(F.col("Id").alias("id"), F.col("Visits").alias("visits")))
 
 
+def forecast_backtest(spark: SparkSession, root: str, horizon: int = 62) -> DataFrame:
+    """Mean symmetric percentage error of each median method over the last ``horizon`` days."""
+    return FC.backtest(_views(spark, root), horizon)
+
+
 _AGED_SQL = """
 WITH a AS (SELECT *, (SELECT max(day) FROM page_views) - day AS age FROM page_views),
 p AS (SELECT DISTINCT page FROM page_views)

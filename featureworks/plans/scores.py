@@ -129,7 +129,7 @@ def write_submission(spark: SparkSession, root: str, output: str | None = None)
     """
     sub = E.submission_scores(_scores(spark, root))
     path = output or scratch_dir(spark, "submission")
-    (sub.coalesce(1).write.mode("errorifexists").option("header", True).csv(path))
+    (sub.repartition(1).write.mode("errorifexists").option("header", True).csv(path))
     return spark.read.schema("row_id long, score string").option("header", True).csv(path)
 
 

@@ -33,7 +33,7 @@ def out_of_fold_scores(spark: SparkSession, root: str, k: int = 4, seed: int = 0
     q = read_table(spark, root, "questions")
     folds = balanced_folds(q.select("qid", "target"), "qid", k, seed, by=["target"])
     toks = T.tokens(T.clean_short(F.col("question_text")))
-    pairs = F.transform(F.arrays_zip(toks, F.slice(toks, 2, 1 << 20)),
+    pairs = F.transform(F.arrays_zip(toks, F.slice(toks, F.lit(2), F.size(toks))),
                         lambda z: F.concat_ws(" ", z["0"], z["1"]))
     rows = (q.select("qid", F.col("target").cast("double").alias("y"),
                      F.concat(toks, F.filter(pairs, lambda p: F.instr(p, " ") > 0)).alias("tokens"))

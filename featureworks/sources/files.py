@@ -80,7 +80,7 @@ def write_predictions(df: DataFrame, path: str, columns: Sequence[str], decimals
             F.format_string(f"%.{decimals}f", F.bround(F.col(c), decimals)).alias(c)
             if dict(out.dtypes)[c] in ("double", "float") else F.col(c) for c in columns])
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode("errorifexists").option("header", True).csv(path)
 
 

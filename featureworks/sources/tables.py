@@ -7,6 +7,7 @@ column pruning and filter pushdown available to every job.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +18,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the session's shared checkpoint directory.
-
-    Job outputs and lineage cuts go to ``spark.checkpoint.dir`` (a folder all
-    executors share), or below the warehouse folder when no checkpoint folder
-    is set.  Each call returns a new sub-folder so runs never overwrite each
-    other.
-    """
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for job outputs and lineage cuts: below ``spark.checkpoint.dir``, which all
+    executors share, or below the warehouse folder when no checkpoint folder is set."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         # The warehouse folder is the session's other shared location.
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/featureworks-scratch"
-    return f"{base.rstrip('/')}/featureworks/{purpose}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/featureworks"
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's files; no two calls return the same."""
+    return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder that holds the output of ``job`` over the tables in ``root``, the same on every run."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.md5(root.rstrip('/').encode()).hexdigest()}"
 
 
 def write_csv_table(df: DataFrame, path: str, *, float_format: str | None = None) -> None:

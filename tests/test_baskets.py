@@ -95,3 +95,22 @@ def test_promote_last_prior_rule(spark):
     assert got[5]["promoted"] and got[5]["eval_set"] == "train"
     assert not got[14]["promoted"] and got[14]["eval_set"] == "prior"
     assert sum(r["promoted"] for r in got.values()) == 1
+
+
+def test_reorder_features_of_a_small_history(spark):
+    from featureworks.operators.baskets import reorder_features
+    orders = spark.createDataFrame(
+        [(1, 7, "prior", 1, 0, 9, None), (2, 7, "prior", 2, 1, 9, 5.0), (3, 7, "train", 3, 2, 11, 6.0)],
+        "order_id long, user_id long, eval_set string, order_number int, order_dow int, "
+        "order_hour_of_day int, days_since_prior_order float")
+    lines = spark.createDataFrame([(1, 10, 1, 0), (1, 11, 2, 0), (2, 10, 1, 1), (2, 10, 1, 1), (3, 10, 1, 1)],
+                                  "order_id long, product_id int, add_to_cart_order int, reordered int")
+    products = spark.createDataFrame([(10, 4, 5)], "product_id int, aisle_id int, department_id int")
+    got = {r["product_id"]: r for r in reorder_features(orders, lines, products).collect()}
+    assert set(got) == {10, 11}
+    bought, once = got[10], got[11]
+    assert (bought["n"], bought["first_order"], bought["last_order"], bought["label"]) == (2, 1, 2, 1)
+    assert (bought["product_purchases"], bought["product_reorder_probability"]) == (2, 1.0)
+    assert bought["aisle_reorder_rate"] == bought["user_department_reorder_rate"] == 0.5
+    assert (bought["order_dow"], bought["order_hour_of_day"], bought["user_n_items"]) == (2, 11, 3)
+    assert (once["n"], once["label"], once["aisle_reorder_rate"]) == (1, 0, None)

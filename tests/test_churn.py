@@ -15,6 +15,7 @@ CASES = [
     ("payment_features", churn.PAYMENT_FEATURES_SQL),
     ("member_timeline", churn.MEMBER_TIMELINE_SQL),
     ("membership_calendar", churn.MEMBERSHIP_CALENDAR_SQL),
+    ("cohort_retention", churn.COHORT_RETENTION_SQL),
 ]
 
 

@@ -45,3 +45,23 @@ def test_split_title_with_underscores(spark):
     assert (r["title"], r["project"], r["access"], r["agent"], r["lang"]) == \
         ("A_b_(c)", "fr.wikiverse.example", "desktop", "spider", "fr")
     assert got["Media_commons.mediahub.example_all-access_all-agents"]["lang"] == "na"
+
+
+def test_backtest_uses_only_earlier_days(spark):
+    from pyspark.sql import functions as F
+
+    from featureworks.operators.forecast import backtest
+    day = F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int"))
+    steady = spark.range(162).select(F.lit("a").alias("page"), day.alias("day"),
+                                     F.when(F.col("id") < 100, 10.0).otherwise(20.0).alias("views"))
+    new = spark.range(160, 162).select(F.lit("b").alias("page"), day.alias("day"), F.lit(0.0).alias("views"))
+    got = {r["method"]: (r["n"], r["smape"]) for r in backtest(steady.union(new), 62).collect()}
+    assert len(got) == 4
+    for n, smape in got.values():  # forecast 10 against 20 on 62 days, 0 against 0 on two
+        assert n == 64 and abs(smape - 62 * 200 / 3 / 64) < 1e-9
+
+
+def test_recent_days_are_filtered_in_the_scan(spark, data_dir):
+    plan = forecast.trailing_median_forecast(spark, os.path.join(data_dir, "sf0.01")
+                                             )._jdf.queryExecution().toString()
+    assert "GreaterThan(day," in plan

@@ -174,6 +174,21 @@ def test_normalize_tokens_backoff(spark, root):
     assert sources <= {"class", "token", "lexicon", "unchanged"} and "class" in sources
 
 
+def test_normalize_tokens_rules(spark):
+    from featureworks.operators.text import normalize_tokens
+    maps = spark.createDataFrame(
+        [("DATE", "12", "twelfth"), (None, "12", "twelve"), (None, "m²", "square meters"), (None, "4", "four"),
+         (None, "7", "seven"), ("CARDINAL", "x2", "x two")], "class string, before string, after string")
+    cases = [("DATE", "12", "twelfth", "class"), ("CARDINAL", "12", "twelve", "token"),
+             ("MEASURE", "m²", "square meters", "token"), ("CARDINAL", "x₂", "x two", "class"),
+             (None, "747", "seven four seven", "lexicon"), ("MEASURE", "74 km", "seven four kilometers", "lexicon"),
+             ("MEASURE", "4m²", "four square meters", "lexicon"), ("PLAIN", "word", "word", "unchanged")]
+    tokens = spark.createDataFrame([(1, i, c[0], c[1]) for i, c in enumerate(cases)],
+                                   "sentence_id long, token_id int, class string, before string")
+    got = {r["token_id"]: (r["after"], r["source"]) for r in normalize_tokens(tokens, maps).collect()}
+    assert got == {i: c[2:] for i, c in enumerate(cases)}
+
+
 def test_clean_questions_runs(spark, root):
     for variant in ("full", "short"):
         rows = text.clean_questions(spark, root, variant).collect()
