@@ -483,3 +483,24 @@ def promote_last_prior(orders: DataFrame, min_history: int = 5) -> DataFrame:
         F.when(promote, F.lit("train")).otherwise(F.col("eval_set")).alias("eval_set"),
         F.col("eval_set").alias("original_eval_set"),
         promote.alias("promoted"))
+
+
+def products_bought_together(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with support, confidence both ways and lift.
+
+    Each order's pairs are formed inside the order, whose products one basket bounds, and are
+    counted before they are shuffled; no join pairs the orders of a frequent product."""
+    baskets = (lines.select("order_id", "product_id").join(orders.select("order_id"), "order_id", "left_semi")
+               .groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("ids")))
+    later = F.transform("ids", lambda a, i: F.transform(
+        F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
+    pairs = (baskets.select(F.explode(F.flatten(later)).alias("pair")).groupBy("pair.product_a", "pair.product_b")
+             .agg(F.count("*").alias("n_orders")))
+    held = baskets.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+    total = baskets.agg(F.count("*").alias("n_all"))
+    a, b, both, n = (F.col(c) for c in ("n_a", "n_b", "n_orders", "n_all"))
+    return (pairs.join(held.toDF("product_a", "n_a"), "product_a").join(held.toDF("product_b", "n_b"), "product_b")
+            .crossJoin(F.broadcast(total))  # one row: the number of orders
+            .select("product_a", "product_b", "n_orders", (both / n).alias("support"),
+                    (both / a).alias("confidence_ab"), (both / b).alias("confidence_ba"),
+                    (both * n / (a * b)).alias("lift")))

@@ -70,7 +70,8 @@ def ordered_prefix(df: DataFrame, group_cols: Sequence[str] | str | None,
 
     # one row per group and slice
     parts = sliced.groupBy(*groups, "_slice").agg(*[F.sum(s).alias(s) for s in sums])
-    group = Window.partitionBy(*(groups or [F.lit(0)]))
+    # Slices are few, so the totals of an ungrouped table share one key: no slice number is negative.
+    group = Window.partitionBy(*(groups or [F.col("_slice") < 0]))
     offsets = parts.select(
         F.col("_slice").alias("_at"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
         *[before(group.orderBy("_slice"), s).alias(s + "_earlier") for s in sums],

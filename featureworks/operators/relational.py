@@ -9,11 +9,12 @@ with a window over a possibly huge group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.operators.stats import nan_to_null
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -118,31 +119,34 @@ def multi_hot(tags: Column, vocabulary: Sequence[str], sep: str = " ") -> Column
 
 
 def soft_vote(preds: DataFrame, id_col: str, class_col: str, prob_col: str,
-              weights: DataFrame | None = None, model_col: str = "model") -> DataFrame:
-    """Per id, the class with the greatest weighted probability sum (the
-    lowest class wins ties).  ``weights`` has (model, weight); default 1."""
-    p = preds
-    if weights is not None:
-        p = p.join(weights, model_col, "left")
-        w = F.coalesce(F.col("weight"), F.lit(1.0))
-    else:
-        w = F.lit(1.0)
-    sums = p.groupBy(id_col, class_col).agg(F.sum(w * F.col(prob_col)).alias("_s"))
-    best = sums.groupBy(id_col).agg(F.max(F.struct(F.col("_s"), (-F.col(class_col)).alias("_c")))
-                                    .alias("_b"))
-    return best.select(id_col, (-F.col("_b._c")).alias(class_col), F.col("_b._s").alias("score"))
+              weights: Mapping[str, float] | None = None, model_col: str = "model") -> DataFrame:
+    """Per id, the class with the greatest weighted sum of probabilities.
+
+    ``weights`` maps models to weights, others weigh 0; without it every model weighs 1.  Missing
+    probabilities add nothing, repeated rows count once, and among totals within 1e-9 of the greatest
+    the lowest class wins.  An id has few models and classes, so their arrays stay short."""
+    weight = F.lit(1.0) if weights is None else recode(F.col(model_col), dict(weights), 0.0)
+    part = weight * F.coalesce(nan_to_null(F.col(prob_col)), F.lit(0.0))
+    parts = F.array_sort(F.collect_set(F.struct(F.col(model_col).alias("model"), part.alias("part"))))
+    totals = preds.groupBy(id_col, class_col).agg(
+        F.aggregate(parts, F.lit(0.0), lambda total, x: total + x["part"]).alias("_total"))
+    classes = totals.groupBy(id_col).agg(F.max("_total").alias("score"),
+                                         F.collect_list(F.struct(class_col, "_total")).alias("_all"))
+    level = F.filter("_all", lambda x: x["_total"] >= F.col("score") - 1e-9)
+    return classes.select(id_col, F.array_min(F.transform(level, lambda x: x[class_col])).alias(class_col), "score")
 
 
 def decode_multilabel(preds: DataFrame, id_col: str, tag_col: str, score_col: str,
-                      thresholds: DataFrame) -> DataFrame:
-    """Per id, the sorted tags whose score reaches their own threshold
-    (``thresholds`` has tag and threshold; bounded by the tag count)."""
-    j = preds.join(thresholds, tag_col, "inner")
-    kept = j.where(F.col(score_col) >= F.col("threshold"))
-    return (preds.select(id_col).distinct()
-            .join(kept.groupBy(id_col).agg(F.sort_array(F.collect_list(tag_col)).alias("tags")),
-                  id_col, "left")
-            .select(id_col, F.coalesce("tags", F.array().cast("array<string>")).alias("tags")))
+                      thresholds: DataFrame, default: float | None = None) -> DataFrame:
+    """Per id, the sorted tags whose score reaches their own threshold.
+
+    ``thresholds`` has one row per tag with ``threshold``; other tags need ``default``, or never
+    count without it.  Missing scores reach no threshold; repeated rows count once."""
+    known = thresholds.select(F.col(tag_col), F.col("threshold").alias("_threshold"))
+    limit = F.coalesce("_threshold", F.lit(default).cast("double"))
+    reached = F.when(nan_to_null(F.col(score_col)) >= limit, F.col(tag_col))
+    return (preds.join(known, tag_col, "left").groupBy(id_col)
+            .agg(F.sort_array(F.collect_set(reached)).alias("tags")))
 
 
 def set_fbeta(truth: Column, predicted: Column, beta: float = 1.0) -> Column:
@@ -268,22 +272,20 @@ def followed_within(anchors: DataFrame, events: DataFrame, key: str, anchor_date
     """``anchors`` with ``followed``: whether some event of the same key is
     dated after the anchor date and less than ``days`` days after it.
 
-    A band join on the key and a ``days``-wide date bucket: each anchor probes
+    A band join on the key and a ``days``-wide date bucket: each anchor date probes
     its own bucket and the next one, so a key with many events is spread over
     many join tasks and no key's events are paired with all its anchors."""
     def bucket(c: str) -> Column:
         return F.floor(F.unix_date(F.col(c)) / days)
 
-    probes = anchors.withColumn("_aid", F.monotonically_increasing_id()) \
-        .withColumn("_b", F.explode(F.array(bucket(anchor_date), bucket(anchor_date) + 1)))
+    probes = (anchors.select(key, F.col(anchor_date).alias("_ad")).distinct()
+              .withColumn("_b", F.explode(F.array(bucket("_ad"), bucket("_ad") + 1))))
     ev = events.select(key, F.col(event_date).alias("_ed"), bucket(event_date).alias("_b"))
-    hits = (probes.select("_aid", key, anchor_date, "_b").join(ev, [key, "_b"])
-            .where((F.col("_ed") > F.col(anchor_date))
-                   & (F.datediff(F.col("_ed"), F.col(anchor_date)) < days))
-            .select("_aid").distinct().withColumn("followed", F.lit(True)))
-    base = probes.where(F.col("_b") == bucket(anchor_date)).drop("_b")
-    return (base.join(hits, "_aid", "left")
-            .withColumn("followed", F.coalesce("followed", F.lit(False))).drop("_aid"))
+    hits = (probes.join(ev, [key, "_b"])
+            .where((F.col("_ed") > F.col("_ad")) & (F.datediff("_ed", "_ad") < days))
+            .select(key, F.col("_ad").alias(anchor_date)).distinct().withColumn("followed", F.lit(True)))
+    return (anchors.join(hits, [key, anchor_date], "left").select(*anchors.columns, "followed")
+            .withColumn("followed", F.coalesce("followed", F.lit(False))))
 
 
 def group_features(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column],

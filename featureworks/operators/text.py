@@ -10,7 +10,9 @@ vocabulary size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions import text as T
@@ -78,6 +80,23 @@ def encode_sequences(df: DataFrame, key: str, text: str, vocab: DataFrame, lengt
     return full.select(key, F.concat(pad, tail).alias("ids"))
 
 
+def pool_vectors(df: DataFrame, key: str, text: str, vocab: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``key, n_known, features``: the mean and then the maximum of the vectors of a text's tokens.
+
+    ``vectors`` (id, vector) belong to the vocabulary's ids.  Tokens without a whole vector are
+    skipped and a repeated token counts each time; ``features`` is null where none is left."""
+    known = (vocab.select("token", "id").join(vectors.where(~F.exists("vector", F.isnull)), "id")
+             .select("token", array_to_vector(F.col("vector").cast("array<double>")).alias("v")))
+    counts = (df.select(key, F.explode(T.tokens(F.lower(T.normalize_unicode(F.col(text))))).alias("token"))
+              .groupBy(key, "token").agg(F.count("*").alias("n")))
+    pooled = counts.join(known, "token").groupBy(key).agg(
+        F.sum("n").alias("n"), Summarizer.mean(F.col("v"), F.col("n").cast("double")).alias("mean"),
+        Summarizer.max(F.col("v")).alias("max"))
+    return df.select(key).join(pooled, key, "left").select(
+        key, F.coalesce("n", F.lit(0)).alias("n_known"),
+        F.when(F.col("n") > 0, F.concat(vector_to_array("mean"), vector_to_array("max"))).alias("features"))
+
+
 def duplicate_groups(df: DataFrame, key: str, text: str, label: str) -> DataFrame:
     """Groups of rows whose normalised text is identical (two or more keys):
     size, sorted keys and the number labelled 1."""
@@ -156,3 +175,55 @@ def normalize_tokens(tokens: DataFrame, maps: DataFrame) -> DataFrame:
                                 F.col("token_id").cast("string")).alias("id"),
                     "class", "before", F.coalesce(in_class, in_tokens, lexicon, "before").alias("after"),
                     source.alias("source"))
+
+
+ONES = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve",
+        "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen"]
+TENS = ["twenty", "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety"]
+# Units beside other words and their spoken forms.
+MEASURES = {"km": "kilometers", "kg": "kilograms", "cm": "centimeters", "m": "meters", "lb": "pounds", "dr": "doctor",
+            "km2": "square kilometers", "m²": "square meters", "%": "percent"}
+
+
+def number_words(number: Column) -> Column:
+    """A whole number from 0 to 9999 in English words, without "and" or hyphens."""
+    def word(words: list[str], place: Column) -> Column:
+        return F.get(F.array(*[F.lit(w) for w in words]), place.cast("int"))
+
+    rest = number % 100
+    small = (F.when(rest >= 20, F.concat_ws(" ", word(TENS, F.floor(rest / 10) - 2),
+                                            F.when(rest % 10 > 0, word(ONES, rest % 10))))
+             .when(rest > 0, word(ONES, rest)))
+    hundreds, thousands = F.floor(number / 100) % 10, F.floor(number / 1000)
+    return F.when(number == 0, ONES[0]).otherwise(F.concat_ws(
+        " ", F.when(thousands > 0, F.concat(word(ONES, thousands), F.lit(" thousand"))),
+        F.when(hundreds > 0, F.concat(word(ONES, hundreds), F.lit(" hundred"))), small))
+
+
+def speak_parts(written: Column) -> Column:
+    """A token spoken part by part: numbers up to 9999 in words, and units unless they stand alone."""
+    parts = F.split(F.regexp_replace(written, "^([0-9]+),([0-9]+)$", "$1$2"), " ")
+    units = F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair])
+
+    def speak(part: Column) -> Column:
+        digits = F.regexp_extract(part, "^0*([0-9]{1,4})$", 1)
+        return (F.when(digits != "", number_words(digits.try_cast("int")))
+                .otherwise(F.coalesce(F.when(F.size(parts) > 1, F.try_element_at(units, part)), part)))
+
+    return F.array_join(F.transform(parts, speak), " ")
+
+
+def normalization_accuracy(taught: DataFrame, held: DataFrame) -> DataFrame:
+    """Per class of the ``held`` pairs, how many tokens the maps learned from ``taught`` know and how
+    many are spoken as they should be.  Equal pairs are counted before the maps are joined."""
+    maps = token_map(taught)
+    by_class = maps.where("class is not null").select("class", "before", F.col("after").alias("_class"))
+    by_token = maps.where("class is null").select("before", F.col("after").alias("_token"))
+    pairs = token_pairs(held).groupBy("class", "before", "after").agg(F.count("*").alias("n"))
+    known = F.coalesce("_class", "_token")
+    right = F.coalesce(known, speak_parts(F.col("before"))) == F.col("after")
+    return (pairs.join(by_class, ["class", "before"], "left").join(by_token, "before", "left")
+            .groupBy("class").agg(F.sum("n").alias("n"),
+                                  F.sum(F.when(known.isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+                                  F.sum(F.when(right, F.col("n")).otherwise(0)).alias("n_correct"))
+            .withColumn("accuracy", F.col("n_correct") / F.col("n")))

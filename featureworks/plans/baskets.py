@@ -86,6 +86,11 @@ def reorder_candidates(spark: SparkSession, root: str, output: str | None = None
     return spark.read.parquet(path)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Market-basket analysis over all orders: how often, and how surprisingly often, products meet."""
+    return B.products_bought_together(_orders(spark, root), _lines(spark, root))
+
+
 def reorder_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The training and scoring table for reorder models, written as Parquet and read back."""
     path = output or scratch_dir(spark, "reorder_feature_table")
@@ -327,3 +332,14 @@ SELECT uo.user_id, uo.order_number, i.item_index, i.product_id,
        WHEN uo.order_number = i.first_order THEN 1 ELSE 2 END AS state
 FROM uo JOIN items i USING (user_id)
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM basket_lines SEMI JOIN basket_orders USING (order_id)),
+n AS (SELECT product_id, count(*) AS n FROM l GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL),
+t AS (SELECT count(DISTINCT order_id) AS n_all FROM l)
+SELECT product_a, product_b, n_orders, n_orders / n_all AS support, n_orders / a.n AS confidence_ab,
+  n_orders / b.n AS confidence_ba, n_orders * n_all / (a.n * b.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b, t
+"""

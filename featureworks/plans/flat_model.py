@@ -16,7 +16,7 @@ from featureworks.operators import encoding as E
 from featureworks.operators import models as MD
 from featureworks.operators.folds import hash_fold
 from featureworks.plans import flats as FL
-from featureworks.sources import read_table, scratch_dir, write_csv_table
+from featureworks.sources import read_table, scratch_dir, stored, write_csv_table
 
 NUMERIC = ["full_sq", "life_sq", "kitch_sq", "floor", "max_floor", "build_year", "num_room",
            "state", "metro_km_avto", "raion_popul", "cafe_count_500", "hospital_beds_raion"]
@@ -81,14 +81,6 @@ def _gbt(rounds: int) -> Pipeline:
                      minInstancesPerNode=20, subsamplingRate=0.8, stepSize=0.1, seed=3)])
 
 
-def _persisted(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back (cuts the
-    feature lineage before repeated model fits)."""
-    path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def choose_rounds(train: DataFrame, max_rounds: int = 60, folds: int = 3) -> int:
     """Boosting rounds with the lowest mean validation error over ``folds``
     hash folds (one fit per fold; errors for every round come from
@@ -114,7 +106,7 @@ def flat_price_model(spark: SparkSession, root: str, output: str | None = None)
     """Predicted prices of test flats: boosted trees on log1p of the deflated
     price, inverted with expm1 and re-inflated by the carried-forward CPI of
     the sale date; written as a headered CSV (id, price_doc) and read back."""
-    train = _persisted(spark, _train_rows(spark, root), "flat_train_rows")
+    train = stored(_train_rows(spark, root), "flat_train_rows")
     model, _, mean = fit_price_model(train)
     test = flat_features(spark, root).where(F.col("dataset") == "test") \
         .withColumn("day", F.to_date("timestamp"))
@@ -131,7 +123,7 @@ def flat_price_model(spark: SparkSession, root: str, output: str | None = None)
 def holdout_rmse(spark: SparkSession, root: str, share: int = 20) -> dict:
     """RMSE of log1p price on a held-out ``share`` percent of training rows,
     for the model and for predicting the training mean."""
-    rows = _persisted(spark, _train_rows(spark, root), "flat_holdout_rows") \
+    rows = stored(_train_rows(spark, root), "flat_holdout_rows") \
         .withColumn("_h", hash_fold(23, F.col("id"), 100) < share)
     fit = rows.where(~F.col("_h"))
     held = rows.where(F.col("_h"))

@@ -100,6 +100,21 @@ def normalize_tokens(spark: SparkSession, root: str) -> DataFrame:
     return X.normalize_tokens(pairs.select("sentence_id", "token_id", "class", "before"), X.token_map(pairs))
 
 
+def normalization_accuracy(spark: SparkSession, root: str, held_every: int = 5) -> DataFrame:
+    """How well maps learned from the other sentences speak every fifth one, per token class."""
+    pairs = read_table(spark, root, "token_pairs")
+    held = F.col("sentence_id") % held_every == 0
+    return X.normalization_accuracy(pairs.where(~held), pairs.where(held))
+
+
+def pool_embeddings(spark: SparkSession, root: str, size: int = 90000) -> DataFrame:
+    """Each question as the mean and maximum of its words' vectors; ``embeddings`` holds the vector of
+    the vocabulary's id i under vec_id i."""
+    q = _questions(spark, root)
+    vectors = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return X.pool_vectors(q, "qid", "question_text", X.vocabulary(q, "question_text", size), vectors)
+
+
 LEARN_TOKEN_MAP_SQL = """
 WITH p AS (SELECT class, before,
              CASE WHEN after IS NULL OR after IN ('<self>', 'sil') THEN before ELSE after END AS after

@@ -35,6 +35,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh scratch folder and read back, so that later steps start from files."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str, root: str) -> str:
     """The folder that holds the output of ``job`` over the tables in ``root``, the same on every run."""
     return f"{shared_dir(spark)}/{job}/{hashlib.md5(root.rstrip('/').encode()).hexdigest()}"
