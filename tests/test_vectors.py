@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.operators.metrics import auc_by
+from featureworks.operators.vectors import nearest_neighbours
 from featureworks.plans import vectors
 
 
@@ -56,32 +57,48 @@ def test_knn_brute_force(spark, emb):
     assert len(got) == test.sum()
 
 
-def test_fit_per_group_scores_and_separates_groups(spark, emb):
-    root, ids, *_ = emb
-    s = vectors.fit_per_group(spark, root)
-    rows = s.collect()
-    assert len(rows) == (ids % 5 == 0).sum() and all(0.0 <= r["score"] <= 1.0 for r in rows)
-    assert {r["group"] for r in rows} == {0, 1, 2, 3}
+def test_fit_per_group_reaches_quality(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    truth = spark.read.parquet(f"{root}/group_vectors.parquet").where("vec_id % 5 = 0").select("vec_id", "label")
+    rows = vectors.fit_per_group(spark, root).join(truth, "vec_id").withColumn("g", F.lit(1))
+    assert rows.count() == truth.count() and rows.where("score between 0 and 1").count() == truth.count()
+    assert auc_by(rows, ["g"], "score", "label").first()["auc"] >= 0.8
 
 
-def test_fit_per_group_learns_planted_signal(spark, tmp_path):
-    # Made-up vectors for the test: within each group the label follows the
-    # sign of a different component, so only per-group models can fit it.
+def test_fit_per_group_learns_each_group_alone(spark, tmp_path):
+    # Made-up vectors for the test: in groups 0 to 3 the label follows the sign of another component;
+    # group 4 has one label only and group 5 no vectors to learn from.
     rng = np.random.default_rng(0)
-    rows = []
-    for i in range(2000):
-        g = i % 4
-        x = rng.normal(size=6)
-        rows.append((i, x.tolist(), int(x[g] > 0) + 2 * int(rng.integers(0, 5))))
-    path = str(tmp_path / "t")
-    os.makedirs(path)
-    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int") \
-        .write.parquet(os.path.join(path, "embeddings.parquet"))
-    s = vectors.fit_per_group(spark, path)
-    labels = spark.read.parquet(os.path.join(path, "embeddings.parquet")).select(
-        "vec_id", F.pmod("label", F.lit(2)).alias("y"))
-    auc = auc_by(s.join(labels, "vec_id").withColumn("g", F.lit(1)), ["g"], "score", "y").collect()
-    assert auc[0]["auc"] >= 0.9
+    rows = [(i, i % 4, x.tolist(), int(x[i % 4] > 0)) for i, x in enumerate(rng.normal(size=(2000, 6)))]
+    rows += [(2000 + i, 4, rng.normal(size=6).tolist(), 1) for i in range(20)] + [(3000, 5, [0.0] * 6, 1)]
+
+    def scores(name, table):
+        spark.createDataFrame(table, "vec_id long, group_id long, vector array<float>, label int") \
+            .write.parquet(str(tmp_path / name / "group_vectors.parquet"))
+        return {r["vec_id"]: r["score"] for r in vectors.fit_per_group(spark, str(tmp_path / name)).collect()}
+
+    found = scores("a", rows)
+    right = [(found[i] > 0.5) == bool(y) for i, g, _, y in rows if i % 5 == 0 and g < 4]
+    assert np.mean(right) > 0.95
+    assert found[2000] == found[2015] == 1.0 and found[3000] is None
+    # Group 0 shifted and stretched, group 1 with its labels turned: groups 0, 2 and 3 keep their scores.
+    moved = [(i, g, [4 * a + 1 for a in x] if g == 0 else x, 1 - y if g == 1 else y) for i, g, x, y in rows]
+    again = scores("b", moved)
+    assert all(abs(found[i] - again[i]) < 1e-4 for i, g, *_ in rows if i % 5 == 0 and g in (0, 2, 3))
+
+
+def test_neighbours_over_many_blocks(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(300, 3))
+    df = spark.createDataFrame([(i, i % 2, v.tolist(), float(i % 3)) for i, v in enumerate(x)],
+                               "vec_id long, g int, x array<double>, y double")
+    found = {}
+    for r in nearest_neighbours(df, df, "g", 4, block_rows=40, exclude_self=True).collect():
+        found.setdefault(r["vec_id"], {})[r["rank"]] = r["nb_id"]
+    for i in range(300):
+        others = [j for j in range(300) if j != i and j % 2 == i % 2]
+        near = sorted(others, key=lambda j: np.linalg.norm(x[i] - x[j]))[:4]
+        assert [found[i][k] for k in range(1, 5)] == near
 
 
 @pytest.mark.parametrize("name", ["qda_classifier", "mixture_classifier", "label_spreading"])
