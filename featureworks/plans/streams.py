@@ -19,8 +19,8 @@ from featureworks.streaming import logs as SG
 from featureworks.streaming.tables import stream_path
 
 
-def _table_path(spark: SparkSession, root: str, name: str) -> str:
-    return stream_path(spark, f"{root.rstrip('/')}/{name}.parquet")
+def _table_path(root: str, name: str) -> str:
+    return stream_path(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def stream_latest_log_per_member(spark: SparkSession, root: str, output: str | None = None,
@@ -28,7 +28,7 @@ def stream_latest_log_per_member(spark: SparkSession, root: str, output: str | N
     """Newest log row per member, maintained by a stream over the log files."""
     out = output or scratch_dir(spark, "stream_latest_log")
     ckpt = checkpoint or scratch_dir(spark, "stream_latest_log_checkpoint")
-    SG.run_latest_per_member(spark, _table_path(spark, root, "listening_logs"), out, ckpt)
+    SG.run_latest_per_member(spark, _table_path(root, "listening_logs"), out, ckpt)
     return SG.latest_per_member(spark, out)
 
 
@@ -38,8 +38,8 @@ def stream_monthly_activity(spark: SparkSession, root: str, lateness_days: int =
     lateness allowance on the log date."""
     out = output or scratch_dir(spark, "stream_monthly_activity")
     ckpt = checkpoint or scratch_dir(spark, "stream_monthly_activity_checkpoint")
-    SG.run_monthly_activity(spark, _table_path(spark, root, "listening_logs"), out, ckpt, lateness_days)
-    return SG.monthly_activity(spark, out)
+    SG.run_monthly_activity(spark, _table_path(root, "listening_logs"), out, ckpt, lateness_days)
+    return SG.monthly_activity(spark, out, lateness_days=lateness_days)
 
 
 def stream_label_history(spark: SparkSession, root: str, first_month: str = "2015-03",

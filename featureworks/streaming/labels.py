@@ -1,12 +1,10 @@
 """Streaming label history: carry each member's earlier churn labels from
 one monthly label file to the next.
 
-Monthly label files are read as a stream; ``applyInPandasWithState`` keeps
-per member the last label, the label count, the churn count and the last
-month seen.  Inside a micro-batch a member's rows are processed in month
-order, so months arriving together or one by one give the same result; a
-month older than the member's last processed month is rejected (labels must
-arrive in month order).
+Monthly label files are read as a stream; ``applyInPandasWithState`` keeps each
+member's labels by month, of which there are as many as label months.  Months may
+arrive together, one by one or late: a late month also renews the rows of the
+months after it, and readers take the newest row per member and month.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -36,59 +33,37 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("churn_rate", T.DoubleType()),
 ])
 STATE_SCHEMA = T.StructType([
-    T.StructField("last_label", T.IntegerType()),
-    T.StructField("count", T.IntegerType()),
-    T.StructField("churns", T.IntegerType()),
-    T.StructField("last_month", T.DateType()),
+    T.StructField("months", T.ArrayType(T.DateType())),
+    T.StructField("labels", T.ArrayType(T.IntegerType())),
 ])
 
 
-def write_monthly_files(labels: DataFrame, folder: str, staging: str | None = None) -> list[str]:
-    """Write one Parquet file per label month, oldest first (so file
-    modification times follow month order); returns the folders written.
-
-    The labels are computed and written once, partitioned by month, to a
-    staging table; each month is then copied from its own partition (read
-    with partition pruning), so the input is evaluated once and read about
-    twice in total."""
-    from featureworks.sources import scratch_dir
-    stage = staging or scratch_dir(labels.sparkSession, "monthly_label_staging")
-    labels.select("month", "msno", "is_churn").write.partitionBy("month").parquet(stage)
-    staged = labels.sparkSession.read.parquet(stage)
-    months = [r["month"] for r in staged.select("month").distinct().orderBy("month").collect()]
-    paths = []
-    for m in months:  # the list of months, one value per month, not the labels
-        path = f"{folder.rstrip('/')}/month={m.isoformat()}"
-        (staged.where(F.col("month") == F.lit(m)).select("month", "msno", "is_churn")
-         .coalesce(1).write.mode("overwrite").parquet(path))
-        paths.append(path)
-    return paths
+def write_monthly_files(labels: DataFrame, folder: str) -> None:
+    """Write one Parquet file per label month, all months in one job; months written before are replaced."""
+    (labels.select("month", "msno", "is_churn").repartition("month").write.partitionBy("month")
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder))
 
 
 def _history(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        last, count, churns, last_month = state.get
-    else:
-        last, count, churns, last_month = -1, 0, 0, None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("month")
+    known = dict(zip(*state.get)) if state.exists else {}
+    arrived = {m: int(y) for pdf in batches for m, y in zip(pdf["month"], pdf["is_churn"])}
+    known |= arrived
+    months = sorted(known)
+    labels = [known[m] for m in months]
+    state.update((months, labels))
     out = []
-    for month, y in zip(pdf["month"], pdf["is_churn"]):
-        if last_month is not None and month <= last_month:
-            continue  # older or repeated month: labels must arrive in month order
-        if count == 0:
-            out.append((month, key[0], int(y), -1, -1, -1, -1.0))
-        else:
-            out.append((month, key[0], int(y), int(last), count, churns, churns / count))
-        last, count, churns, last_month = int(y), count + 1, churns + int(y), month
-    state.update((last, count, churns, last_month))
-    yield pd.DataFrame(out, columns=[f.name for f in HISTORY_SCHEMA.fields])
+    for i in range(months.index(min(arrived)), len(months)):
+        churns = sum(labels[:i])
+        earlier = (labels[i - 1], i, churns, churns / i) if i else (-1, -1, -1, -1.0)
+        out.append((months[i], key[0], labels[i], *earlier))
+    yield pd.DataFrame(out, columns=HISTORY_SCHEMA.names)
 
 
 def run_label_history(spark: SparkSession, source: str, output: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Stream the monthly label files under ``source`` and append each
+    """Stream the monthly label files under ``source`` and write each
     label's history features to ``output``."""
-    reader = spark.readStream.schema(LABEL_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(LABEL_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     labels = reader.parquet(source)
@@ -98,11 +73,12 @@ def run_label_history(spark: SparkSession, source: str, output: str, checkpoint:
     def sink(batch: DataFrame, batch_id: int) -> None:
         tables.append_batch(batch, batch_id, output)
 
+    tables.create(spark, output, HISTORY_SCHEMA)
     q = (hist.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def label_history(spark: SparkSession, output: str) -> DataFrame:
-    """All history rows appended by :func:`run_label_history`."""
-    return tables.read_appended(spark, output, HISTORY_SCHEMA)
+    """The history of every label that :func:`run_label_history` has read."""
+    return tables.read_newest(spark, output, HISTORY_SCHEMA, ["month", "msno"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureworks.functions.dates import month_start, ymd_to_date
-from featureworks.operators.listening import COUNT_COLUMNS, MEASURES
+from featureworks.operators.listening import COUNT_COLUMNS
 from featureworks.streaming import tables
 
 LOG_SCHEMA = T.StructType([
@@ -26,6 +26,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampType()),
 ])
 LATEST_COLUMNS = ["msno", "date", *COUNT_COLUMNS, "total_secs", "logged_at"]
+LATEST_SCHEMA = T.StructType([LOG_SCHEMA[c] for c in LATEST_COLUMNS])
 _ORDER = ["date", "logged_at", "total_secs", "num_100", "num_25", "num_50", "num_75", "num_985",
           "num_unq"]
 
@@ -39,8 +40,8 @@ def _source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
 
 def run_latest_per_member(spark: SparkSession, source: str, output: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Process all files present under ``source`` and upsert each member's
-    newest row (by date, then logged_at, total_secs, num_100) into
+    """Process all files present under ``source`` and write each changed member's
+    newest row (by date, then logged_at, total_secs, num_100) to
     ``output``.  The running maximum per member lives in the state store;
     nothing is dropped for lateness."""
     logs = _source(spark, source, max_files_per_trigger)
@@ -48,8 +49,9 @@ def run_latest_per_member(spark: SparkSession, source: str, output: str, checkpo
     rows = best.select("msno", *[F.col("r." + c).alias(c) for c in LATEST_COLUMNS if c != "msno"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_version(batch, batch_id, output, ["msno"])
+        tables.append_batch(batch, batch_id, output)
 
+    tables.create(spark, output, LATEST_SCHEMA)
     q = (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -57,8 +59,7 @@ def run_latest_per_member(spark: SparkSession, source: str, output: str, checkpo
 
 def latest_per_member(spark: SparkSession, output: str) -> DataFrame:
     """The current output table of :func:`run_latest_per_member`."""
-    schema = T.StructType([LOG_SCHEMA[c] for c in LATEST_COLUMNS])
-    return tables.latest_or_empty(spark, output, schema)
+    return tables.read_newest(spark, output, LATEST_SCHEMA, ["msno"])
 
 
 DAILY_SCHEMA = T.StructType([
@@ -70,14 +71,17 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
+#: Days after which an arriving log row no longer counts.
+LATENESS_DAYS = 45
+
+
 def run_monthly_activity(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         lateness_days: int = 45, max_files_per_trigger: int | None = None) -> None:
+                         lateness_days: int = LATENESS_DAYS, max_files_per_trigger: int | None = None) -> None:
     """Aggregate arriving logs per member and event day with a watermark of
     ``lateness_days`` on the log date (rows later than that are dropped and
-    finished days leave the state store).  Each micro-batch upserts day
-    totals into ``output``/days and writes the month totals rolled up from
-    them, with a finished flag, to ``output``/months (a window has no
-    calendar-month unit, so months are rolled up from days)."""
+    finished days leave the state store).  Each micro-batch adds the new totals
+    of the days it changed to ``output``; months are summed from days on reading,
+    because a window has no calendar-month unit."""
     logs = _source(spark, source, max_files_per_trigger)
     # Event time is midnight UTC of the log date, so one-day windows align
     # with calendar days whatever the session time zone.
@@ -94,51 +98,27 @@ def run_monthly_activity(spark: SparkSession, source: str, output: str, checkpoi
                      "n_rows", *COUNT_COLUMNS,
                      "total_secs"))
 
-    days_path = f"{output.rstrip('/')}/days"
-    months_path = f"{output.rstrip('/')}/months"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_version(batch, batch_id, days_path, ["msno", "day"])
-        # Month totals of this version, each flagged finished once its last
-        # day plus the lateness allowance lies before the newest event date
-        # seen (no later row can still change it).
-        days = batch.sparkSession.read.parquet(f"{days_path}/{tables.VERSION}={batch_id}")
-        newest = days.agg(F.max("day").alias("_newest"))
-        months = (_roll_up(days).crossJoin(F.broadcast(newest))  # one row: the newest day
-                  .withColumn("finished",
-                              F.date_add(F.last_day("month"), lateness_days) < F.col("_newest"))
-                  .drop("_newest"))
-        months.write.mode("overwrite").parquet(f"{months_path}/{tables.VERSION}={batch_id}")
+        tables.append_batch(batch, batch_id, output)
 
+    tables.create(spark, output, DAILY_SCHEMA)
     q = (daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _roll_up(days: DataFrame) -> DataFrame:
-    return (days.groupBy("msno", month_start("day").alias("month"))
-            .agg(F.sum("n_rows").alias("n_rows"),
-                 *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
-                 F.sum("total_secs").alias("total_secs")))
-
-
-MONTH_SCHEMA = T.StructType([
-    T.StructField("msno", T.StringType()),
-    T.StructField("month", T.DateType()),
-    T.StructField("n_rows", T.LongType()),
-    *[T.StructField(c, T.LongType()) for c in COUNT_COLUMNS],
-    T.StructField("total_secs", T.DoubleType()),
-    T.StructField("finished", T.BooleanType()),
-])
-
-
-def monthly_activity(spark: SparkSession, output: str, finished_only: bool = False) -> DataFrame:
-    """Per (member, month) totals from the month table written by
-    :func:`run_monthly_activity` (optionally only finished months)."""
-    months = tables.latest_or_empty(spark, f"{output.rstrip('/')}/months", MONTH_SCHEMA)
-    if finished_only:
-        months = months.where("finished")
-    return months.drop("finished")
-
-
-MONTHLY_COLUMNS = ["msno", "month", "n_rows", *[c for c in MEASURES]]
+def monthly_activity(spark: SparkSession, output: str, finished_only: bool = False,
+                     lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Per (member, month) totals of the days written by :func:`run_monthly_activity`.
+
+    With ``finished_only``, only months that no further row can change: their last day plus the
+    lateness allowance lies before the newest day seen."""
+    days = tables.read_newest(spark, output, DAILY_SCHEMA, ["msno", "day"])
+    months = (days.groupBy("msno", month_start("day").alias("month"))
+              .agg(F.sum("n_rows").alias("n_rows"), *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
+                   F.sum("total_secs").alias("total_secs")))
+    if not finished_only:
+        return months
+    newest = days.agg(F.max("day").alias("newest"))
+    return (months.crossJoin(F.broadcast(newest))  # one row: the newest day
+            .where(F.date_add(F.last_day("month"), lateness_days) < F.col("newest")).drop("newest"))

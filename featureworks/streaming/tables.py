@@ -1,11 +1,7 @@
-"""A keyed Parquet table that micro-batches upsert into.
+"""Output tables of streams: every micro-batch adds its rows, readers take the newest row per key.
 
-Parquet files are immutable, so each micro-batch writes a complete new
-version of the table under ``<path>/version=<batch id>``; readers take the
-newest version.  A version is derived only from the newest version with a
-smaller batch id, so replaying a batch after a failure (which Structured
-Streaming does with the same batch id) rewrites the same version instead of
-applying the batch twice.
+A batch lies under ``<path>/batch=<id>``.  A batch repeated after a failure has the same id and
+replaces its own rows, so nothing counts twice.
 """
 
 from __future__ import annotations
@@ -14,73 +10,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-VERSION = "version"
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions (folders holding a _SUCCESS marker), ascending."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION + "="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest committed version of the table, or None when there is none."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path.rstrip('/')}/{VERSION}={versions[-1]}")
-
-
-def upsert_version(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
-    """Write version ``batch_id``: the previous version with the batch's keys
-    replaced by the batch rows."""
-    spark = batch.sparkSession
-    earlier = [v for v in _versions(spark, path) if v < batch_id]
-    if earlier:
-        prev = spark.read.schema(batch.schema).parquet(f"{path.rstrip('/')}/{VERSION}={earlier[-1]}")
-        merged = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    else:
-        merged = batch
-    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={batch_id}")
+BATCH = "batch"
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write the batch's rows under ``batch=<id>`` (overwritten on replay)."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+    """Add the batch's rows, in place of those of an earlier attempt."""
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
-def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All appended batches of :func:`append_batch`."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """An empty first batch, so that the table can be read before any data has arrived."""
+    append_batch(spark.createDataFrame([], schema), -1, path)
 
 
-def latest_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    df = read_latest(spark, path, schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+def read_newest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """For each key, the row of the last batch that wrote it."""
+    others = [f.name for f in schema.fields if f.name not in keys]
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(path)
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH, *others)).alias("row"))
+    return newest.select(*[F.col(c if c in keys else f"row.{c}") for c in schema.names])
 
 
-def stream_path(spark: SparkSession, path: str) -> str:
-    """A path a file stream can watch: a folder as it is; a single file as a
-    one-character glob on its name (the file stream source watches folders,
-    and a glob lets it watch just that file inside its parent folder)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return path
+def stream_path(path: str) -> str:
+    """``path`` as a pattern that only it matches: a file stream then reads single files and folders alike."""
     return f"{path[:-1]}[{path[-1]}]"

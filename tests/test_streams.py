@@ -91,3 +91,22 @@ def test_label_history_one_file_at_a_time(spark, tmp_path):
     assert got[("a", 1)]["label_count"] == -1 and got[("a", 1)]["last_is_churn"] == -1
     assert got[("a", 3)]["label_count"] == 2 and got[("a", 3)]["churn_rate"] == 0.5
     assert got[("a", 3)]["last_is_churn"] == 0 and got[("b", 2)]["churn_count"] == -1
+
+
+def test_late_month_after_a_restart_renews_later_months(spark, tmp_path):
+    import datetime as dt
+    labels = spark.createDataFrame([(dt.date(2016, m, 1), who, y) for who in "ab" for m, y in [(1, 1), (2, 0), (3, 1), (4, 0)]],
+                                   "month date, msno string, is_churn int")
+    folder, out, ck = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    for months in ("month in ('2016-01-01', '2016-03-01')", "month = '2016-02-01'", "month = '2016-04-01'"):
+        SL.write_monthly_files(labels.where(months), folder)
+        SL.run_label_history(spark, folder, out, ck)
+    cols = ["month", "msno", "is_churn", "last_is_churn", "label_count", "churn_count", "churn_rate"]
+    assert _rows(SL.label_history(spark, out), cols) == _rows(L.label_history(labels), cols)
+
+
+def test_stream_reads_a_table_of_many_files(spark, data_dir, tmp_path):
+    logs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "listening_logs.parquet"))
+    logs.repartition(3).write.parquet(str(tmp_path / "listening_logs.parquet"))
+    got = streams.stream_latest_log_per_member(spark, str(tmp_path))
+    assert _rows(got, SG.LATEST_COLUMNS) == _rows(L.latest_row(logs), SG.LATEST_COLUMNS)
