@@ -87,6 +87,23 @@ def test_fit_per_group_learns_each_group_alone(spark, tmp_path):
     assert all(abs(found[i] - again[i]) < 1e-4 for i, g, *_ in rows if i % 5 == 0 and g in (0, 2, 3))
 
 
+def test_label_spreading_equals_dense_affinities(spark, emb):
+    root, ids, x, y = emb
+    got = {r["vec_id"]: r["score"] for r in vectors.label_spreading(spark, root).collect()}
+    for g in range(4):
+        at = ids % 4 == g
+        test, points = ids[at] % 5 == 0, x[at]
+        pull = np.exp(-0.011 * ((points[:, None] - points[None]) ** 2).sum(-1))
+        np.fill_diagonal(pull, 0)
+        root_weight = np.sqrt(pull.sum(1))
+        pull /= root_weight[:, None] * root_weight[None]
+        own = np.stack([1 - y[at], y[at]], 1) * ~test[:, None]
+        f = own
+        for _ in range(10):
+            f = 0.2 * pull @ f + 0.8 * own
+        assert np.allclose([got[i] for i in ids[at][test]], (f[:, 1] / f.sum(1))[test], atol=0.01)
+
+
 def test_neighbours_over_many_blocks(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 3))
