@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featureworks.llm import (byte_pairs, chat, components, extraction, packing, personal_data, recurrent_lm,
                               simhash, tokens, toxicity, vector_links)
@@ -157,6 +158,15 @@ def test_language_model_beats_word_counts(spark):
     assert found[900].n_tokens == 1 and found[None].n_known == 1
 
 
+def test_language_model_learns_from_every_document(spark):
+    ids = [r.id for r in spark.range(2400).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "a common text" if at < 2100 else "tick tock " * 20) for at, i in enumerate(ids)]
+    rows += [(5000, "tick tock " * 20), (5001, "tick " * 20 + "tock " * 20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in recurrent_lm.score_documents(frame, frame["doc_id"] < 5000).collect()}
+    assert found[5000] > found[5001] + 5
+
+
 def test_fingerprints_notice_order(spark):
     half = len(LONG) // 2
     rows = [(fingerprint(LONG), fingerprint(other)) for other in
