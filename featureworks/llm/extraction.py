@@ -30,6 +30,7 @@ form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary
 thead title tr ul head button select option label caption
 """.split())
 CHROME = frozenset("nav footer aside form dialog menu button select head title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE = frozenset("""
@@ -52,6 +53,7 @@ LONG, DENSE, LINKED = 12, 0.2, 0.5
 class Block:
     """Text of one block and where it stands."""
 
+    name: str
     article: bool
     chrome: bool
     parts: list[str] = field(default_factory=list)
@@ -73,7 +75,7 @@ def blocks(html: str) -> list[Block]:
     """Blocks in page order with their texts decoded and white space folded."""
     found: list[Block] = []
     stack = [("", False, False)]
-    current, links, done = Block(False, False), 0, 0
+    current, links, done = Block(*stack[0]), 0, 0
 
     def take(raw: str) -> None:
         if raw:
@@ -104,7 +106,7 @@ def blocks(html: str) -> list[Block]:
             stack.append((name, article, chrome or is_chrome(name, attributes, article)))
         if name in BLOCKS or stack[-1][1:] != (current.article, current.chrome):
             found.append(current)
-            current = Block(*stack[-1][1:])
+            current = Block(*stack[-1])
             links = links if name not in BLOCKS else 0
     take(html[done:])
     for block in [*found, current]:
@@ -114,8 +116,8 @@ def blocks(html: str) -> list[Block]:
 
 def settle(block: Block, has_stop_words: bool) -> bool | None:
     """Whether a block is main text, or None if it is too short or unclear to tell."""
-    if block.linked > LINKED * len(block.text) and not block.article:
-        return False
+    if block.linked > LINKED * len(block.text):
+        return None if block.article and block.name in HEADINGS else False
     words = LETTERS.findall(block.text.lower())
     if len(words) < LONG:
         return False if not block.article and block.text[0] == "©" else None
@@ -128,7 +130,8 @@ def main_text(html: str | None) -> str:
     """Main text of a page, blocks joined by line feeds; empty if there is none.
 
     Page furniture never counts as a neighbour.  In a page with an ``article`` or ``main`` element,
-    only blocks within it are main text, and those without a settled neighbour belong to it.
+    only blocks within it are main text, and its unclear blocks are left out only between two settled
+    neighbours that are no main text.
     """
     own = [block for block in blocks(html or "") if not block.chrome]
     if any(block.article for block in own):
@@ -146,7 +149,11 @@ def main_text(html: str | None) -> str:
     kept = []
     for i, block in enumerate(own):
         near = [j for j in (after[i], before[i]) if j is not None]
-        if labels[min(near, key=lambda j: abs(j - i))] if near else block.article:
+        if labels[i] is None and block.article:
+            keep = len(near) < 2 or any(labels[j] for j in near)
+        else:
+            keep = bool(near) and labels[min(near, key=lambda j: abs(j - i))]
+        if keep:
             kept.append(block.text)
     return "\n".join(kept)
 

@@ -122,6 +122,13 @@ def test_extraction_keeps_the_article_only():
     assert extraction.main_text("<nav>x</nav><article><h1>T</h1><p>a<aside>b</aside></article><p>c") == "T\na"
 
 
+def test_extraction_leaves_link_lists_out_of_articles():
+    words = "this is a sentence of the text and it is long enough to be judged by its words"
+    links = "".join(f"<li><a href={i}>Another page {i}</a></li>" for i in range(4))
+    page = f"<main><h1><a href=x>Title</a></h1><ul>{links}</ul><p>{words}</p><p>Short.</p></main>"
+    assert extraction.main_text(page) == f"Title\n{words}\nShort."
+
+
 def test_personal_data_beside_other_numbers():
     tagger = personal_data.PersonalDataTagger(personal_data.labelled_table())
     # made-up contact details
