@@ -7,6 +7,7 @@ The second gives short or unclear blocks the label of the nearest settled neighb
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -51,30 +52,40 @@ LONG, DENSE, LINKED = 12, 0.2, 0.5
 
 @dataclass
 class Block:
-    """Text of one block and where it stands."""
+    """Text of one block and where it stands.
+
+    ``freed`` counts the wrappers named like furniture that an article or main element around the
+    block stands in.
+    """
 
     name: str
     article: bool
-    chrome: bool
+    chrome: int
+    freed: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def is_chrome(name: str, attributes: str, article: bool) -> bool:
-    """Whether an element holds page furniture."""
+def named(attributes: str) -> set[str]:
+    """Words in class, id and role."""
+    return {w for m in NAMES.finditer(attributes) for w in re.split("[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+
+
+def is_chrome(name: str, attributes: str, article: bool) -> int:
+    """Whether an element holds page furniture: 2 by its tag or as hidden, 1 by its names alone, else 0."""
     if name in ("html", "body", "main", "article"):
-        return False
+        return 0
     if name in CHROME or (name == "header" and not article) or HIDDEN.search(attributes):
-        return True
-    words = {w for m in NAMES.finditer(attributes) for w in re.split("[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(FURNITURE) or (not article and "header" in words)
+        return 2
+    words = named(attributes)
+    return int(not words.isdisjoint(FURNITURE) or (not article and "header" in words))
 
 
 def blocks(html: str) -> list[Block]:
     """Blocks in page order with their texts decoded and white space folded."""
     found: list[Block] = []
-    stack = [("", False, False)]
+    stack = [("", False, 0, 0)]
     current, links, done = Block(*stack[0]), 0, 0
 
     def take(raw: str) -> None:
@@ -101,10 +112,12 @@ def blocks(html: str) -> list[Block]:
         elif name not in VOID:
             if name in BLOCKS and stack[-1][0] == "p" or stack[-1][0] == name in ("li", "td", "th", "tr", "dt", "dd", "option"):
                 stack.pop()
-            _, article, chrome = stack[-1]
+            _, article, chrome, freed = stack[-1]
+            if chrome == 1 and name in ("article", "main") and named(attributes).isdisjoint(FURNITURE):
+                chrome, freed = 0, freed + 1
             article = article or name in ("article", "main")
-            stack.append((name, article, chrome or is_chrome(name, attributes, article)))
-        if name in BLOCKS or stack[-1][1:] != (current.article, current.chrome):
+            stack.append((name, article, max(chrome, is_chrome(name, attributes, article)), freed))
+        if name in BLOCKS or stack[-1][1:] != (current.article, current.chrome, current.freed):
             found.append(current)
             current = Block(*stack[-1])
             links = links if name not in BLOCKS else 0
@@ -131,11 +144,16 @@ def main_text(html: str | None) -> str:
 
     Page furniture never counts as a neighbour.  In a page with an ``article`` or ``main`` element,
     only blocks within it are main text, and its unclear blocks are left out only between two settled
-    neighbours that are no main text.
+    neighbours that are no main text.  Such elements in a wrapper named like page furniture may be the
+    article of a page or teasers beside it: the depth of such wrappers with the most text counts.
     """
     own = [block for block in blocks(html or "") if not block.chrome]
     if any(block.article for block in own):
-        own = [block for block in own if block.article]
+        sizes = Counter()
+        for block in own:
+            sizes[block.freed] += len(block.text) * block.article
+        depth = min(sizes, key=lambda d: (-sizes[d], d))
+        own = [block for block in own if block.article and block.freed == depth]
     common = any(w in STOP_WORDS for block in own for w in LETTERS.findall(block.text.lower()))
     labels = [settle(block, common) for block in own]
     before, last = [], None

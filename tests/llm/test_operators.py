@@ -129,6 +129,14 @@ def test_extraction_leaves_link_lists_out_of_articles():
     assert extraction.main_text(page) == f"Title\n{words}\nShort."
 
 
+def test_extraction_finds_articles_in_named_wrappers():
+    words = "this is a sentence of the text and it is long enough to be judged by its words"
+    assert extraction.main_text(f'<div class="layout has-sidebar"><article><p>{words}</p></article></div>') == words
+    page = f"""<article><p>{words}</p></article><div class="related"><article>Teaser</article></div>
+        <div class="comments"><article class="comment"><p>{words} {words}</p></article></div>"""
+    assert extraction.main_text(page) == words
+
+
 def test_personal_data_beside_other_numbers():
     tagger = personal_data.PersonalDataTagger(personal_data.labelled_table())
     # made-up contact details
