@@ -127,14 +127,17 @@ def blocks(html: str) -> list[Block]:
     return [block for block in [*found, current] if block.text]
 
 
-def settle(block: Block, has_stop_words: bool) -> bool | None:
-    """Whether a block is main text, or None if it is too short or unclear to tell."""
+def settle(block: Block, known_language: bool) -> bool | None:
+    """Whether a block is main text, or None if it is too short or unclear to tell.
+
+    Stop words tell only where the page as a whole has as many as texts in their languages do.
+    """
     if block.linked > LINKED * len(block.text):
         return None if block.article and block.name in HEADINGS else False
     words = LETTERS.findall(block.text.lower())
     if len(words) < LONG:
         return False if not block.article and block.text[0] == "©" else None
-    if not has_stop_words or sum(w in STOP_WORDS for w in words) >= DENSE * len(words):
+    if not known_language or sum(w in STOP_WORDS for w in words) >= DENSE * len(words):
         return True
     return None if block.article else False
 
@@ -154,7 +157,8 @@ def main_text(html: str | None) -> str:
             sizes[block.freed] += len(block.text) * block.article
         depth = min(sizes, key=lambda d: (-sizes[d], d))
         own = [block for block in own if block.article and block.freed == depth]
-    common = any(w in STOP_WORDS for block in own for w in LETTERS.findall(block.text.lower()))
+    words = [w for block in own for w in LETTERS.findall(block.text.lower())]
+    common = sum(w in STOP_WORDS for w in words) >= max(1, DENSE * len(words))
     labels = [settle(block, common) for block in own]
     before, last = [], None
     for i, label in enumerate(labels):

@@ -137,6 +137,12 @@ def test_extraction_finds_articles_in_named_wrappers():
     assert extraction.main_text(page) == words
 
 
+def test_extraction_keeps_texts_in_other_languages():
+    first = "W tym roku lato było bardzo długie i ciepłe, a jesień przyszła dopiero pod koniec października"
+    second = "Mieszkańcy wsi zbierali jabłka oraz gruszki, potem suszyli owoce na zimę przy piecu kaflowym"
+    assert extraction.main_text(f"<p>{first}</p><p>{second}</p>") == f"{first}\n{second}"
+
+
 def test_personal_data_beside_other_numbers():
     tagger = personal_data.PersonalDataTagger(personal_data.labelled_table())
     # made-up contact details
