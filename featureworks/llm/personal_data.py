@@ -1,7 +1,7 @@
 """Personal data in texts: exact patterns, and a conditional random field for what they miss.
 
-The patterns take the longest run of characters, so neighbouring numbers hide each other.  The
-field reads the pieces around digits and ``@`` by their shapes, learned from a small labelled
+The patterns take the longest run of characters, so neighbouring numbers hide each other, and know
+phones by their plus sign only.  The field reads the pieces around digits and ``@`` by their shapes, learned from a small labelled
 table, and finds the parts; what it adds must pass the checks of its kind.
 """
 
@@ -25,6 +25,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: Phones as the field may find them, with or without a plus sign.
+ANY_PHONE = re.compile(r"\+?\(?[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]+")
 PIECE = re.compile(r"[0-9]+|[^\W\d_]+|\s+|[\W_]")
 SPANS = "array<struct<kind:string,start:int,end:int,exact:boolean>>"
@@ -116,10 +118,14 @@ def labelled_table(rows: int = 600) -> list[list[tuple[str, str]]]:
         "card": [lambda: number(16), lambda: " ".join(number(4) for _ in range(4)),
                  lambda: "-".join(number(4) for _ in range(4))],
         "phone": [lambda: f"+{number(1)} ({number(3)}) {number(3)}-{number(4)}", lambda: f"+{number(2)} {number(3)} {number(7)}",
-                  lambda: f"+{number(11)}", lambda: f"+{number(1)}-{number(3)}-{number(3)}-{number(4)}"],
+                  lambda: f"+{number(11)}", lambda: f"+{number(1)}-{number(3)}-{number(3)}-{number(4)}",
+                  lambda: f"({number(3)}) {number(3)}-{number(4)}", lambda: f"{number(3)}-{number(3)}-{number(4)}",
+                  lambda: f"{number(3)}.{number(3)}.{number(4)}"],
         "": [lambda: f"{number(1)}.{number(1)}", lambda: number(pick.randint(1, 12)), lambda: f"20{number(2)}-0{number(1)}-1{number(1)}",
              lambda: f"{number(1)},{number(3)}.{number(2)}", lambda: f"{word()}={word()}{number(3)}{word()}{number(2)}",
-             lambda: f"{number(2)}:{number(2)}", lambda: number(pick.randint(20, 30)), lambda: f"@{word()}"],
+             lambda: f"{number(2)}:{number(2)}", lambda: number(pick.randint(20, 30)), lambda: f"@{word()}",
+             lambda: f"{number(4)}-{number(2)}-{number(2)}", lambda: f"{number(3)}-{number(2)}-{number(4)}",
+             lambda: f"{number(3)} {number(3)} {number(3)}", lambda: f"({number(4)})"],
     }
     table = []
     for _ in range(rows):
@@ -127,7 +133,8 @@ def labelled_table(rows: int = 600) -> list[list[tuple[str, str]]]:
         for _ in range(pick.randint(1, 4)):
             kind = pick.choice([*KINDS, ""])
             row += [(pick.choice(makers[kind])(), kind), (pick.choice([" ", " ", ", ", ". ", "; ", "\n"]), "")]
-        table.append([*row, (word(), "")])
+        # texts are read from the word that touches a number on, so half the rows start and end there
+        table.append([*row[pick.randrange(2):], *[(word(), "")] * pick.randrange(2)])
     return table
 
 
@@ -180,7 +187,7 @@ class PersonalDataTagger:
                     upto += 1
                 kind = KINDS[(label - 1) // 2]
                 number, start, end = places[at][0], places[at][1], places[upto - 1][2]
-                pattern = {"ip": IP, "card": CARD, "phone": PHONE}.get(kind)
+                pattern = {"ip": IP, "card": CARD, "phone": ANY_PHONE}.get(kind)
                 text = texts[number][start:end]
                 whole = pattern.fullmatch(text) if pattern else list(emails(text)) == [(0, len(text))]
                 if whole and valid(kind, text) and all(end <= a or b <= start for _, a, b, _ in found[number]):

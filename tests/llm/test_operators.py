@@ -154,6 +154,15 @@ def test_personal_data_beside_other_numbers():
     assert [plain[a:b] for _, a, b, _ in found[1]] == ["10.20.30.40"] and found[2] == []
 
 
+def test_personal_data_finds_phones_without_plus():
+    tagger = personal_data.PersonalDataTagger(personal_data.labelled_table())
+    # made-up phone numbers
+    for phone in ("(269) 555-3296", "269-555-3296", "269.555.3296"):
+        text = f"call {phone} today"
+        assert [(k, text[a:b], exact) for k, a, b, exact in tagger.spans([text])[0]] == [("phone", phone, False)]
+    assert tagger.spans(["on 2024-05-17 10:30 we sold 1,200.50 of 123456789 units"]) == [[]]
+
+
 def test_toxicity_on_held_out_texts():
     pick = random.Random(4)
     words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(300)]
