@@ -177,6 +177,17 @@ def test_toxicity_on_held_out_texts():
     assert all((s >= 0.5) == y for s, y in zip(score, labels)) and tagger.tag([""])[0][0] < 0.5
 
 
+def test_toxicity_learns_rarer_insults(spark):
+    pick = random.Random(6)
+    words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(300)]
+    # made-up insults; the rarer one stands in one of 80 toxic texts
+    rows = [(i, " ".join([*pick.choices(words, k=9), "qqrare" if i % 160 == 1 else "zzinsult" if i % 2 else "end"]),
+             i % 2) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tagger = toxicity.train_tagger(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert "zzinsult " in tagger.signs and "qqrare " in tagger.signs
+
+
 def test_language_model_beats_word_counts(spark):
     pick = random.Random(6)
     groups = [[f"{a}{i}{end}" for i in range(40)] for a, end in (("x", "ab"), ("y", "cd"))]
