@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -58,7 +60,7 @@ def valid(kind: str, found: str) -> bool:
     """The check that a match of each kind has to pass."""
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 8 <= len(digits) <= 15
@@ -163,7 +165,8 @@ class PersonalDataTagger:
         rows, lengths, places = [], [], []
         for number, text in enumerate(texts):
             for start, end in regions(text):
-                start = max(text.rfind(" ", 0, start), text.rfind("\n", 0, start), start - GAP) + 1
+                low = max(0, start - GAP)
+                start = max(text.rfind(" ", low, start), text.rfind("\n", low, start), start - GAP) + 1
                 stop = text.find(" ", end, end + GAP)
                 pieces = [(m.group(), m.start(), m.end())
                           for m in PIECE.finditer(text, max(0, start), stop + 1 if stop > 0 else end + 1)]
@@ -180,6 +183,10 @@ class PersonalDataTagger:
     def add(texts, found, labels, places, firsts) -> None:
         """Add decoded spans that pass their check and touch no exact span."""
         at = 0
+        # decoded spans come in the order of their texts and starts
+        taken = [sorted((a, b) for _, a, b, _ in own) for own in found]
+        ends = [[*accumulate((b for _, b in own), max)] for own in taken]
+        added = [0] * len(texts)
         while at < len(labels):
             label, upto = labels[at], at + 1
             if label % 2:
@@ -190,8 +197,11 @@ class PersonalDataTagger:
                 pattern = {"ip": IP, "card": CARD, "phone": ANY_PHONE}.get(kind)
                 text = texts[number][start:end]
                 whole = pattern.fullmatch(text) if pattern else list(emails(text)) == [(0, len(text))]
-                if whole and valid(kind, text) and all(end <= a or b <= start for _, a, b, _ in found[number]):
+                before = bisect_left(taken[number], (end,))
+                free = start >= max(added[number], ends[number][before - 1] if before else 0)
+                if whole and free and valid(kind, text):
                     found[number].append((kind, start, end, False))
+                    added[number] = end
             at = upto
 
 
