@@ -26,20 +26,21 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from featureworks.llm.remembered import Remembered
 from featureworks.sources.tables import read_table, scratch_dir
 
 SHARD = ("part int, start long, base long, rules binary, lengths binary, symbols binary, "
          "ids array<long>, ends array<long>")
 #: Ids in a shard, occurrences that make a pair frequent, and text bytes in a partition.
-SHARD_IDS, FREQUENT, PART_BYTES = 1 << 18, 8, 32 << 20
+SHARD_IDS, FREQUENT, PART_BYTES = 1 << 18, 16, 32 << 20
 
 
 def pair_counts(keys: np.ndarray) -> np.ndarray:
@@ -192,36 +193,54 @@ def read_shards(spark: SparkSession, path: str, *, wanted: list[int] | None = No
     return shards.join(totals, "part").mapInPandas(documents, "id long, start long, ids binary")
 
 
-#: How the word tokenizer parts plain ASCII text after lower-casing it.
-PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[!-/:-`{-~]+")
+#: Letters that never combine with others, words with characters beyond these and ASCII, and the parts
+#: into which the word tokenizer cuts all others.
+LETTERS = "À-ÖØ-öø-ÿ"
+PARTS = re.compile(rf"(?<![^ \n])[!-~{LETTERS}]*+[^ -~\n{LETTERS}][^ \n]*|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])"
+                   rf"|[A-Za-z{LETTERS}]+|[0-9]|[!-/:-@\[-`{{-~]+")
+PLAIN = re.compile(rf"[!-~{LETTERS}]+")
+#: Parts remembered at once, and the longest one remembered.
+REMEMBERED, LONGEST = 1 << 20, 64
 
 
-@cache
-def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """An encoder by the word-level tokenizer file ``path``, which drops white space.
+class PartIds(dict):
+    """Ids of the parts met so far, as little-endian unsigned 32-bit integers.
 
-    Such a tokenizer gives each word the same ids everywhere, so those of words that return are
-    remembered.  Plain ASCII words go to its merges at once, all others through its normaliser.
+    Plain parts go to the tokenizer's merges at once, other words through all its steps.
     """
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    merge = tokenizer.model.tokenize
 
-    def binary(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        # the merges know each byte by a character of its own
+        known_as = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.bytes = {ord(c): known_as(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+
+    def __missing__(self, part: str) -> bytes:
+        if PLAIN.fullmatch(part):
+            ids = [token.id for token in self.merge(part.lower().translate(self.bytes))]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        found = pack(f"<{len(ids)}I", *ids)
+        if len(part) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = found
+        return found
 
-    parts = Remembered(lambda some: [binary([t.id for t in merge(part)]) for part in some])
 
-    def encode_words(words: list[str]) -> Iterator[bytes]:
-        plain = [w.isascii() and w.isprintable() for w in words]
-        others = tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)
-        found = parts.all_of([PLAIN.findall(w.lower()) for w, p in zip(words, plain) if p])
-        others, found = iter(others), iter(found)
-        return (b"".join(next(found)) if p else binary(next(others).ids) for p in plain)
+@cache
+def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """An encoder by the word-level tokenizer file ``path``, which drops white space.
 
-    known = Remembered(encode_words)
-    return lambda texts: [np.frombuffer(b"".join(own), "<u4")
-                          for own in known.all_of([re.split("[ \n]", text) for text in texts])]
+    Such a tokenizer gives each word the same ids everywhere, so those of words that return are
+    remembered.
+    """
+    known = PartIds(path)
+    return lambda texts: [np.frombuffer(b"".join(map(known.__getitem__, PARTS.findall(text))), "<u4")
+                          for text in texts]
 
 
 def document_ids(spark: SparkSession, root: str) -> DataFrame:
