@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureworks.operators import cleaning as C
@@ -145,6 +145,8 @@ def cross_val_predict(spark: SparkSession, root: str, k: int = 5, alpha: float =
     One pass computes, per fold, the Gram matrix X'X and X'y (X with an
     intercept column); the model for fold f is solved from the totals minus
     fold f's part, so all k models cost one aggregate and k tiny solves.
+    Predictions stay within the range of the prices a model was fitted on, so
+    that a flat with an absurd area gets no absurd price.
     """
     flats = read_table(spark, root, "flats")
     train = flats.where(F.col("dataset") == "train")
@@ -157,7 +159,7 @@ def cross_val_predict(spark: SparkSession, root: str, k: int = 5, alpha: float =
     y = F.log1p("price_doc")
     fit_rows = rows.where((F.col("dataset") == "train") & F.col("price_doc").isNotNull())
     aggs = [F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}") for i in range(d) for j in range(d)]
-    aggs += [F.sum(xs[i] * y).alias(f"b_{i}") for i in range(d)]
+    aggs += [F.sum(xs[i] * y).alias(f"b_{i}") for i in range(d)] + [F.min(y).alias("low"), F.max(y).alias("high")]
     parts = {r["fold"]: r for r in fit_rows.groupBy("fold").agg(*aggs).collect()}  # k rows
     gram = {f: np.array([[parts[f][f"g_{i}_{j}"] for j in range(d)] for i in range(d)])
             for f in parts}
@@ -165,10 +167,13 @@ def cross_val_predict(spark: SparkSession, root: str, k: int = 5, alpha: float =
     g_all, b_all = sum(gram.values()), sum(xty.values())
     weights = {f: MD.ridge_solve(g_all - gram[f], b_all - xty[f], alpha) for f in range(k)
                if f in gram}
-    w_mean = np.mean(list(weights.values()), axis=0)
-    wmap = F.create_map(*[x for f, w in weights.items()
-                          for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in w]))])
-    coef = F.when(F.col("dataset") == "train", F.element_at(wmap, F.col("fold"))) \
-        .otherwise(F.array(*[F.lit(float(v)) for v in w_mean]))
-    pred = sum(coef.getItem(i) * xs[i] for i in range(d))
+
+    def predicted(fold: int) -> Column:
+        """The model without ``fold``, kept within the log prices it was fitted on."""
+        others = [parts[f] for f in weights if f != fold] or [parts[fold]]
+        value = sum(F.lit(float(w)) * x for w, x in zip(weights[fold], xs))
+        return F.least(F.greatest(value, F.lit(min(p["low"] for p in others))), F.lit(max(p["high"] for p in others)))
+
+    own = F.coalesce(*[F.when(F.col("fold") == f, predicted(f)) for f in weights])
+    pred = F.when(F.col("dataset") == "train", own).otherwise(sum(predicted(f) for f in weights) / len(weights))
     return rows.select("id", "dataset", "fold", pred.alias("prediction"))

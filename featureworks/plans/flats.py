@@ -16,6 +16,7 @@ from featureworks.operators import encoding as E
 from featureworks.operators.folds import assign_folds as _assign_folds
 from featureworks.operators.folds import hash_fold
 from featureworks.operators.folds import time_split as _time_split
+from featureworks.operators.shrinkage import nested_means
 from featureworks.operators.stats import equal_width_histogram, exact_median_by
 from featureworks.sources import read_table, scratch_dir
 
@@ -204,6 +205,15 @@ def time_split(spark: SparkSession, root: str, cutoff: str = "2014-07-14") -> Da
     return train.select("id", _time_split(train, _sale_date(train), cutoff).alias("part"))
 
 
+def cross_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Mean log price per district and product type; cells with few sales lean on their district, small
+    districts on the whole market."""
+    price = F.col("price_doc")
+    sold = (read_table(spark, root, "flats")
+            .where((F.col("dataset") == "train") & (price > 0) & (price < float("inf"))))
+    return nested_means(sold.select("sub_area", "product_type", F.ln(price).alias("y")), "sub_area", "product_type", "y")
+
+
 FLAT_REPAIRS_SQL = """
 WITH r1 AS (SELECT * REPLACE (CASE WHEN life_sq > full_sq THEN full_sq ELSE life_sq END AS life_sq) FROM flats),
 r2 AS (SELECT * REPLACE (CASE WHEN life_sq < 3.31 THEN 3.31 ELSE life_sq END AS life_sq) FROM r1),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featureworks.functions import text as T
 from featureworks.operators import text as X
 from featureworks.operators.folds import balanced_folds
+from featureworks.operators.word_vectors import token_vectors
 from featureworks.sources import read_table
 
 
@@ -115,6 +116,17 @@ def pool_embeddings(spark: SparkSession, root: str, size: int = 90000) -> DataFr
     return X.pool_vectors(q, "qid", "question_text", X.vocabulary(q, "question_text", size), vectors)
 
 
+def embedding_table(spark: SparkSession, root: str, size: int = 90000) -> DataFrame:
+    """One vector per vocabulary token, averaged over two sources.
+
+    ``embeddings`` stands in for both: the first has the vector of the token's id, the second that of
+    twice the id.  Tokens that a source lacks get repeatable noise instead."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    sources = {"first": vectors.select(F.col("vec_id").alias("id"), "vector"),
+               "second": vectors.where("vec_id % 2 = 0").select((F.col("vec_id") / 2).cast("long").alias("id"), "vector")}
+    return token_vectors(X.vocabulary(_questions(spark, root), "question_text", size), sources, vectors)
+
+
 LEARN_TOKEN_MAP_SQL = """
 WITH p AS (SELECT class, before,
              CASE WHEN after IS NULL OR after IN ('<self>', 'sil') THEN before ELSE after END AS after

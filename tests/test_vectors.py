@@ -146,6 +146,16 @@ def test_pixels(spark, emb):
     aug = vectors.augment_images(spark, root).where(F.col("vec_id") == int(ids[0])).collect()
     base = vectors.images(spark, root).where(F.col("vec_id") == int(ids[0])).collect()[0]["pixels"]
     assert len(aug) == 8 and sorted(r["variant"] for r in aug) == list(range(8))
-    assert [r for r in aug if r["variant"] == 0][0]["pixels"] == base
-    assert all(sorted(map(tuple, r["pixels"])) == sorted(map(tuple, base)) for r in aug)
-    assert len({tuple(map(tuple, r["pixels"])) for r in aug}) == 8
+    size, image = 12, np.array(base).reshape(8, 8, 3)
+    wanted = np.zeros((size, size, 3), int)
+    for row in range(size):
+        for col in range(size):
+            r, c = (min(max((i + 0.5) * 8 / size - 0.5, 0), 7) for i in (row, col))
+            r0, c0 = int(r), int(c)
+            r1, c1 = min(r0 + 1, 7), min(c0 + 1, 7)
+            top = image[r0, c0] * (1 - c + c0) + image[r0, c1] * (c - c0)
+            low = image[r1, c0] * (1 - c + c0) + image[r1, c1] * (c - c0)
+            wanted[row, col] = np.floor(top * (1 - r + r0) + low * (r - r0) + 0.5)
+    for r in aug:
+        turned = np.rot90(wanted[:, ::-1] if r["mirrored"] else wanted, -r["rotation"] // 90)
+        assert np.array_equal(np.array(r["pixels"]).reshape(size, size, 3), turned)
