@@ -4,6 +4,7 @@ A phrase can only be frequent if its parts are.  A sample proposes frequent word
 pass then counts, exactly, every phrase whose parts were proposed: the proposals and the border
 around them.  Where the border turns out to hold frequent phrases, these are proposed too, and
 another pass counts the phrases that now come within the border, until nothing new turns up.
+Each pass first adds up 64-bit keys, which rules out most rare phrases without moving their words.
 Proposals travel as bit tables of fixed size, so a pass may count a few phrases more than it must,
 but never fewer.
 """
@@ -27,7 +28,7 @@ from featureworks.sources.tables import read_table
 #: be part of a word.
 MARKS = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 #: Code points read at once, and phrases counted at once.
-SLICE, STEP = 4 << 20, 1 << 20
+SLICE, STEP = 2 << 20, 1 << 20
 #: Bits of a table of proposals, share of the documents in the sample, times a phrase must occur there.
 BITS, SHARE, SAMPLED = 25, 0.1, 2
 #: Parts into which the phrases that share a word or a language are dealt.
@@ -70,12 +71,13 @@ def split_words(texts: list[str]) -> list[bytes]:
     return b" . ".join(text.encode().translate(MARKS).lower().replace(b".", b" . ") for text in texts).split()
 
 
-def count_slice(lang: str, texts: list[str], now: list[Proposals | None], before: list[Proposals] | None
-                ) -> Iterator[pd.DataFrame]:
-    """Counts of the phrases in the border of ``now`` that were not yet in that of ``before``.
+def border(lang: str, texts: list[str], now: list[Proposals | None], before: list[Proposals] | None
+           ) -> Iterator[tuple[list[bytes], list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Phrases within the border of ``now`` that were not yet within that of ``before``.
 
     Proposals come as words and pairs; None stands for all of them.  Without ``before``, single words
-    are counted too, and their total under an empty phrase.
+    are given too.  Each step yields all words, and for some phrases the numbers of their words, how
+    often they occur, and their keys.
     """
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
     stop = numbers[b"."]
@@ -84,18 +86,11 @@ def count_slice(lang: str, texts: list[str], now: list[Proposals | None], before
     words = [*numbers]
     keys = word_keys(lang, words)
 
-    def frame(parts: list[np.ndarray], n: np.ndarray) -> pd.DataFrame:
-        columns = [[words[i] for i in part.tolist()] for part in parts]
-        phrases = [b" ".join(phrase).decode() for phrase in zip(*columns)]
-        return pd.DataFrame({"lang": np.full(len(n), lang, object), "phrase": np.array(phrases, object),
-                             "words": len(parts), "n": n})
-
     if before is None:
         n = np.bincount(ids, minlength=len(words))
         n[stop] = 0
         some = np.flatnonzero(n)
-        yield frame([some], n[some])
-        yield pd.DataFrame({"lang": [lang], "phrase": [""], "words": [0], "n": [int(n.sum())]})
+        yield words, [some], n[some], keys[some]
 
     def within(keys: np.ndarray, level: int) -> np.ndarray:
         """0 for parts not proposed, 1 for newly proposed ones, 2 for those proposed before."""
@@ -110,11 +105,11 @@ def count_slice(lang: str, texts: list[str], now: list[Proposals | None], before
         # phrases that start here; two more words complete the last ones
         some, own = np.unique(ids[at:at + STEP + 2], return_inverse=True)
         width = len(some).bit_length()
-        first, second = own[:-1][:STEP], own[1:][:STEP]
-        level = known[some]
+        first, second, level = own[:-1][:STEP], own[1:][:STEP], known[some]
         both = np.minimum(level[own[:-1]], level[own[1:]])
         pairs, n = np.unique((first << width | second)[both[:STEP] == 1], return_counts=True)
-        yield frame([some[pairs >> width], some[pairs & (1 << width) - 1]], n)
+        parts = [some[pairs >> width], some[pairs & (1 << width) - 1]]
+        yield words, parts, n, pair_keys(*(keys[part] for part in parts))
         if len(now) < 2:
             continue
         pair = np.flatnonzero(both)
@@ -122,30 +117,76 @@ def count_slice(lang: str, texts: list[str], now: list[Proposals | None], before
         inside[pair] = np.minimum(both[pair],
                                   within(pair_keys(keys[some[own[pair]]], keys[some[own[pair + 1]]]), 1))
         start = np.flatnonzero(np.minimum(inside[:-1], inside[1:])[:STEP] == 1)
-        triples, n = np.unique((own[start] << width | own[start + 1]) << width | own[start + 2],
-                                return_counts=True)
-        yield frame([some[triples >> 2 * width], some[triples >> width & (1 << width) - 1],
-                     some[triples & (1 << width) - 1]], n)
-
+        triples, n = np.unique((own[start] << width | own[start + 1]) << width | own[start + 2], return_counts=True)
+        parts = [some[triples >> 2 * width], some[triples >> width & (1 << width) - 1], some[triples & (1 << width) - 1]]
+        yield words, parts, n, pair_keys(pair_keys(*(keys[part] for part in parts[:2])), keys[parts[2]])
 
-def count_phrases(rows: DataFrame, now: list[Proposals | None], before: list[Proposals] | None) -> DataFrame:
-    """``lang, phrase, words, n`` over all rows, for the phrases that ``count_slice`` describes."""
-    # two tables of fixed size
-    shared = rows.sparkSession.sparkContext.broadcast((now, before))
 
-    def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def per_slice(rows: DataFrame, use, schema: str) -> DataFrame:
+    """What ``use(lang, texts)`` yields for slices of the texts of one language."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = defaultdict(list), defaultdict(int)
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 waiting[lang].append(text)
                 size[lang] += len(text)
                 if size[lang] >= SLICE:
-                    yield from count_slice(lang, waiting.pop(lang), *shared.value)
+                    yield from use(lang, waiting.pop(lang))
                     size[lang] = 0
-        for lang, texts in waiting.items():
-            yield from count_slice(lang, texts, *shared.value)
+        while waiting:
+            yield from use(*waiting.popitem())
+    return rows.mapInPandas(read, schema)
+
+
+def crowded_keys(rows: DataFrame, now: list[Proposals | None], before: list[Proposals] | None, least: int) -> DataFrame:
+    """``key``: those keys that phrases in the border share at least ``least`` times between them.
+
+    Most phrases are rare, and only their keys are shuffled for them."""
+    shared = rows.sparkSession.sparkContext.broadcast((now, before))  # tables of fixed size
+
+    def keyed(lang: str, texts: list[str]) -> Iterator[pd.DataFrame]:
+        for _, _, n, keys in border(lang, texts, *shared.value):
+            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+
+    return per_slice(rows, keyed, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def count_phrases(rows: DataFrame, now: list[Proposals | None], before: list[Proposals] | None,
+                  crowded: Proposals) -> DataFrame:
+    """``lang, phrase, words, n`` over all rows, for phrases in the border that have a crowded key.
 
-    return rows.mapInPandas(count_batches, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    Without ``before``, an empty phrase has the language's number of words."""
+    shared = rows.sparkSession.sparkContext.broadcast((now, before, crowded))  # tables of fixed size
+
+    def counted(lang: str, texts: list[str]) -> Iterator[pd.DataFrame]:
+        now, before, crowded = shared.value
+        for words, parts, n, keys in border(lang, texts, now, before):
+            if len(parts) == 1:
+                yield pd.DataFrame({"lang": [lang], "phrase": [""], "words": [0], "n": [int(n.sum())]})
+            kept = crowded.holds(keys)
+            columns = [[words[i] for i in part[kept].tolist()] for part in parts]
+            phrases = [b" ".join(phrase).decode() for phrase in zip(*columns)]
+            yield pd.DataFrame({"lang": np.full(len(phrases), lang, object), "phrase": np.array(phrases, object),
+                                "words": len(parts), "n": n[kept]})
+
+    return per_slice(rows, counted, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+
+
+def merged(tables: DataFrame, start: list[Proposals]) -> list[Proposals]:
+    """The tables ``start`` and, in addition, those in the rows (bits) of ``tables``, joined in a tree."""
+    bits = tables.rdd.treeAggregate(np.concatenate([table.bits for table in start]),
+                                    lambda bits, row: bits | np.frombuffer(row.bits, np.uint8), np.bitwise_or, 4)
+    return [Proposals(part) for part in np.split(bits, len(start))]
+
+
+def with_keys(keys: DataFrame) -> Proposals:
+    """A table that holds every ``key``."""
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = Proposals()
+        for batch in batches:
+            table.add(batch["key"].to_numpy().view(np.uint64))
+        yield pd.DataFrame({"bits": [table.bits.tobytes()]})
+    return merged(keys.select("key").mapInPandas(fill, "bits binary"), [Proposals()])[0]
 
 
 def with_proposals(now: list[Proposals], phrases: DataFrame) -> list[Proposals]:
@@ -159,10 +200,8 @@ def with_proposals(now: list[Proposals], phrases: DataFrame) -> list[Proposals]:
                 tables[1].add(pair_keys(*(word_keys(lang, [pair[i] for pair in pairs]) for i in (0, 1))))
         yield pd.DataFrame({"bits": [np.concatenate([t.bits for t in tables]).tobytes()]})
 
-    rows = phrases.where("words in (1, 2)").select("lang", "phrase", "words").mapInPandas(fill, "bits binary").rdd
-    bits = rows.treeAggregate(np.concatenate([table.bits for table in now]),
-                              lambda bits, row: bits | np.frombuffer(row.bits, np.uint8), np.bitwise_or, 4)
-    return [Proposals(half) for half in np.split(bits, 2)]
+    parts = phrases.where("words in (1, 2)").select("lang", "phrase", "words")
+    return merged(parts.mapInPandas(fill, "bits binary"), now)
 
 
 def frequent_phrases(docs: DataFrame, *, least: int = 10, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -174,10 +213,12 @@ def frequent_phrases(docs: DataFrame, *, least: int = 10, lang_col: str = "lang"
     time; other columns are ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sampled = count_phrases(rows.sample(SHARE, seed=11), [None], None).where(F.col("n") >= SAMPLED)
-    now, before, found = with_proposals([Proposals(), Proposals()], sampled), None, []
+    sample = rows.sample(SHARE, seed=11)
+    sampled = count_phrases(sample, [None], None, with_keys(crowded_keys(sample, [None], None, SAMPLED)))
+    now, before, found = with_proposals([Proposals(), Proposals()], sampled.where(F.col("n") >= SAMPLED)), None, []
     while True:
-        found.append(cut(count_phrases(rows, now, before).where((F.col("n") >= least) | (F.col("words") == 0))))
+        crowded = with_keys(crowded_keys(rows, now, before, least))
+        found.append(cut(count_phrases(rows, now, before, crowded).where((F.col("n") >= least) | (F.col("words") == 0))))
         wider = with_proposals(now, found[-1])
         if all((a.bits == b.bits).all() for a, b in zip(now, wider)):
             break
