@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ MARKS = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 #: Code points read at once, and phrases counted at once.
 SLICE, STEP = 2 << 20, 1 << 20
 #: Bits of a table of proposals, share of the documents in the sample, times a phrase must occur there.
-BITS, SHARE, SAMPLED = 25, 0.1, 2
+BITS, SHARE, SAMPLED = 24, 0.1, 2
 #: Parts into which the phrases that share a word or a language are dealt.
 SPREAD = 16
 COUNTS = "lang string, phrase string, words int, n long"
@@ -138,12 +140,19 @@ def per_slice(rows: DataFrame, use, schema: str) -> DataFrame:
     return rows.mapInPandas(read, schema)
 
 
-def crowded_keys(rows: DataFrame, now: list[Proposals | None], before: list[Proposals] | None, least: int) -> DataFrame:
-    """``key``: those keys that phrases in the border share at least ``least`` times between them.
+@contextmanager
+def sent(rows: DataFrame, *tables) -> Iterator[Broadcast]:
+    """Tables of fixed size for all tasks; they are removed when the work is done."""
+    shared = rows.sparkSession.sparkContext.broadcast(tables)
+    yield shared
+    shared.destroy()
+
 
-    Most phrases are rare, and only their keys are shuffled for them."""
-    shared = rows.sparkSession.sparkContext.broadcast((now, before))  # tables of fixed size
+def crowded_keys(rows: DataFrame, shared: Broadcast, least: int) -> DataFrame:
+    """``key``: those keys that phrases in the border share at least ``least`` times between them.
 
+    ``shared`` holds the proposals now and before.  Most phrases are rare, and only their keys are
+    shuffled for them."""
     def keyed(lang: str, texts: list[str]) -> Iterator[pd.DataFrame]:
         for _, _, n, keys in border(lang, texts, *shared.value):
             yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
@@ -151,13 +160,11 @@ def crowded_keys(rows: DataFrame, now: list[Proposals | None], before: list[Prop
     return per_slice(rows, keyed, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def count_phrases(rows: DataFrame, now: list[Proposals | None], before: list[Proposals] | None,
-                  crowded: Proposals) -> DataFrame:
+def count_phrases(rows: DataFrame, shared: Broadcast) -> DataFrame:
     """``lang, phrase, words, n`` over all rows, for phrases in the border that have a crowded key.
 
-    Without ``before``, an empty phrase has the language's number of words."""
-    shared = rows.sparkSession.sparkContext.broadcast((now, before, crowded))  # tables of fixed size
-
+    ``shared`` holds the proposals now and before, and the crowded keys.  Without proposals before, an
+    empty phrase has the language's number of words."""
     def counted(lang: str, texts: list[str]) -> Iterator[pd.DataFrame]:
         now, before, crowded = shared.value
         for words, parts, n, keys in border(lang, texts, now, before):
@@ -174,9 +181,11 @@ def count_phrases(rows: DataFrame, now: list[Proposals | None], before: list[Pro
 
 def merged(tables: DataFrame, start: list[Proposals]) -> list[Proposals]:
     """The tables ``start`` and, in addition, those in the rows (bits) of ``tables``, joined in a tree."""
-    bits = tables.rdd.treeAggregate(np.concatenate([table.bits for table in start]),
-                                    lambda bits, row: bits | np.frombuffer(row.bits, np.uint8), np.bitwise_or, 4)
-    return [Proposals(part) for part in np.split(bits, len(start))]
+    def add(bits: np.ndarray | None, more: np.ndarray | None) -> np.ndarray | None:
+        return bits if more is None else more if bits is None else bits | more
+
+    bits = tables.rdd.treeAggregate(None, lambda bits, row: add(bits, np.frombuffer(row.bits, np.uint8)), add, 4)
+    return [Proposals(part) for part in np.split(add(np.concatenate([table.bits for table in start]), bits), len(start))]
 
 
 def with_keys(keys: DataFrame) -> Proposals:
@@ -204,6 +213,14 @@ def with_proposals(now: list[Proposals], phrases: DataFrame) -> list[Proposals]:
     return merged(parts.mapInPandas(fill, "bits binary"), now)
 
 
+def propose(sample: DataFrame) -> list[Proposals]:
+    """Words and pairs that occur ``SAMPLED`` times in the sample."""
+    with sent(sample, [None], None) as shared:
+        crowded = with_keys(crowded_keys(sample, shared, SAMPLED))
+    with sent(sample, [None], None, crowded) as shared:
+        return with_proposals([Proposals(), Proposals()], count_phrases(sample, shared).where(F.col("n") >= SAMPLED))
+
+
 def frequent_phrases(docs: DataFrame, *, least: int = 10, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """``lang, phrase, words, n``: every phrase of one to three words that occurs ``least`` times in a language.
 
@@ -213,12 +230,12 @@ def frequent_phrases(docs: DataFrame, *, least: int = 10, lang_col: str = "lang"
     time; other columns are ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sample = rows.sample(SHARE, seed=11)
-    sampled = count_phrases(sample, [None], None, with_keys(crowded_keys(sample, [None], None, SAMPLED)))
-    now, before, found = with_proposals([Proposals(), Proposals()], sampled.where(F.col("n") >= SAMPLED)), None, []
+    now, before, found = propose(rows.sample(SHARE, seed=11)), None, []
     while True:
-        crowded = with_keys(crowded_keys(rows, now, before, least))
-        found.append(cut(count_phrases(rows, now, before, crowded).where((F.col("n") >= least) | (F.col("words") == 0))))
+        with sent(rows, now, before) as shared:
+            crowded = with_keys(crowded_keys(rows, shared, least))
+        with sent(rows, now, before, crowded) as shared:
+            found.append(cut(count_phrases(rows, shared).where((F.col("n") >= least) | (F.col("words") == 0))))
         wider = with_proposals(now, found[-1])
         if all((a.bits == b.bits).all() for a, b in zip(now, wider)):
             break

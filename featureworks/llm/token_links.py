@@ -196,12 +196,12 @@ def count_links(docs: DataFrame, a_path: str, b_path: str) -> np.ndarray:
                     total += np.bincount(np.concatenate(numbers), minlength=len(total))
         yield pd.DataFrame({"counts": [total.tobytes()]})
 
-    def add(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return one + other
+    def add(total: np.ndarray | None, more: np.ndarray | None) -> np.ndarray | None:
+        return total if more is None else more if total is None else total + more
 
     vectors = docs.select("text").mapInPandas(count, "counts binary").rdd
-    return vectors.treeAggregate(np.zeros(len(aligner(a_path, b_path).index.keys), np.int64),
-                                 lambda total, row: total + np.frombuffer(row.counts, np.int64), add, DEPTH)
+    total = vectors.treeAggregate(None, lambda total, row: add(total, np.frombuffer(row.counts, np.int64)), add, DEPTH)
+    return np.zeros(len(aligner(a_path, b_path).index.keys), np.int64) if total is None else total
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, *, id_col: str = "doc_id",
