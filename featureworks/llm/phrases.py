@@ -4,7 +4,8 @@ A phrase can only be frequent if its parts are.  A sample proposes frequent word
 pass then counts, exactly, every phrase whose parts were proposed: the proposals and the border
 around them.  Where the border turns out to hold frequent phrases, these are proposed too, and
 another pass counts the phrases that now come within the border, until nothing new turns up.
-Each pass first adds up 64-bit keys, which rules out most rare phrases without moving their words.
+The first pass is preceded by one that adds up short keys, which rules out most rare phrases without
+moving their words.
 Proposals travel as bit tables of fixed size, so a pass may count a few phrases more than it must,
 but never fewer.
 """
@@ -33,8 +34,10 @@ MARKS = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 SLICE, STEP = 2 << 20, 1 << 20
 #: Bits of a table of proposals, share of the documents in the sample, times a phrase must occur there.
 BITS, SHARE, SAMPLED = 24, 0.1, 2
+#: Bits of the keys that are added up.
+KEY_BITS = 40
 #: Parts into which the phrases that share a word or a language are dealt.
-SPREAD = 16
+SPREAD = 8
 COUNTS = "lang string, phrase string, words int, n long"
 
 
@@ -105,7 +108,9 @@ def border(lang: str, texts: list[str], now: list[Proposals | None], before: lis
     known[stop] = 0
     for at in range(0, len(ids), STEP):
         # phrases that start here; two more words complete the last ones
-        some, own = np.unique(ids[at:at + STEP + 2], return_inverse=True)
+        own, some = ids[at:at + STEP + 2], np.arange(len(words))
+        if len(words) > 2 * STEP:  # three words must fit into 63 bits
+            some, own = np.unique(own, return_inverse=True)
         width = len(some).bit_length()
         first, second, level = own[:-1][:STEP], own[1:][:STEP], known[some]
         both = np.minimum(level[own[:-1]], level[own[1:]])
@@ -155,7 +160,7 @@ def crowded_keys(rows: DataFrame, shared: Broadcast, least: int) -> DataFrame:
     shuffled for them."""
     def keyed(lang: str, texts: list[str]) -> Iterator[pd.DataFrame]:
         for _, _, n, keys in border(lang, texts, *shared.value):
-            yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+            yield pd.DataFrame({"key": (keys >> np.uint64(64 - KEY_BITS)).view(np.int64), "n": n})
 
     return per_slice(rows, keyed, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -163,14 +168,14 @@ def crowded_keys(rows: DataFrame, shared: Broadcast, least: int) -> DataFrame:
 def count_phrases(rows: DataFrame, shared: Broadcast) -> DataFrame:
     """``lang, phrase, words, n`` over all rows, for phrases in the border that have a crowded key.
 
-    ``shared`` holds the proposals now and before, and the crowded keys.  Without proposals before, an
+    ``shared`` holds the proposals now and before, and the crowded keys, None for all keys.  Without proposals before, an
     empty phrase has the language's number of words."""
     def counted(lang: str, texts: list[str]) -> Iterator[pd.DataFrame]:
         now, before, crowded = shared.value
         for words, parts, n, keys in border(lang, texts, now, before):
             if len(parts) == 1:
                 yield pd.DataFrame({"lang": [lang], "phrase": [""], "words": [0], "n": [int(n.sum())]})
-            kept = crowded.holds(keys)
+            kept = slice(None) if crowded is None else crowded.holds(keys >> np.uint64(64 - KEY_BITS))
             columns = [[words[i] for i in part[kept].tolist()] for part in parts]
             phrases = [b" ".join(phrase).decode() for phrase in zip(*columns)]
             yield pd.DataFrame({"lang": np.full(len(phrases), lang, object), "phrase": np.array(phrases, object),
@@ -232,8 +237,11 @@ def frequent_phrases(docs: DataFrame, *, least: int = 10, lang_col: str = "lang"
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     now, before, found = propose(rows.sample(SHARE, seed=11)), None, []
     while True:
-        with sent(rows, now, before) as shared:
-            crowded = with_keys(crowded_keys(rows, shared, least))
+        # the first border holds nearly all rare phrases, later ones only few phrases
+        crowded = None
+        if before is None:
+            with sent(rows, now, before) as shared:
+                crowded = with_keys(crowded_keys(rows, shared, least))
         with sent(rows, now, before, crowded) as shared:
             found.append(cut(count_phrases(rows, shared).where((F.col("n") >= least) | (F.col("words") == 0))))
         wider = with_proposals(now, found[-1])
@@ -265,7 +273,7 @@ def collocations(phrases: DataFrame, *, covered: int = 50, most: int = 2000) ->
     # a common word is part of many phrases, so its row is repeated and they are dealt out
     asked = (own.select("*", F.explode(parts).alias("p")).select("lang", "phrase", "a", "p.*")
              .withColumn("deal", F.pmod(F.hash("phrase"), F.lit(SPREAD))))
-    known = (phrases.where("words > 0").select("lang", F.col("phrase").alias("part"), "n")
+    known = (phrases.where("words in (1, 2)").select("lang", F.col("phrase").alias("part"), "n")
              .withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
     roles = [F.max(F.when(F.col("role") == role, F.col("n"))).alias(role) for role in ("l1", "r1", "l2", "r2")]
     scored = asked.join(known, ["lang", "part", "deal"]).groupBy("lang", "phrase", "a").agg(*roles)
