@@ -34,12 +34,18 @@ def stream_latest_log_per_member(spark: SparkSession, root: str, output: str | N
 
 def stream_monthly_activity(spark: SparkSession, root: str, lateness_days: int = 45,
                             output: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Per member and month activity totals maintained by a stream with a
-    lateness allowance on the log date."""
+    """Per member and month activity totals maintained by streams with a lateness allowance on the log date.
+
+    Finished months come from a table that gets each of them once, when it can no longer change; the
+    months that are still open come from running totals by day."""
     out = output or scratch_dir(spark, "stream_monthly_activity")
     ckpt = checkpoint or scratch_dir(spark, "stream_monthly_activity_checkpoint")
-    SG.run_monthly_activity(spark, _table_path(root, "listening_logs"), out, ckpt, lateness_days)
-    return SG.monthly_activity(spark, out, lateness_days=lateness_days)
+    logs = _table_path(root, "listening_logs")
+    SG.run_finished_months(spark, logs, f"{out}/finished", f"{ckpt}/finished", lateness_days)
+    SG.run_monthly_activity(spark, logs, f"{out}/days", f"{ckpt}/days", lateness_days)
+    finished = SG.finished_months(spark, f"{out}/finished")
+    running = SG.monthly_activity(spark, f"{out}/days", lateness_days=lateness_days)
+    return finished.unionByName(running.join(finished.select("month").distinct(), "month", "left_anti"))
 
 
 def stream_label_history(spark: SparkSession, root: str, first_month: str = "2015-03",

@@ -107,6 +107,42 @@ def run_monthly_activity(spark: SparkSession, source: str, output: str, checkpoi
     q.awaitTermination()
 
 
+MONTHLY_SCHEMA = T.StructType([T.StructField("msno", T.StringType()), T.StructField("month", T.DateType()),
+                               *DAILY_SCHEMA.fields[2:]])
+
+
+def run_finished_months(spark: SparkSession, source: str, output: str, checkpoint: str,
+                        lateness_days: int = LATENESS_DAYS, max_files_per_trigger: int | None = None) -> None:
+    """Write each member's monthly totals to ``output`` once, when no further row can change them.
+
+    Event time is the end of the log's month, which the watermark follows at the lateness allowance and
+    one more month, as a month's end lies up to 31 days ahead of its logs.  Spark keeps the totals of open
+    months in its state and hands each over when the watermark passes its end; a restart with the same
+    checkpoint goes on from there."""
+    day = ymd_to_date("date")
+    end = F.timestamp_seconds(F.unix_date(F.date_add(F.last_day(day), 1)) * 86400)
+    timed = (_source(spark, source, max_files_per_trigger).withColumn("month_end", end).where("month_end is not null")
+             .withWatermark("month_end", f"{lateness_days + 31} days"))
+    totals = (timed.groupBy("msno", "month_end")
+              .agg(F.count(F.lit(1)).alias("n_rows"), *[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS],
+                   F.sum("total_secs").alias("total_secs")))
+    last = F.date_from_unix_date((F.unix_seconds("month_end") / 86400 - 1).cast("int"))
+    months = totals.select("msno", month_start(last).alias("month"), *MONTHLY_SCHEMA.names[2:])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        tables.append_batch(batch, batch_id, output)
+
+    tables.create(spark, output, MONTHLY_SCHEMA)
+    q = (months.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+         .foreachBatch(sink).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def finished_months(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`run_finished_months` writes."""
+    return spark.read.schema(MONTHLY_SCHEMA).parquet(output).select(MONTHLY_SCHEMA.names)
+
+
 def monthly_activity(spark: SparkSession, output: str, finished_only: bool = False,
                      lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Per (member, month) totals of the days written by :func:`run_monthly_activity`.

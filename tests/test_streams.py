@@ -69,6 +69,28 @@ def test_monthly_stream_equals_batch(spark, data_dir, tmp_path):
     assert all(m < newest for m in finished)
 
 
+def test_finished_months_are_written_once(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    files = _split_logs(root, str(tmp_path / "staged"), 3)
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    sizes = []
+    for f in files:
+        os.replace(f, landing / os.path.basename(f))
+        SG.run_finished_months(spark, str(landing), out, ckpt, max_files_per_trigger=1)
+        SG.run_finished_months(spark, str(landing), out, ckpt)  # a restart without new files
+        sizes.append(SG.finished_months(spark, out).count())
+    got = SG.finished_months(spark, out)
+    assert 0 < sizes[0] < sizes[1] < sizes[2]
+    newest = spark.read.parquet(f"{root}/listening_logs.parquet").agg(F.max("date")).first()[0]
+    months = {r["month"] for r in got.select("month").distinct().collect()}
+    assert max(months).strftime("%Y%m") < str(newest)[:6]
+    act = L.monthly_activity(spark.read.parquet(f"{root}/listening_logs.parquet")).where(F.col("month").isin(sorted(months)))
+    want = act.select("msno", "month", "n_rows", *[F.col("sum_" + c).alias(c) for c in L.MEASURES])
+    cols = ["msno", "month", "n_rows", *L.COUNT_COLUMNS]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_label_history_stream_equals_batch(spark, data_dir, tmp_path, which):
     root = os.path.join(data_dir, which)
