@@ -44,7 +44,10 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea
                  r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
                  re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+#: Ways to hide an element by a value, and the attribute that hides it by itself, looked for outside values.
+HIDDEN = re.compile(r"""aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*|'[^']*|)display\s*:\s*none""", re.IGNORECASE)
+HIDES = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.IGNORECASE)
+VALUES = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Words of a block long enough to judge, and share of stop words or link text that settles it.
 LONG, DENSE, LINKED = 12, 0.2, 0.5
@@ -72,11 +75,16 @@ def named(attributes: str) -> set[str]:
     return {w for m in NAMES.finditer(attributes) for w in re.split("[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes hide it; the word in a class or another value doesn't."""
+    return bool(HIDDEN.search(attributes) or HIDES.search(attributes) and HIDES.search(VALUES.sub("=", attributes)))
+
+
 def is_chrome(name: str, attributes: str, article: bool) -> int:
     """Whether an element holds page furniture: 2 by its tag or as hidden, 1 by its names alone, else 0."""
     if name in ("html", "body", "main", "article"):
         return 0
-    if name in CHROME or (name == "header" and not article) or HIDDEN.search(attributes):
+    if name in CHROME or (name == "header" and not article) or is_hidden(attributes):
         return 2
     words = named(attributes)
     return int(not words.isdisjoint(FURNITURE) or (not article and "header" in words))

@@ -137,6 +137,16 @@ def test_extraction_finds_articles_in_named_wrappers():
     assert extraction.main_text(page) == words
 
 
+@pytest.mark.parametrize("attributes, kept", [
+    ('class="md:flex hidden lg:block"', True), ('style="overflow: hidden ;"', True), ("class='a hidden b'", True),
+    ("hidden", False), ('id="x" hidden class="y"', False), ('hidden=""', False), ('style="color:red; display: none"', False),
+    ("style=display:none", False), ('aria-hidden="true"', False)])
+def test_extraction_leaves_out_only_hidden_elements(attributes, kept):
+    words = "the cat and the dog are in the house of the man and it is good"
+    page = f"<article><p>Before {words}</p><div {attributes}><p>{words}</p></div></article>"
+    assert extraction.main_text(page) == f"Before {words}" + f"\n{words}" * kept
+
+
 def test_extraction_keeps_texts_in_other_languages():
     first = "W tym roku lato było bardzo długie i ciepłe, a jesień przyszła dopiero pod koniec października"
     second = "Mieszkańcy wsi zbierali jabłka oraz gruszki, potem suszyli owoce na zimę przy piecu kaflowym"
