@@ -272,6 +272,28 @@ def cohort_retention(tx: DataFrame, first_month: str, last_month: str) -> DataFr
             .withColumn("retention", F.col("active") / F.col("members")))
 
 
+def membership_survival(tx: DataFrame, members: DataFrame) -> DataFrame:
+    """``registered_via, days, at_risk, ended, survival``: the share of spells that outlast each number of days.
+
+    A spell that ends on the newest non-cancellation's date or later still runs: it counts among those at
+    risk for the days it was watched, and never as ended.  Members without a profile form the group null;
+    spells that end before they start are left out.  Spells are counted per day before they are ordered,
+    so a channel's rows are at most one per day of history."""
+    spells = membership_spells(tx).where("spell_end >= spell_start")
+    newest = tx.where("is_cancel = 0").agg(F.max("txn_date").alias("newest"))
+    channel = members.groupBy("msno").agg(F.min("registered_via").alias("registered_via"))
+    over = F.col("spell_end") < F.col("newest")
+    counts = (spells.join(channel, "msno", "left").crossJoin(F.broadcast(newest))  # one row: the newest date
+              .groupBy("registered_via", F.datediff(F.when(over, F.col("spell_end")).otherwise(F.col("newest")),
+                                                    "spell_start").alias("days"))
+              .agg(F.count("*").alias("spells"), F.count_if(over).alias("ended")))
+    by_days = Window.partitionBy("registered_via").orderBy("days")
+    return (counts.withColumn("at_risk", F.sum("spells").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+            .where("ended > 0")
+            .select("registered_via", "days", "at_risk", "ended",
+                    F.product(1 - F.col("ended") / F.col("at_risk")).over(by_days).alias("survival")))
+
+
 def membership_summary(tx: DataFrame) -> DataFrame:
     """Per member: transactions, cancellations, lapses (spells - 1) and the
     length in days of the final spell."""
