@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureworks.operators import blend_weights
 from featureworks.operators import ensembles as E
 from featureworks.operators import metrics as M
 from featureworks.sources import read_table, scratch_dir
@@ -120,6 +121,11 @@ def calibrate_rate(spark: SparkSession, root: str) -> DataFrame:
     return E.calibrate_rate(_scores(spark, root))
 
 
+def tune_blend_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The models' weights in the blend with the lowest log loss on out-of-fold rows."""
+    return blend_weights.tune_blend_weights(read_table(spark, root, "model_scores"))
+
+
 def write_submission(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write test-row blends as one headered CSV file (row_id, score) and
     return the written file's rows.

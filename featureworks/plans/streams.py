@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from featureworks.operators import subscriptions as subs
 from featureworks.sources import read_table, scratch_dir
+from featureworks.streaming import churn as SC
 from featureworks.streaming import labels as SL
 from featureworks.streaming import logs as SG
 from featureworks.streaming.tables import stream_path
@@ -63,6 +64,31 @@ def stream_label_history(spark: SparkSession, root: str, first_month: str = "201
     return SL.label_history(spark, out)
 
 
+def stream_churn_alerts(spark: SparkSession, root: str, output: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Members who left, each reported once when 30 days after their expiry have passed without a payment."""
+    out = output or scratch_dir(spark, "stream_churn_alerts")
+    ckpt = checkpoint or scratch_dir(spark, "stream_churn_alerts_checkpoint")
+    SC.run_churn_alerts(spark, _table_path(root, "subscriptions"), out, ckpt)
+    return SC.churn_alerts(spark, out)
+
+
+STREAM_CHURN_ALERTS_SQL = """
+WITH tx AS (
+  SELECT *, CAST(try_strptime(CAST(transaction_date AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+    CAST(try_strptime(CAST(membership_expire_date AS VARCHAR), '%Y%m%d') AS DATE) AS expiry
+  FROM subscriptions),
+lasts AS (
+  SELECT msno, day, expiry, lead(day) OVER (PARTITION BY msno ORDER BY day) AS following,
+    greatest(day, expiry) + 30 AS deadline
+  FROM (SELECT * FROM tx WHERE day IS NOT NULL AND expiry IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY msno, day ORDER BY
+          concat(plan_list_price, payment_plan_days, payment_method_id), is_cancel DESC,
+          CASE WHEN is_cancel = 1 THEN epoch(expiry) ELSE -epoch(expiry) END) = 1))
+SELECT msno, day AS last_transaction, expiry, deadline AS churned_on FROM lasts
+WHERE (following IS NULL OR following >= deadline) AND deadline <= (SELECT max(day) FROM lasts)
+"""
+
 STREAM_MONTHLY_ACTIVITY_SQL = """
 SELECT msno, CAST(date_trunc('month', CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE)) AS DATE)
     AS month, count(*) AS n_rows, sum(num_25) AS num_25, sum(num_50) AS num_50, sum(num_75) AS num_75,

@@ -1,11 +1,13 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from featureworks.operators import metrics as M
+from featureworks.operators.blend_weights import tune_blend_weights
 from featureworks.plans import scores
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     ("align_predictions", scores.ALIGN_PREDICTIONS_SQL),
@@ -70,3 +72,35 @@ def test_write_submission_one_file(spark, data_dir, tmp_path):
     n_test = (spark.read.parquet(f"{root}/model_scores.parquet").where("split = 'test'")
               .select("row_id").distinct().count())
     assert len(vals) == n_test
+
+
+def test_blend_weights_equal_plain_search(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    got = scores.tune_blend_weights(spark, root).collect()
+    _, rows = duckdb_rows(scores.ALIGN_PREDICTIONS_SQL, root, ["model_scores"])
+    kept = [r for r in rows if r[1] == "oof" and r[3] is not None and r[-1] == 0]
+    p = np.clip(np.array([r[4:9] for r in kept]), 1e-15, 1 - 1e-15)
+    y = np.array([r[3] for r in kept])[:, None]
+    chances = np.where(y == 1, p, 1 - p)
+    w = np.full(5, 0.2)
+    for _ in range(20000):  # each step raises the likelihood and keeps the weights' sum
+        w = w * (chances / (chances @ w)[:, None]).mean(0)
+    assert [r["model"] for r in got] == ["gbt_a", "gbt_b", "forest_c", "net_d", "knn_e"]
+    assert np.allclose([r["weight"] for r in got], w, atol=0.005) and abs(sum(r["weight"] for r in got) - 1) < 1e-9
+    assert np.allclose([r["model_loss"] for r in got], -np.log(chances).mean(0))
+    assert all(r["n"] == len(kept) and abs(r["blend_loss"] + np.log(chances @ w).mean()) < 1e-6 for r in got)
+
+
+def test_blend_weights_of_sure_and_equal_models(spark):
+    def found(rows):
+        table = spark.createDataFrame([(i, m, "oof", 0, s, y) for i, m, s, y in rows],
+                                      "row_id long, model string, split string, fold int, score double, label int")
+        return {r["model"]: r for r in tune_blend_weights(table, ["a", "b"]).collect()}
+
+    # Model a is always right and sure, b always wrong; row 9 lacks a score.
+    rows = [(i, m, float(i % 2 if m == "a" else 1 - i % 2), i % 2) for i in range(8) for m in "ab"] + [(9, "a", 0.5, 1)]
+    best = found(rows)
+    assert best["a"]["weight"] > 0.999 and best["a"]["n"] == 8 and best["a"]["blend_loss"] < 1e-6
+    same = found([(i, m, 0.5, i % 2) for i in range(8) for m in "ab"])
+    assert abs(same["a"]["weight"] + same["b"]["weight"] - 1) < 1e-9
+    assert found([(1, "a", 0.5, None)])["b"]["weight"] is None

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from featureworks.operators import listening as L
 from featureworks.plans import members, streams
+from featureworks.streaming import churn as SC
 from featureworks.streaming import labels as SL
 from featureworks.streaming import logs as SG
+from tests.oracle import assert_same_rows, duckdb_rows
 
 
 def _rows(df, cols):
@@ -132,3 +134,27 @@ def test_stream_reads_a_table_of_many_files(spark, data_dir, tmp_path):
     logs.repartition(3).write.parquet(str(tmp_path / "listening_logs.parquet"))
     got = streams.stream_latest_log_per_member(spark, str(tmp_path))
     assert _rows(got, SG.LATEST_COLUMNS) == _rows(L.latest_row(logs), SG.LATEST_COLUMNS)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_churn_alerts_equal_sql(spark, data_dir, which):
+    root = os.path.join(data_dir, which)
+    assert_same_rows(streams.stream_churn_alerts(spark, root), streams.STREAM_CHURN_ALERTS_SQL, root, ["subscriptions"])
+
+
+def test_churn_alerts_are_raised_once_across_restarts(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    t = pq.read_table(f"{root}/subscriptions.parquet").sort_by("transaction_date")
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    seen = set()
+    for i in range(3):  # the cuts fall inside dates, so a date's payments arrive in two files
+        part = t.slice(i * t.num_rows // 3, (i + 1) * t.num_rows // 3 - i * t.num_rows // 3)
+        pq.write_table(part, landing / f"part-{i}.parquet")
+        SC.run_churn_alerts(spark, str(landing), out, ckpt)
+        rows = [tuple(r) for r in SC.churn_alerts(spark, out).collect()]
+        assert len(rows) == len(set(rows)) and seen < set(rows)
+        newest = str(max(part["transaction_date"].to_pylist()))
+        assert max(r[3] for r in rows).strftime("%Y%m%d") <= newest
+        seen = set(rows)
+    assert seen == set(duckdb_rows(streams.STREAM_CHURN_ALERTS_SQL, root, ["subscriptions"])[1])
