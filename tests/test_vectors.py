@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.operators.metrics import auc_by
+from featureworks.operators.self_training import self_train
 from featureworks.operators.vectors import nearest_neighbours
 from featureworks.plans import vectors
 
@@ -87,6 +88,31 @@ def test_fit_per_group_learns_each_group_alone(spark, tmp_path):
     assert all(abs(found[i] - again[i]) < 1e-4 for i, g, *_ in rows if i % 5 == 0 and g in (0, 2, 3))
 
 
+def test_self_training_reaches_quality(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    truth = spark.read.parquet(f"{root}/group_vectors.parquet").where("vec_id % 5 = 0").select("vec_id", "label")
+    rows = vectors.self_training_classifier(spark, root).join(truth, "vec_id").withColumn("g", F.lit(1)).cache()
+    assert rows.count() == truth.count()
+    first, last = (auc_by(rows, ["g"], c, "label").first()["auc"] for c in ("first_score", "score"))
+    assert first >= 0.8 and last >= 0.8 and last >= first - 0.02
+
+
+def test_self_training_mends_labels(spark):
+    # Made-up vectors for the test: the label is the sign of component 0, and every tenth one is wrong.
+    # Group 1 has one label only and group 2 none.
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(1000, 4))
+    rows = [(i, 0, v.tolist(), None if i % 5 == 0 else int(v[0] > 0) ^ int(i % 10 == 3)) for i, v in enumerate(x)]
+    rows += [(2000 + i, 1, [float(i)] * 4, 1 if i else None) for i in range(12)] + [(3000, 2, [0.0] * 4, None)]
+    table = spark.createDataFrame(rows, "vec_id long, group_id long, x array<double>, y int")
+    got = {r["vec_id"]: r for r in self_train(table).collect()}
+    assert len(got) == 202 and got[3000]["first_score"] is got[3000]["score"] is None
+    assert got[2000]["first_score"] > 0.9
+    right = [(got[i]["score"] > 0.5) == (x[i, 0] > 0) for i in range(0, 1000, 5)]
+    surer = [abs(got[i]["score"] - 0.5) > abs(got[i]["first_score"] - 0.5) for i in range(0, 1000, 5)]
+    assert np.mean(right) > 0.93 and np.mean(surer) > 0.8
+
+
 def test_label_spreading_equals_dense_affinities(spark, emb):
     root, ids, x, y = emb
     got = {r["vec_id"]: r["score"] for r in vectors.label_spreading(spark, root).collect()}
