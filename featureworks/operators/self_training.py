@@ -86,8 +86,8 @@ def self_train(rows: DataFrame, tail: float = 0.3, folds: int = 5) -> DataFrame:
     labelled, unlabelled = rows.where("y is not null"), rows.where("y is null")
     # A model of a group and fold learns from the group's other folds; the one numbered ``folds`` from all.
     copies = labelled.withColumn("unseen", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds)), F.col("fold"))))
-    first = stored(model_scores(copies.withColumn("cell", F.struct("group_id", F.col("unseen").alias("fold"))),
-                                rows.withColumn("cell", F.struct("group_id", "fold")), "cell")
+    first = stored(model_scores(copies.withColumn("cell", F.concat_ws("_", "group_id", "unseen")),
+                                rows.withColumn("cell", F.concat_ws("_", "group_id", "fold")), "cell")
                    .join(rows.select("vec_id", F.col("y").isNotNull().alias("known")), "vec_id"), "self_training")
     # Labelled and unlabelled rows are ranked apart, as if other models had scored them.
     agreed = consensus_labels(first.select(
