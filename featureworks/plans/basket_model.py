@@ -109,24 +109,6 @@ def fit_and_score(spark: SparkSession, root: str, model_path: str | None = None)
         MD.positive_probability("_prob").alias("score"))
 
 
-NONE_FEATURES = ["n_orders", "n_items", "n_reorders", "n_distinct", "n_no_reorder_orders",
-                 "order_dow", "order_hour_of_day", "days_since_prior_order", "mean_basket",
-                 "mean_reorder_share", "no_reorder_rate", "mean_gap", "mean_hour", "mean_dow"]
-
-
-def none_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Per target order, the probability that it holds no reordered product,
-    from a boosted-tree model trained on train orders of users outside the
-    held-out share."""
-    orders = read_table(spark, root, "basket_orders")
-    lines = read_table(spark, root, "basket_lines")
-    feats = MD.fill_features(B.no_reorder_features(orders, lines), NONE_FEATURES)
-    train = (feats.where((F.col("eval_set") == "train") & ~_held_out())
-             .withColumn("y", F.col("label").cast("double")))
-    model = MD.gbt_pipeline(NONE_FEATURES, "y", max_iter=40, max_depth=3, step=0.1).fit(train)
-    return model.transform(feats).select("order_id", MD.positive_probability().alias("p_none"))
-
-
 def reorder_classifier(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Scored candidates of every target order (written and read back)."""
     scored = fit_and_score(spark, root).select("order_id", "product_id", "score", "label")
@@ -135,13 +117,9 @@ def reorder_classifier(spark: SparkSession, root: str, output: str | None = None
     return spark.read.parquet(path)
 
 
-def choose_from_scores(scored: DataFrame, orders: DataFrame,
-                       none_probs: DataFrame | None = None) -> DataFrame:
-    """Expected-F1 basket per target order from candidate scores (and, when
-    given, each order's no-reorder probability); orders without candidates
-    get 'None'."""
-    chosen = choose_baskets(scored.select("order_id", "product_id", F.col("score").alias("p")),
-                            none_probs=none_probs)
+def choose_from_scores(scored: DataFrame, orders: DataFrame) -> DataFrame:
+    """Expected-F1 basket per target order from candidate scores; orders without candidates get 'None'."""
+    chosen = choose_baskets(scored.select("order_id", "product_id", F.col("score").alias("p")))
     return (orders.select("order_id").join(chosen, "order_id", "left")
             .select("order_id", F.coalesce("products", F.lit("None")).alias("products")))
 
@@ -152,8 +130,7 @@ def next_basket_submission(spark: SparkSession, root: str, output: str | None =
     orders = read_table(spark, root, "basket_orders")
     scored = fit_and_score(spark, root)
     tests = orders.where(F.col("eval_set") == "test")
-    sub = choose_from_scores(scored.where(F.col("eval_set") == "test"), tests,
-                             none_scores(spark, root))
+    sub = choose_from_scores(scored.where(F.col("eval_set") == "test"), tests)
     path = output or scratch_dir(spark, "next_basket_submission")
     write_csv_table(sub, path)
     return spark.read.schema("order_id long, products string").option("header", True).csv(path)
@@ -166,8 +143,7 @@ def held_out_f1(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "basket_lines")
     scored = fit_and_score(spark, root)
     held = orders.where((F.col("eval_set") == "train") & _held_out())
-    model = choose_from_scores(scored.where(F.col("held_out") & (F.col("eval_set") == "train")), held,
-                               none_scores(spark, root))
+    model = choose_from_scores(scored.where(F.col("held_out") & (F.col("eval_set") == "train")), held)
     rule = B.reorder_baseline(orders, lines).join(held.select("order_id"), "order_id")
     truth = B.order_truth(orders, lines).select("order_id", B.join_ids(F.col("ids")).alias("truth"))
 
