@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureworks.sources import stored
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 TARGET_SETS = ["train", "test"]
@@ -64,11 +65,14 @@ def user_prior_counts(orders: DataFrame) -> DataFrame:
 
 
 def user_product_agg(plines: DataFrame) -> DataFrame:
-    """One row per (user, product) over prior lines: purchases, reorders,
-    first/last order number and mean cart position."""
+    """One row per (user, product) over prior lines: purchases, reorders, both again
+    without the user's first order, first/last order number and mean cart position."""
+    later = F.col("order_number") > 1
     return (plines.groupBy("user_id", "product_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("reordered").alias("reorders"),
+                 F.count_if(later).alias("later_n"),
+                 F.sum(F.when(later, F.col("reordered"))).alias("later_reorders"),
                  F.min("order_number").alias("first_order"),
                  F.max("order_number").alias("last_order"),
                  F.avg("add_to_cart_order").alias("mean_cart")))
@@ -82,8 +86,11 @@ def product_reorder_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
     a user contributes one first buy and, if they bought it twice or more, one
     second buy; both follow from the (user, product) aggregate.
     """
-    up = user_product_agg(prior_lines(orders, lines))
-    return (up.groupBy("product_id")
+    return _product_stats(user_product_agg(prior_lines(orders, lines)))
+
+
+def _product_stats(pairs: DataFrame) -> DataFrame:
+    return (pairs.groupBy("product_id")
             .agg(F.sum("n").alias("purchases"),
                  F.sum("reorders").alias("reorders"),
                  F.count(F.lit(1)).alias("first_buys"),
@@ -97,16 +104,17 @@ def user_order_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per user over prior orders: order count, day-gap sum and mean, items,
     distinct items, mean basket size and the reorder ratio of lines in orders
     after the first."""
+    return _user_stats(orders, user_product_agg(prior_lines(orders, lines)))
+
+
+def _user_stats(orders: DataFrame, pairs: DataFrame) -> DataFrame:
     per_order = (prior_orders(orders).groupBy("user_id")
                  .agg(F.count(F.lit(1)).alias("n_orders"),
                       F.sum(F.col("days_since_prior_order").cast("double")).alias("gap_sum"),
                       F.avg(F.col("days_since_prior_order").cast("double")).alias("gap_mean")))
-    later = F.col("order_number") > 1
-    per_line = (prior_lines(orders, lines).groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("n_items"),
-                     F.count_distinct("product_id").alias("n_distinct"),
-                     F.sum(F.when(later, F.col("reordered"))).alias("_re"),
-                     F.count_if(later).alias("_nl")))
+    per_line = (pairs.groupBy("user_id")
+                .agg(F.sum("n").alias("n_items"), F.count(F.lit(1)).alias("n_distinct"),
+                     F.sum("later_reorders").alias("_re"), F.sum("later_n").alias("_nl")))
     return (per_order.join(per_line, "user_id", "left")
             .select("user_id", "n_orders", "gap_sum", "gap_mean",
                     F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -123,8 +131,11 @@ def user_product_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (user, product) over prior orders: count, first and last order,
     mean cart position, order rate, orders since the last purchase and the
     rate since the first purchase."""
-    up = _with_user_n(user_product_agg(prior_lines(orders, lines)), orders)
-    return up.select(
+    return _pair_stats(orders, user_product_agg(prior_lines(orders, lines)))
+
+
+def _pair_stats(orders: DataFrame, pairs: DataFrame) -> DataFrame:
+    return _with_user_n(pairs, orders).select(
         "user_id", "product_id", "n", "first_order", "last_order", "mean_cart",
         (F.col("n") / F.col("n_prior")).alias("order_rate"),
         (F.col("n_prior") - F.col("last_order")).cast("int").alias("orders_since_last"),
@@ -139,9 +150,12 @@ def category_reorder_stats(orders: DataFrame, lines: DataFrame, products: DataFr
     aggregate produces both the overall and the per-user grain in a single
     shuffle.
     """
-    up = user_product_agg(prior_lines(orders, lines))
+    return _category_stats(user_product_agg(prior_lines(orders, lines)), products)
+
+
+def _category_stats(pairs: DataFrame, products: DataFrame) -> DataFrame:
     cats = products.select("product_id", "aisle_id", "department_id")
-    tagged = (up.join(cats, "product_id", "inner")
+    tagged = (pairs.join(cats, "product_id", "inner")
               .select("user_id", "n",
                       F.explode(F.array(
                           F.struct(F.lit("aisle").alias("level"), F.col("aisle_id").alias("level_id")),
@@ -256,7 +270,10 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every product of a user's prior lines for the user's target order, with
     core features and the label (1 if in the target basket, 0 if not, NULL for
     test orders)."""
-    ups = user_product_stats(orders, lines)
+    return _candidates(orders, lines, user_product_stats(orders, lines))
+
+
+def _candidates(orders: DataFrame, lines: DataFrame, ups: DataFrame) -> DataFrame:
     targets = target_orders(orders).select("order_id", "user_id", "eval_set")
     truth = (distinct_lines(lines).select("order_id", "product_id")
              .join(targets.select("order_id"), "order_id", "left_semi")
@@ -272,17 +289,20 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def reorder_features(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per reorder candidate with the statistics of its (user, product) pair, product,
-    user, aisle and department over prior orders, the target order's own columns and the label."""
+    user, aisle and department over prior orders, the target order's own columns and the label.
+
+    The history is read once, into a table with one row per user and product that all statistics share."""
     def prefixed(stats: DataFrame, key: str, prefix: str) -> DataFrame:
         return stats.select(key, *[F.col(c).alias(prefix + c) for c in stats.columns if c != key])
 
-    categories = category_reorder_stats(orders, lines, products)
-    pair = user_product_stats(orders, lines)
+    history = stored(user_product_agg(prior_lines(orders, lines)), "purchase_history")
+    categories = _category_stats(history, products)
+    pair = _pair_stats(orders, history)
     target = target_orders(orders).select("order_id", "order_dow", "order_hour_of_day", "days_since_prior_order")
-    rows = (reorder_candidates(orders, lines).select("order_id", "user_id", "eval_set", "product_id", "label")
+    rows = (_candidates(orders, lines, pair).select("order_id", "user_id", "eval_set", "product_id", "label")
             .join(pair, ["user_id", "product_id"])
-            .join(prefixed(product_reorder_stats(orders, lines), "product_id", "product_"), "product_id")
-            .join(prefixed(user_order_stats(orders, lines), "user_id", "user_"), "user_id")
+            .join(prefixed(_product_stats(history), "product_id", "product_"), "product_id")
+            .join(prefixed(_user_stats(orders, history), "user_id", "user_"), "user_id")
             .join(target, "order_id")
             .join(products.select("product_id", "aisle_id", "department_id"), "product_id", "left"))
     for level in ("aisle", "department"):

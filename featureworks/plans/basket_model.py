@@ -21,51 +21,27 @@ from featureworks.operators.folds import seeded_hash
 from featureworks.sources import read_table, scratch_dir, write_csv_table
 
 FEATURES = ["n", "order_rate", "orders_since_last", "first_order", "last_order", "mean_cart",
-            "rate_since_first", "recent", "p_purchases", "p_reorder_probability",
-            "p_reorder_ratio", "p_reorder_times", "u_n_orders", "u_gap_mean", "u_avg_basket",
-            "u_reorder_ratio", "u_n_distinct", "t_order_dow", "t_order_hour_of_day",
-            "t_days_since_prior_order", "aisle_id", "department_id", "up_reorder_rate",
-            "u_no_reorder_rate", "u_new_share_by_item"]
+            "rate_since_first", "recent", "pair_reorder_rate", "product_purchases",
+            "product_reorder_probability", "product_reorder_ratio", "product_reorder_times",
+            "user_n_orders", "user_gap_mean", "user_avg_basket", "user_reorder_ratio", "user_n_distinct",
+            "user_no_reorder_rate", "user_new_share", "aisle_reorder_rate", "department_reorder_rate",
+            "user_aisle_reorder_rate", "user_department_reorder_rate", "order_dow", "order_hour_of_day",
+            "days_since_prior_order"]
 HOLDOUT_PERCENT = 20
 
 
-def _prefixed(df: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
-    return df.select(*keys, *[F.col(c).alias(prefix + c) for c in df.columns if c not in keys])
-
-
 def candidate_features(spark: SparkSession, root: str) -> DataFrame:
     """Reorder candidates of every target order with their features."""
-    orders = read_table(spark, root, "basket_orders")
-    lines = read_table(spark, root, "basket_lines")
-    products = read_table(spark, root, "products")
-    cand = B.reorder_candidates(orders, lines)
-    ups = B.user_product_stats(orders, lines).select(
-        "user_id", "product_id", "first_order", "last_order", "mean_cart", "rate_since_first")
-    # The rule-based basket's own signal: reorders / (N - 1).
-    up_rate = (B.user_product_agg(B.prior_lines(orders, lines))
-               .join(B.user_prior_counts(orders), "user_id")
-               .select("user_id", "product_id",
-                       F.when(F.col("n_prior") > 1, F.col("reorders") / (F.col("n_prior") - 1))
-                       .otherwise(0.0).alias("up_reorder_rate")))
-    novelty = _prefixed(B.user_novelty(orders, lines, products).select(
-        "user_id", F.col("no_reorder_by_order").alias("no_reorder_rate"),
-        F.col("new_share_by_item").alias("new_share_by_item")), "u_", ["user_id"])
-    recent = B.recent_purchase_count(orders, lines)
-    prod = _prefixed(B.product_reorder_stats(orders, lines).select(
-        "product_id", "purchases", "reorder_probability", "reorder_ratio", "reorder_times"),
-        "p_", ["product_id"])
-    user = _prefixed(B.user_order_stats(orders, lines).select(
-        "user_id", "n_orders", "gap_mean", "avg_basket", "reorder_ratio", "n_distinct"),
-        "u_", ["user_id"])
-    tgt = _prefixed(B.target_orders(orders).select(
-        "order_id", "order_dow", "order_hour_of_day", "days_since_prior_order"), "t_", ["order_id"])
-    cats = products.select("product_id", "aisle_id", "department_id")
-    j = (cand.join(ups, ["user_id", "product_id"]).join(recent, ["user_id", "product_id"])
-         .join(up_rate, ["user_id", "product_id"])
-         .join(prod, "product_id").join(user, "user_id").join(novelty, "user_id", "left")
-         .join(tgt, "order_id"))
-    j = j.join(cats, "product_id", "left")
-    return MD.fill_features(j, FEATURES)
+    orders, lines, products = (read_table(spark, root, t) for t in ("basket_orders", "basket_lines", "products"))
+    novelty = B.user_novelty(orders, lines, products).select(
+        "user_id", F.col("no_reorder_by_order").alias("user_no_reorder_rate"),
+        F.col("new_share_by_item").alias("user_new_share"))
+    # Purchases after the first, per order in which the product could have been bought again.
+    again = F.when(F.col("user_n_orders") > 1, (F.col("n") - 1) / (F.col("user_n_orders") - 1)).otherwise(0.0)
+    rows = (B.reorder_features(orders, lines, products).withColumn("pair_reorder_rate", again)
+            .join(B.recent_purchase_count(orders, lines), ["user_id", "product_id"])
+            .join(novelty, "user_id", "left"))
+    return MD.fill_features(rows, FEATURES)
 
 
 def _held_out(user: str = "user_id"):

@@ -1,5 +1,6 @@
 import itertools
 import os
+import re
 
 import numpy as np
 import pytest
@@ -114,3 +115,12 @@ def test_reorder_features_of_a_small_history(spark):
     assert bought["aisle_reorder_rate"] == bought["user_department_reorder_rate"] == 0.5
     assert (bought["order_dow"], bought["order_hour_of_day"], bought["user_n_items"]) == (2, 11, 3)
     assert (once["n"], once["label"], once["aisle_reorder_rate"]) == (1, 0, None)
+
+
+def test_reorder_features_read_history_once(spark, data_dir):
+    from featureworks.operators.baskets import reorder_features
+    root = os.path.join(data_dir, "sf0.001")
+    tables = [spark.read.parquet(f"{root}/{t}.parquet") for t in ("basket_orders", "basket_lines", "products")]
+    plan = reorder_features(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    # The history has been written by now; only the labels are still read from the lines.
+    assert len(re.findall(r"Relation \[[^]]*add_to_cart_order[^]]*\] parquet", plan)) == 1
