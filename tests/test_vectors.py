@@ -152,6 +152,47 @@ def test_group_classifiers_score_tests(spark, emb, name):
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
 
 
+def gaussian_chances(points, fits):
+    """The chance of class 1 under two Gaussians (mean, covariance, weight), computed directly."""
+    logs = []
+    for mean, covariance, weight in fits:
+        covariance = 0.5 * covariance + 0.5 * np.eye(len(mean))
+        off = points - mean
+        logs.append(np.log(weight) - np.linalg.slogdet(covariance)[1] / 2
+                    - (off * np.linalg.solve(covariance, off.T).T).sum(1) / 2)
+    return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
+
+
+def weighted_fits(points, chances):
+    return [(np.average(points, 0, w), np.cov(points.T, aweights=w, ddof=0), w.sum()) for w in (1 - chances, chances)]
+
+
+def test_gaussian_classifiers_equal_plain_computation(spark, emb):
+    root, ids, x, y = emb
+    alone, mixed = ({r["vec_id"]: r["score"] for r in job(spark, root).collect()}
+                    for job in (vectors.qda_classifier, vectors.mixture_classifier))
+    for g in range(4):
+        at = ids % 4 == g
+        test, points = ids[at] % 5 == 0, x[at]
+        fits = weighted_fits(points[~test], y[at][~test].astype(float))
+        assert np.allclose([alone[i] for i in ids[at][test]], gaussian_chances(points[test], fits), atol=1e-6)
+        for _ in range(5):
+            fits = weighted_fits(points, gaussian_chances(points, fits))
+        assert np.allclose([mixed[i] for i in ids[at][test]], gaussian_chances(points[test], fits), atol=1e-4)
+
+
+def test_independent_components_find_mixed_sources(spark, tmp_path):
+    # Made-up sources for the test, uniform and so far from Gaussian, mixed by a random matrix.
+    rng = np.random.default_rng(3)
+    sources = rng.uniform(-1, 1, size=(4000, 3))
+    spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(sources @ rng.normal(size=(3, 3)))],
+                          "vec_id long, embedding array<double>, label int") \
+        .write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = vectors.ica_features(spark, str(tmp_path), k=3).orderBy("vec_id").collect()
+    match = np.abs(np.corrcoef(np.array([r["features"][3:] for r in found]).T, sources.T)[:3, 3:])
+    assert sorted(match.argmax(1)) == [0, 1, 2] and match.max(1).min() > 0.98
+
+
 def test_components_uncorrelated(spark, emb):
     root, ids, x, _ = emb
     for name in ("pca_features", "ica_features"):
