@@ -124,3 +124,22 @@ def test_reorder_features_read_history_once(spark, data_dir):
     plan = reorder_features(*tables)._jdf.queryExecution().optimizedPlan().toString()
     # The history has been written by now; only the labels are still read from the lines.
     assert len(re.findall(r"Relation \[[^]]*add_to_cart_order[^]]*\] parquet", plan)) == 1
+
+
+def test_no_reorder_features_of_a_small_history(spark):
+    from featureworks.operators.baskets import no_reorder_features
+    orders = spark.createDataFrame(
+        [(1, 7, "prior", 1, 0, 8, None), (2, 7, "prior", 2, 2, 10, 4.0), (3, 7, "prior", 3, 4, 12, 8.0),
+         (4, 7, "train", 4, 5, 13, 6.0), (5, 8, "prior", 1, 1, 9, None), (6, 8, "test", 2, 1, 9, 3.0)],
+        "order_id long, user_id long, eval_set string, order_number int, order_dow int, "
+        "order_hour_of_day int, days_since_prior_order float")
+    lines = spark.createDataFrame(
+        [(1, 10, 1, 0), (1, 11, 2, 0), (2, 10, 1, 1), (2, 12, 2, 0), (2, 12, 2, 0), (3, 13, 1, 0), (4, 14, 1, 0),
+         (5, 10, 1, 0)], "order_id long, product_id int, add_to_cart_order int, reordered int")
+    got = {r["order_id"]: r.asDict() for r in no_reorder_features(orders, lines).collect()}
+    assert set(got) == {4, 6} and got[6]["label"] is None and got[6]["mean_reorder_share"] is None
+    wanted = {"n_orders": 3, "n_items": 5, "n_reorders": 1, "n_distinct": 4, "n_no_reorder_orders": 1,
+              "order_dow": 5, "order_hour_of_day": 13, "days_since_prior_order": 6.0, "mean_basket": 5 / 3,
+              "mean_reorder_share": 0.25, "no_reorder_rate": 0.5, "mean_gap": 6.0, "mean_hour": 10.0,
+              "mean_dow": 2.0, "label": 1}
+    assert {c: got[4][c] for c in wanted} == pytest.approx(wanted)
