@@ -28,8 +28,8 @@ from featureworks.sources.tables import read_table
 
 RESULT = ("id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
           "groups string")
-#: Where a space follows another character.
-WORD_END = re.compile(r"(?<=\S)(?= )")
+#: Where a space follows another character, unless it ends the text: no piece stands for an empty word.
+WORD_END = re.compile(r"(?<=\S)(?= )(?! \Z)")
 #: Levels of the tree that sums the count vectors.
 DEPTH = 4
 

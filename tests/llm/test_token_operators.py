@@ -119,6 +119,14 @@ def test_tokens_are_linked_as_by_a_plain_loop(docs):
     assert short and token_links.align_tokens(docs.limit(0), *files).count() == 0
 
 
+def test_a_single_space_at_the_end_keeps_its_tokens():
+    texts = ["x ", "two words ", "a\n ", " ", "x  ", "é "]
+    files = path("byte_bpe_50k.tiktoken"), path("piece_bpe_32k.model")
+    found = [(own[0], own[1], len(own[2]), own[3]) for own in token_links.aligner(*files).align(texts)]
+    assert found == [(row[0], row[1], row[2], row[6]) for row in plain_alignment(texts)]
+    assert all(row[0] for row in found)
+
+
 def plain_phrases(rows, least):
     counts = defaultdict(Counter)
     lower = {i: i + 32 for i in range(65, 91)}
