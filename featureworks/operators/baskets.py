@@ -31,6 +31,8 @@ from featureworks.sources import stored
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 TARGET_SETS = ["train", "test"]
+#: Order lines that one task groups by user and product, on average.
+LINES_PER_TASK = 1 << 18
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -43,19 +45,24 @@ def prior_orders(orders: DataFrame) -> DataFrame:
 
 
 def prior_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of prior orders (exact repeats once) with their order header.
+    """Lines of prior orders (exact repeats once) with their order header."""
+    return _by_user_and_product(lines, prior_orders(orders).select(
+        "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
+        "days_since_prior_order"))
+
+
+def _by_user_and_product(lines: DataFrame, header: DataFrame) -> DataFrame:
+    """Lines (exact repeats once) joined to their order's ``header``.
 
     The joined lines are hash-partitioned once by (user, product): that
     spreads a hot product over all its buyers, and both the de-duplication
     (its keys include the user, which the order determines) and every
     (user, product) aggregate downstream reuse this partitioning instead of
-    shuffling the largest table again.
+    shuffling the largest table again.  The number of partitions follows the
+    number of lines, so a task's memory stays the same as the table grows.
     """
-    header = prior_orders(orders).select(
-        "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
-        "days_since_prior_order")
     return (lines.select(*LINE_COLUMNS).join(header, "order_id")
-            .repartition("user_id", "product_id")
+            .repartition(1 + lines.count() // LINES_PER_TASK, "user_id", "product_id")
             .dropDuplicates(["user_id", *LINE_COLUMNS]))
 
 
@@ -382,15 +389,16 @@ def top_products_per_user(orders: DataFrame, lines: DataFrame, k: int = 10) -> D
 def hot_product_share(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product: lines, distinct orders and users, and share of all lines.
 
-    Distinct counts are planned as a two-level aggregate (product, user) then
-    product, each with a map-side partial step, so a product held by a third
-    of all baskets is still spread over many tasks.
+    Lines are counted per (user, product, order), then per (user, product) and
+    then per product, so a product held by a third of all baskets is still
+    spread over many tasks and no distinct values are collected.
     """
-    joined = (distinct_lines(lines).join(orders.select("order_id", "user_id"), "order_id"))
-    per_product = (joined.groupBy("product_id")
-                   .agg(F.count(F.lit(1)).alias("n_lines"),
-                        F.count_distinct("order_id").alias("n_orders"),
-                        F.count_distinct("user_id").alias("n_users")))
+    joined = _by_user_and_product(lines, orders.select("order_id", "user_id"))
+    per_product = (joined.groupBy("user_id", "product_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("user_id", "product_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("orders"))
+                   .groupBy("product_id")
+                   .agg(F.sum("n").alias("n_lines"), F.sum("orders").alias("n_orders"),
+                        F.count("user_id").alias("n_users")))
     total = per_product.agg(F.sum("n_lines").alias("_all"))
     return (per_product.crossJoin(F.broadcast(total))
             .select("product_id", "n_lines", "n_orders", "n_users",

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.operators import baskets as B
 from featureworks.operators.expected_f1 import best_choice, choose_baskets
 from featureworks.plans import baskets
 from tests.oracle import assert_same_rows
@@ -143,3 +144,13 @@ def test_no_reorder_features_of_a_small_history(spark):
               "mean_reorder_share": 0.25, "no_reorder_rate": 0.5, "mean_gap": 6.0, "mean_hour": 10.0,
               "mean_dow": 2.0, "label": 1}
     assert {c: got[4][c] for c in wanted} == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("n", [5, 40, 400])
+def test_partitions_follow_the_number_of_lines(spark, monkeypatch, n):
+    monkeypatch.setattr(B, "LINES_PER_TASK", 20)
+    orders = spark.createDataFrame([(1, 7, "prior", 1, 0, 9, None)], "order_id long, user_id long, eval_set string, "
+                                   "order_number int, order_dow int, order_hour_of_day int, days_since_prior_order float")
+    lines = spark.range(n).selectExpr("1L as order_id", "int(id) as product_id", "1 as add_to_cart_order", "0 as reordered")
+    found = B.prior_lines(orders, lines)
+    assert found.rdd.getNumPartitions() == 1 + n // 20 and found.count() == n
