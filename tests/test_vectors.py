@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featureworks.operators.metrics import auc_by
 from featureworks.operators.self_training import self_train
-from featureworks.operators.vectors import nearest_neighbours
+from featureworks.operators.vectors import distances, nearest_neighbours
 from featureworks.plans import vectors
 
 
@@ -226,3 +227,14 @@ def test_pixels(spark, emb):
     for r in aug:
         turned = np.rot90(wanted[:, ::-1] if r["mirrored"] else wanted, -r["rotation"] // 90)
         assert np.array_equal(np.array(r["pixels"]).reshape(size, size, 3), turned)
+
+
+def test_distances_need_little_memory():
+    draw = np.random.default_rng(2)
+    a, b = draw.normal(size=(700, 64)), draw.normal(size=(1500, 64))
+    tracemalloc.start()
+    found = distances(a, b, 1.9)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < found.nbytes + 150e6  # all differences at once take 537 MB
+    assert np.allclose(found[699], (np.abs(a[699] - b) ** 1.9).sum(axis=1) ** (1 / 1.9))
