@@ -10,8 +10,10 @@ vocabulary size.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,17 +86,27 @@ def pool_vectors(df: DataFrame, key: str, text: str, vocab: DataFrame, vectors:
     """``key, n_known, features``: the mean and then the maximum of the vectors of a text's tokens.
 
     ``vectors`` (id, vector) belong to the vocabulary's ids.  Tokens without a whole vector are
-    skipped and a repeated token counts each time; ``features`` is null where none is left."""
+    skipped and a repeated token counts each time; ``features`` is null where none is left.  Every
+    task gets the vocabulary's vectors, as many as its size allows, so no text is shuffled."""
     known = (vocab.select("token", "id").join(vectors.where(~F.exists("vector", F.isnull)), "id")
-             .select("token", array_to_vector(F.col("vector").cast("array<double>")).alias("v")))
-    counts = (df.select(key, F.explode(T.tokens(F.lower(T.normalize_unicode(F.col(text))))).alias("token"))
-              .groupBy(key, "token").agg(F.count("*").alias("n")))
-    pooled = counts.join(known, "token").groupBy(key).agg(
-        F.sum("n").alias("n"), Summarizer.mean(F.col("v"), F.col("n").cast("double")).alias("mean"),
-        Summarizer.max(F.col("v")).alias("max"))
-    return df.select(key).join(pooled, key, "left").select(
-        key, F.coalesce("n", F.lit(0)).alias("n_known"),
-        F.when(F.col("n") > 0, F.concat(vector_to_array("mean"), vector_to_array("max"))).alias("features"))
+             .select("token", F.col("vector").cast("array<double>").alias("vector")).toPandas())
+    shared = df.sparkSession.sparkContext.broadcast(
+        ({token: own.tolist() for token, own in known.groupby("token").indices.items()}, np.array(known["vector"].tolist())))
+
+    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, rows = shared.value
+        for batch in batches:
+            sizes, features = [], []
+            for tokens in batch["tokens"]:
+                found = [i for t in (() if tokens is None else tokens) for i in numbers.get(t, ())]
+                ids, times = np.unique(np.array(found, np.int64), return_counts=True)
+                sizes.append(len(found))
+                features.append(np.append(times @ rows[ids] / len(found), rows[ids].max(axis=0)) if found else None)
+            yield pd.DataFrame({key: batch[key], "n_known": sizes, "features": features})
+
+    tokens = T.tokens(F.lower(T.normalize_unicode(F.col(text)))).alias("tokens")
+    return df.select(key, tokens).mapInPandas(
+        pool, f"`{key}` {df.schema[key].dataType.simpleString()}, n_known long, features array<double>")
 
 
 def duplicate_groups(df: DataFrame, key: str, text: str, label: str) -> DataFrame:

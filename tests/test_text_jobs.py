@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featureworks.operators import text as X
 from featureworks.plans import text
+from tests.test_plans import _plan as physical_plan
 
 
 def test_numbers_and_units_in_words(spark):
@@ -41,7 +42,9 @@ def test_pooled_vectors(spark):
     texts = spark.createDataFrame([("a", "one two"), ("b", "Two two ONE none"), ("c", ""), ("d", "none")], "q string, t string")
     vocab = spark.createDataFrame([("one", 1), ("two", 2), ("none", 3)], "token string, id int")
     vectors = spark.createDataFrame([(1, [1.0, -4.0]), (2, [3.0, -1.0]), (3, None)], "id long, vector array<float>")
-    got = {r["q"]: (r["n_known"], r["features"]) for r in X.pool_vectors(texts, "q", "t", vocab, vectors).collect()}
+    pooled = X.pool_vectors(texts, "q", "t", vocab, vectors)
+    assert "Exchange" not in physical_plan(pooled)
+    got = {r["q"]: (r["n_known"], r["features"]) for r in pooled.collect()}
     assert got["a"] == (2, [2.0, -2.5, 3.0, -1.0]) and got["c"] == got["d"] == (0, None)
     assert got["b"][0] == 3 and np.allclose(got["b"][1], [7 / 3, -2.0, 3.0, -1.0])
 
