@@ -12,8 +12,8 @@ tenth (or more) of all baskets.  Every feature is therefore derived from two
 shared building blocks:
 
 * :func:`prior_lines` - lines of prior orders, exact repeats removed, joined to
-  their order header and hash-partitioned once by (user, product), which the
-  de-duplication and the (user, product) aggregate both reuse;
+  their order header and hash-partitioned once by user, which the
+  de-duplication and everything per user, order or (user, product) reuse;
 * :func:`user_product_agg` - one aggregate to (user, product), from which the
   product, aisle, department and user grains are rolled up with partial
   (map-side) aggregation, so the hot product never funnels raw lines into one
@@ -31,13 +31,23 @@ from featureworks.sources import stored
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 TARGET_SETS = ["train", "test"]
-#: Order lines that one task groups by user and product, on average.
+#: Order lines that one task groups by order or user, on average.
 LINES_PER_TASK = 1 << 18
 
 
+def _tasks(lines: DataFrame) -> int:
+    """Partitions for the lines: their number follows the number of lines, so
+    a task's memory stays the same as the table grows."""
+    return 1 + lines.count() // LINES_PER_TASK
+
+
+def _by_order(lines: DataFrame) -> DataFrame:
+    return lines.repartition(_tasks(lines), "order_id")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeats removed."""
-    return lines.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
+    """Order lines with exact repeats removed, hash-partitioned by order."""
+    return _by_order(lines.select(*LINE_COLUMNS)).dropDuplicates(LINE_COLUMNS)
 
 
 def prior_orders(orders: DataFrame) -> DataFrame:
@@ -46,24 +56,22 @@ def prior_orders(orders: DataFrame) -> DataFrame:
 
 def prior_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of prior orders (exact repeats once) with their order header."""
-    return _by_user_and_product(lines, prior_orders(orders).select(
+    return _by_user(lines, prior_orders(orders).select(
         "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
         "days_since_prior_order"))
 
 
-def _by_user_and_product(lines: DataFrame, header: DataFrame) -> DataFrame:
+def _by_user(lines: DataFrame, header: DataFrame) -> DataFrame:
     """Lines (exact repeats once) joined to their order's ``header``.
 
-    The joined lines are hash-partitioned once by (user, product): that
-    spreads a hot product over all its buyers, and both the de-duplication
-    (its keys include the user, which the order determines) and every
-    (user, product) aggregate downstream reuse this partitioning instead of
-    shuffling the largest table again.  The number of partitions follows the
-    number of lines, so a task's memory stays the same as the table grows.
+    The joined lines are hash-partitioned once by user: that spreads a hot
+    product over all its buyers, and the de-duplication (its keys include the
+    user, which the order determines), every aggregate per user, order or
+    (user, product) and every join on the user reuse this partitioning
+    instead of shuffling the largest table again.
     """
-    return (lines.select(*LINE_COLUMNS).join(header, "order_id")
-            .repartition(1 + lines.count() // LINES_PER_TASK, "user_id", "product_id")
-            .dropDuplicates(["user_id", *LINE_COLUMNS]))
+    return (_by_order(lines.select(*LINE_COLUMNS)).join(header, "order_id")
+            .repartition(_tasks(lines), "user_id").dropDuplicates(["user_id", *LINE_COLUMNS]))
 
 
 def user_prior_counts(orders: DataFrame) -> DataFrame:
@@ -71,9 +79,10 @@ def user_prior_counts(orders: DataFrame) -> DataFrame:
     return prior_orders(orders).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_prior"))
 
 
-def user_product_agg(plines: DataFrame) -> DataFrame:
+def user_product_agg(plines: DataFrame, *more: Column) -> DataFrame:
     """One row per (user, product) over prior lines: purchases, reorders, both again
-    without the user's first order, first/last order number and mean cart position."""
+    without the user's first order, first/last order number, mean cart position and
+    ``more`` aggregates."""
     later = F.col("order_number") > 1
     return (plines.groupBy("user_id", "product_id")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -82,7 +91,7 @@ def user_product_agg(plines: DataFrame) -> DataFrame:
                  F.sum(F.when(later, F.col("reordered"))).alias("later_reorders"),
                  F.min("order_number").alias("first_order"),
                  F.max("order_number").alias("last_order"),
-                 F.avg("add_to_cart_order").alias("mean_cart")))
+                 F.avg("add_to_cart_order").alias("mean_cart"), *more))
 
 
 def product_reorder_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -138,15 +147,15 @@ def user_product_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (user, product) over prior orders: count, first and last order,
     mean cart position, order rate, orders since the last purchase and the
     rate since the first purchase."""
-    return _pair_stats(orders, user_product_agg(prior_lines(orders, lines)))
+    pairs = _with_user_n(user_product_agg(prior_lines(orders, lines)), orders)
+    return pairs.select("user_id", "product_id", *_pair_stats())
 
 
-def _pair_stats(orders: DataFrame, pairs: DataFrame) -> DataFrame:
-    return _with_user_n(pairs, orders).select(
-        "user_id", "product_id", "n", "first_order", "last_order", "mean_cart",
-        (F.col("n") / F.col("n_prior")).alias("order_rate"),
-        (F.col("n_prior") - F.col("last_order")).cast("int").alias("orders_since_last"),
-        (F.col("n") / (F.col("n_prior") - F.col("first_order") + 1)).alias("rate_since_first"))
+def _pair_stats() -> list[Column]:
+    return [*map(F.col, ("n", "first_order", "last_order", "mean_cart")),
+            (F.col("n") / F.col("n_prior")).alias("order_rate"),
+            (F.col("n_prior") - F.col("last_order")).cast("int").alias("orders_since_last"),
+            (F.col("n") / (F.col("n_prior") - F.col("first_order") + 1)).alias("rate_since_first")]
 
 
 def category_reorder_stats(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -204,7 +213,7 @@ def user_novelty(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Da
                   F.avg(flag).alias("no_reorder_by_order"),
                   (F.sum(flag * F.col("n_lines")) / F.sum("n_lines")).alias("no_reorder_by_item")))
     cats = products.select("product_id", "aisle_id", "department_id")
-    spread = (plines.select("user_id", "product_id").join(cats, "product_id", "left")
+    spread = (plines.select("user_id", "product_id").distinct().join(cats, "product_id", "left")
               .groupBy("user_id")
               .agg(F.count_distinct("aisle_id").alias("n_aisles"),
                    F.count_distinct("department_id").alias("n_departments")))
@@ -257,15 +266,19 @@ def purchase_streaks(orders: DataFrame, lines: DataFrame) -> DataFrame:
                              F.lit(0)).alias("current_streak")))
     per_product = pairs.groupBy("product_id").agg(
         F.avg("longest_streak").alias("product_mean_longest"))
-    return pairs.join(per_product, "product_id").select(
+    # The products' means are hashed; their buyers need no sorting.
+    return pairs.join(per_product.hint("shuffle_hash"), "product_id").select(
         "user_id", "product_id", "longest_streak", "current_streak", "product_mean_longest")
 
 
 def recent_purchase_count(orders: DataFrame, lines: DataFrame, n: int = 4) -> DataFrame:
     """Per (user, product): purchases within the user's last ``n`` prior orders."""
     plines = prior_lines(orders, lines).join(user_prior_counts(orders), "user_id")
-    return (plines.groupBy("user_id", "product_id")
-            .agg(F.count_if(F.col("order_number") > F.col("n_prior") - n).alias("recent")))
+    return plines.groupBy("user_id", "product_id").agg(_recent(n))
+
+
+def _recent(n: int) -> Column:
+    return F.count_if(F.col("order_number") > F.col("n_prior") - n).alias("recent")
 
 
 def target_orders(orders: DataFrame) -> DataFrame:
@@ -277,10 +290,7 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every product of a user's prior lines for the user's target order, with
     core features and the label (1 if in the target basket, 0 if not, NULL for
     test orders)."""
-    return _candidates(orders, lines, user_product_stats(orders, lines))
-
-
-def _candidates(orders: DataFrame, lines: DataFrame, ups: DataFrame) -> DataFrame:
+    ups = user_product_stats(orders, lines)
     targets = target_orders(orders).select("order_id", "user_id", "eval_set")
     truth = (distinct_lines(lines).select("order_id", "product_id")
              .join(targets.select("order_id"), "order_id", "left_semi")
@@ -299,33 +309,71 @@ def reorder_features(orders: DataFrame, lines: DataFrame, products: DataFrame) -
     user, aisle and department over prior orders, the target order's own columns and the label.
 
     The history is read once, into a table with one row per user and product that all statistics share."""
+    return _candidate_rows(orders, lines, products, _purchase_history(orders, lines)).drop("recent")
+
+
+def reorder_model_features(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`reorder_features` with ``recent`` (purchases within the user's last four prior orders) and,
+    over the user's prior orders after the first, ``user_no_reorder_rate`` and ``user_new_share`` (those of
+    :func:`user_novelty` by order and by item)."""
+    history = _purchase_history(orders, lines)
+    share = history.groupBy("user_id").agg(F.sum("later_new").alias("_new"), F.sum("later_n").alias("_all"))
+    reordered = lines.groupBy("order_id").agg(F.max("reordered").alias("_any"))
+    rate = (prior_orders(orders).where(F.col("order_number") > 1).select("order_id", "user_id")
+            .join(reordered, "order_id").groupBy("user_id")
+            .agg(F.avg((F.col("_any") == 0).cast("double")).alias("user_no_reorder_rate")))
+    novelty = share.join(rate, "user_id").select("user_id", "user_no_reorder_rate",
+                                                 (F.col("_new") / F.col("_all")).alias("user_new_share"))
+    return _candidate_rows(orders, lines, products, history).join(novelty, "user_id", "left")
+
+
+def _purchase_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    new = F.count_if((F.col("order_number") > 1) & (F.col("reordered") == 0))
+    plines = prior_lines(orders, lines).join(user_prior_counts(orders), "user_id")
+    return stored(user_product_agg(plines, F.max("n_prior").alias("n_prior"), new.alias("later_new"), _recent(4)),
+                  "purchase_history")
+
+
+def _candidate_rows(orders: DataFrame, lines: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    """Candidates with their features, hash-partitioned by user.
+
+    The history is shuffled twice: to its products, whose statistics and categories it takes along, and
+    back to its users, where all that is left is joined or summed in place."""
     def prefixed(stats: DataFrame, key: str, prefix: str) -> DataFrame:
         return stats.select(key, *[F.col(c).alias(prefix + c) for c in stats.columns if c != key])
 
-    history = stored(user_product_agg(prior_lines(orders, lines)), "purchase_history")
-    categories = _category_stats(history, products)
-    pair = _pair_stats(orders, history)
-    target = target_orders(orders).select("order_id", "order_dow", "order_hour_of_day", "days_since_prior_order")
-    rows = (_candidates(orders, lines, pair).select("order_id", "user_id", "eval_set", "product_id", "label")
-            .join(pair, ["user_id", "product_id"])
-            .join(prefixed(_product_stats(history), "product_id", "product_"), "product_id")
-            .join(prefixed(_user_stats(orders, history), "user_id", "user_"), "user_id")
-            .join(target, "order_id")
-            .join(products.select("product_id", "aisle_id", "department_id"), "product_id", "left"))
-    for level in ("aisle", "department"):
-        rates = categories.where(F.col("level") == level).withColumnRenamed("level_id", f"{level}_id")
-        everyone = rates.where("user_id is null").select(
-            f"{level}_id", F.col("reorder_rate").alias(f"{level}_reorder_rate"))
-        own = rates.where("user_id is not null").select(
-            f"{level}_id", "user_id", F.col("reorder_rate").alias(f"user_{level}_reorder_rate"))
-        rows = rows.join(everyone, f"{level}_id", "left").join(own, [f"{level}_id", "user_id"], "left")
-    named = [c for c in rows.columns if c.startswith("product_") and c != "product_id"]
-    named += [c for c in rows.columns if c.startswith("user_") and c != "user_id" and not c.endswith(
-        ("aisle_reorder_rate", "department_reorder_rate"))]
-    return rows.select("order_id", "product_id", "user_id", "eval_set",
-                       *[c for c in pair.columns if c not in ("user_id", "product_id")], *named,
-                       "aisle_reorder_rate", "department_reorder_rate", "user_aisle_reorder_rate",
-                       "user_department_reorder_rate", *target.columns[1:], "label")
+    def bought_again(n: Column, first: Column) -> Column:
+        return (n - first) / n
+
+    levels = ("aisle", "department")
+    per_product = prefixed(_product_stats(history), "product_id", "product_")
+    known = stored(per_product.join(products.select("product_id", "aisle_id", "department_id"), "product_id", "left"),
+                   "product_statistics")
+    sold = known
+    for level in levels:
+        rate = bought_again(F.sum("product_purchases"), F.sum("product_first_buys"))
+        known = known.join(sold.groupBy(f"{level}_id").agg(rate.alias(f"{level}_reorder_rate")), f"{level}_id", "left")
+    # The products are hashed; their buyers need no sorting.
+    rows = (history.select("user_id", "product_id", "recent", *_pair_stats())
+            .join(known.hint("shuffle_hash"), "product_id").repartition(_tasks(lines), "user_id"))
+    for level in levels:
+        own = Window.partitionBy("user_id", f"{level}_id")
+        rate = bought_again(F.sum("n").over(own), F.count(F.lit(1)).over(own))
+        rows = rows.withColumn(f"user_{level}_reorder_rate", F.when(F.col(f"{level}_id").isNotNull(), rate))
+
+    target = target_orders(orders).select("order_id", "user_id", "eval_set", "order_dow", "order_hour_of_day",
+                                          "days_since_prior_order")
+    baskets = (_by_order(lines.select("order_id", "product_id")).join(target.select("order_id"), "order_id", "left_semi")
+               .groupBy("order_id").agg(F.collect_set("product_id").alias("basket")))
+    users = prefixed(_user_stats(orders, history), "user_id", "user_")
+    rows = rows.join(target.join(baskets, "order_id", "left").join(users, "user_id"), "user_id")
+    label = F.when(F.col("eval_set") != "test",
+                   F.coalesce(F.array_contains("basket", F.col("product_id")), F.lit(False)).cast("int"))
+    return rows.select("order_id", "product_id", "user_id", "eval_set", "n", "first_order", "last_order", "mean_cart",
+                       "order_rate", "orders_since_last", "rate_since_first", *per_product.columns[1:],
+                       *users.columns[1:], *[f"{level}_reorder_rate" for level in levels],
+                       *[f"user_{level}_reorder_rate" for level in levels], *target.columns[3:],
+                       label.alias("label"), "recent")
 
 
 def join_ids(ids: Column, empty: str = "None") -> Column:
@@ -350,7 +398,7 @@ def reorder_baseline(orders: DataFrame, lines: DataFrame, threshold: float = 0.2
 def order_truth(orders: DataFrame, lines: DataFrame, eval_set: str = "train") -> DataFrame:
     """Per order of ``eval_set``: ascending reordered product ids (``ids``)."""
     heads = orders.where(F.col("eval_set") == eval_set).select("order_id", "user_id")
-    re = (distinct_lines(lines).where(F.col("reordered") == 1)
+    re = (_by_order(lines.where(F.col("reordered") == 1).select("order_id", "product_id"))
           .groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("ids")))
     return (heads.join(re, "order_id", "left")
             .withColumn("ids", F.coalesce("ids", F.array().cast("array<int>"))))
@@ -393,7 +441,7 @@ def hot_product_share(orders: DataFrame, lines: DataFrame) -> DataFrame:
     then per product, so a product held by a third of all baskets is still
     spread over many tasks and no distinct values are collected.
     """
-    joined = _by_user_and_product(lines, orders.select("order_id", "user_id"))
+    joined = _by_user(lines, orders.select("order_id", "user_id"))
     per_product = (joined.groupBy("user_id", "product_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("user_id", "product_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("orders"))
                    .groupBy("product_id")
@@ -448,28 +496,28 @@ def purchase_matrix(orders: DataFrame, lines: DataFrame, user_ids: list[int] | N
     """Order x product grid per user: 0 absent, 1 first buy, 2 later buy.
 
     Products are indexed from 0 by first appearance (order number, then cart
-    position).  The grid pairs a user's orders with the user's products
-    through an equi-join on ``user_id``; a user has at most a few hundred
-    orders, so each user's grid is bounded.
+    position).  The grid pairs a user's orders with the user's products, each
+    of which knows the orders that hold it, so the grid itself is never
+    shuffled; a user has at most a few hundred orders, so each user's grid is
+    bounded.
     """
     heads = orders.where(F.col("eval_set").isin("prior", "train")).select(
         "order_id", "user_id", "order_number")
     if user_ids is not None:
         heads = heads.where(F.col("user_id").isin(user_ids))
-    ul = distinct_lines(lines).join(heads, "order_id")
+    ul = _by_user(lines, heads)
     firsts = (ul.groupBy("user_id", "product_id")
-              .agg(F.min(F.struct("order_number", "add_to_cart_order")).alias("f")))
+              .agg(F.min(F.struct("order_number", "add_to_cart_order")).alias("f"),
+                   F.collect_set("order_number").alias("held_by")))
     w = Window.partitionBy("user_id").orderBy(F.col("f.order_number"), F.col("f.add_to_cart_order"),
                                               F.col("product_id"))
-    items = firsts.select("user_id", "product_id", F.col("f.order_number").alias("first_order"),
+    items = firsts.select("user_id", "product_id", F.col("f.order_number").alias("first_order"), "held_by",
                           (F.row_number().over(w) - 1).cast("int").alias("item_index"))
-    user_orders = ul.select("user_id", "order_number").distinct()
-    present = ul.select("user_id", "order_number", "product_id").withColumn("_in", F.lit(True))
-    grid = user_orders.join(items, "user_id").join(
-        present, ["user_id", "order_number", "product_id"], "left")
+    user_orders = ul.groupBy("user_id").agg(F.collect_set("order_number").alias("numbers"))
+    grid = items.join(user_orders, "user_id").withColumn("order_number", F.explode("numbers"))
     return grid.select(
         "user_id", "order_number", "item_index", "product_id",
-        F.when(F.col("_in").isNull(), 0)
+        F.when(~F.array_contains("held_by", F.col("order_number")), 0)
         .when(F.col("order_number") == F.col("first_order"), 1).otherwise(2).alias("state"))
 
 

@@ -33,15 +33,10 @@ HOLDOUT_PERCENT = 20
 def candidate_features(spark: SparkSession, root: str) -> DataFrame:
     """Reorder candidates of every target order with their features."""
     orders, lines, products = (read_table(spark, root, t) for t in ("basket_orders", "basket_lines", "products"))
-    novelty = B.user_novelty(orders, lines, products).select(
-        "user_id", F.col("no_reorder_by_order").alias("user_no_reorder_rate"),
-        F.col("new_share_by_item").alias("user_new_share"))
     # Purchases after the first, per order in which the product could have been bought again.
     again = F.when(F.col("user_n_orders") > 1, (F.col("n") - 1) / (F.col("user_n_orders") - 1)).otherwise(0.0)
-    rows = (B.reorder_features(orders, lines, products).withColumn("pair_reorder_rate", again)
-            .join(B.recent_purchase_count(orders, lines), ["user_id", "product_id"])
-            .join(novelty, "user_id", "left"))
-    return MD.fill_features(rows, FEATURES)
+    rows = B.reorder_model_features(orders, lines, products).withColumn("pair_reorder_rate", again)
+    return MD.fill_features(rows, FEATURES).select("order_id", "user_id", "eval_set", "product_id", "label", *FEATURES)
 
 
 def _held_out(user: str = "user_id"):
@@ -65,21 +60,20 @@ def fit_and_score(spark: SparkSession, root: str, model_path: str | None = None)
     feats = candidate_features(spark, root)
     path = scratch_dir(spark, "reorder_candidates_features")
     feats.write.parquet(path)
-    feats = spark.read.parquet(path).withColumn("held_out", _held_out())
-    train = (feats.where((F.col("eval_set") == "train") & ~F.col("held_out"))
+    feats = (spark.read.parquet(path).withColumn("held_out", _held_out())
              .withColumn("y", F.col("label").cast("double"))
              .withColumn("_valid", F.pmod(seeded_hash(9, F.col("user_id")), F.lit(10)) == 0))
+    learnt = (F.col("eval_set") == "train") & ~F.col("held_out")
+    train = feats.where(learnt).select("y", "_valid", *FEATURES)
     model = MD.gbt_pipeline(FEATURES, "y", max_iter=60, max_depth=5, step=0.1,
                             validation_col="_valid").fit(train)
     model = MD.save_and_reload(model, model_path or scratch_dir(spark, "reorder_model"))
     raw = model.transform(feats).select(
-        "order_id", "user_id", "eval_set", "product_id", "label", "held_out",
+        "order_id", "user_id", "eval_set", "product_id", "label", "held_out", "y", "_valid",
         MD.positive_probability().alias("_raw")).withColumn("_lv", _logit_vector("_raw"))
-    calib_rows = (raw.join(train.where("_valid").select("order_id", "product_id", "y"),
-                           ["order_id", "product_id"]))
     calibrator = LogisticRegression(featuresCol="_lv", labelCol="y", regParam=0.0,
                                     predictionCol="_cp", probabilityCol="_prob",
-                                    rawPredictionCol="_rp").fit(calib_rows)
+                                    rawPredictionCol="_rp").fit(raw.where(learnt & F.col("_valid")))
     return calibrator.transform(raw).select(
         "order_id", "user_id", "eval_set", "product_id", "label", "held_out",
         MD.positive_probability("_prob").alias("score"))

@@ -154,3 +154,52 @@ def test_partitions_follow_the_number_of_lines(spark, monkeypatch, n):
     lines = spark.range(n).selectExpr("1L as order_id", "int(id) as product_id", "1 as add_to_cart_order", "0 as reordered")
     found = B.prior_lines(orders, lines)
     assert found.rdd.getNumPartitions() == 1 + n // 20 and found.count() == n
+
+
+@pytest.fixture
+def growing(spark, monkeypatch):
+    """Tables count as too large to be sent whole, and a task takes few lines."""
+    monkeypatch.setattr(B, "LINES_PER_TASK", 2000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffle_keys(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [[c.split("#")[0] for c in keys.split(", ")] for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+
+
+@pytest.mark.parametrize("name", ["reorder_features", "reorder_model_features"])
+def test_reorder_features_move_candidates_only_to_products_and_users(spark, data_dir, growing, name):
+    root = os.path.join(data_dir, "sf0.001")
+    tables = [spark.read.parquet(f"{root}/{t}.parquet") for t in ("basket_orders", "basket_lines", "products")]
+    keys = shuffle_keys(getattr(B, name)(*tables))
+    assert keys and all(len(k) == 1 for k in keys)
+
+
+def test_purchase_matrix_is_not_shuffled(spark, data_dir, growing):
+    keys = shuffle_keys(baskets.purchase_matrix(spark, os.path.join(data_dir, "sf0.001")))
+    assert {tuple(k) for k in keys} == {("order_id",), ("user_id",)}
+
+
+def test_joins_take_as_many_tasks_as_the_lines_need(spark, data_dir, growing):
+    root = os.path.join(data_dir, "sf0.01")
+    lines = spark.read.parquet(f"{root}/basket_lines.parquet")
+    orders = spark.read.parquet(f"{root}/basket_orders.parquet")
+    plan = B.prior_lines(orders, lines)._jdf.queryExecution().executedPlan().toString()
+    wanted = str(1 + lines.count() // 2000)
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)) == {wanted}
+
+
+def test_model_features_match_their_own_jobs(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    orders, lines, products = (spark.read.parquet(f"{root}/{t}.parquet") for t in TABLES)
+    got = B.reorder_model_features(orders, lines, products).select(
+        "user_id", "product_id", "recent", "user_no_reorder_rate", "user_new_share")
+    novelty = B.user_novelty(orders, lines, products).select("user_id", "no_reorder_by_order", "new_share_by_item")
+    both = (got.join(B.recent_purchase_count(orders, lines).withColumnRenamed("recent", "r"), ["user_id", "product_id"])
+            .join(novelty, "user_id"))
+    same = ("recent = r and abs(coalesce(user_no_reorder_rate, -1) - coalesce(no_reorder_by_order, -1)) < 1e-9 "
+            "and abs(coalesce(user_new_share, -1) - coalesce(new_share_by_item, -1)) < 1e-9")
+    assert both.count() == got.count() > 0 and both.where(f"not ({same})").count() == 0
