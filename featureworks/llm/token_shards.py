@@ -43,30 +43,26 @@ SHARD = ("part int, start long, base long, rules binary, lengths binary, symbols
 SHARD_IDS, FREQUENT, PART_BYTES = 1 << 18, 16, 32 << 20
 
 
-def pair_counts(keys: np.ndarray) -> np.ndarray:
-    """How often each position's key occurs; rarely too high, never too low."""
-    bits = max(10, int(len(keys)).bit_length())
-    slots = (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
-    slots = slots.astype(np.int64)
-    return np.bincount(slots, minlength=1 << bits)[slots]
+def chosen_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions, keys and table slots of the pairs to replace next; no two share a symbol.
 
-
-def chosen_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and keys of the pairs to replace next; no two share a symbol.
-
-    Of overlapping pairs the more frequent one wins; in a stretch of equally frequent ones it is
-    every second, from the left.
+    Pairs are counted by slot, so rarely too high, never too low.  Of overlapping pairs the more
+    frequent one wins; in a stretch of equally frequent ones it is every second, from the left.
     """
     keys = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
-    counts = pair_counts(keys)
+    slots = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - slot_bits(ids))).astype(np.int64)
+    counts = np.bincount(slots)[slots]
     counts[counts < FREQUENT] = 0
     first = np.flatnonzero(np.diff(counts, prepend=-1))
     level = np.concatenate(([0], counts[first], [0]))
     peak = (level[1:-1] > level[:-2]) & (level[1:-1] > level[2:])
-    stretch = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(counts))))
-    at = np.flatnonzero(peak[stretch])
-    at = at[(at - first[stretch[at]]) % 2 == 0]
-    return at, keys[at]
+    some = (np.diff(first, append=len(counts))[peak] + 1) // 2
+    at = np.repeat(first[peak] - 2 * (np.cumsum(some) - some), some) + 2 * np.arange(some.sum())
+    return at, keys[at], slots[at]
+
+
+def slot_bits(ids: np.ndarray) -> int:
+    return max(10, (len(ids) - 1).bit_length())
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,15 +71,21 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     base = int(symbols.max(initial=0)) + 1
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32)
     while len(symbols) > 1:
-        at, keys = chosen_pairs(symbols)
-        pairs, rule, uses = np.unique(keys, return_inverse=True, return_counts=True)
-        frequent = uses >= FREQUENT
-        if not frequent.any():
+        at, keys, slots = chosen_pairs(symbols)
+        # one pair per slot; others that share it wait for their turn
+        pairs = np.zeros(1 << slot_bits(symbols), np.uint64)
+        pairs[slots] = keys
+        own = pairs[slots] == keys
+        at, slots = at[own], slots[own]
+        uses = np.bincount(slots, minlength=len(pairs))
+        frequent = np.flatnonzero(uses >= FREQUENT)
+        if not len(frequent):
             break
-        at, rule = at[frequent[rule]], (np.cumsum(frequent) - 1)[rule[frequent[rule]]]
-        pairs = pairs[frequent]
+        kept = uses[slots] >= FREQUENT
+        at, slots, pairs = at[kept], slots[kept], pairs[frequent]
+        uses[frequent] = base + len(lengths) + np.arange(len(frequent))
         new = np.stack((pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32)
-        symbols[at] = (base + len(lengths) + rule).astype(np.uint32)
+        symbols[at] = uses[slots].astype(np.uint32)
         symbols = np.delete(symbols, at + 1)
         lengths = np.append(lengths, symbol_lengths(new, base, lengths).sum(axis=1, dtype=np.uint32))
         rules.append(new)
@@ -199,18 +201,20 @@ LETTERS = "À-ÖØ-öø-ÿ"
 PARTS = re.compile(rf"(?<![^ \n])[!-~{LETTERS}]*+[^ -~\n{LETTERS}][^ \n]*|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])"
                    rf"|[A-Za-z{LETTERS}]+|[0-9]|[!-/:-@\[-`{{-~]+")
 PLAIN = re.compile(rf"[!-~{LETTERS}]+")
-#: Parts remembered at once, and the longest one remembered.
-REMEMBERED, LONGEST = 1 << 20, 64
+#: Parts met lately that are remembered, and the longest one remembered.
+REMEMBERED, LONGEST = 1 << 18, 64
 
 
 class PartIds(dict):
     """Ids of the parts met so far, as little-endian unsigned 32-bit integers.
 
-    Plain parts go to the tokenizer's merges at once, other words through all its steps.
+    Plain parts go to the tokenizer's merges at once, other words through all its steps.  When
+    ``REMEMBERED`` parts are held, they become the older ones, of which those that return are kept.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
@@ -219,17 +223,23 @@ class PartIds(dict):
         self.bytes = {ord(c): known_as(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
 
     def __missing__(self, part: str) -> bytes:
-        if PLAIN.fullmatch(part):
-            ids = [token.id for token in self.merge(part.lower().translate(self.bytes))]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        found = pack(f"<{len(ids)}I", *ids)
+        found = self.older.get(part)
+        if found is None:
+            found = self.computed(part)
         if len(part) <= LONGEST:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[part] = found
         return found
 
+    def computed(self, part: str) -> bytes:
+        if PLAIN.fullmatch(part):
+            ids = [token.id for token in self.merge(part.lower().translate(self.bytes))]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
 
 @cache
 def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:

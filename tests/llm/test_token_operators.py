@@ -190,3 +190,13 @@ def test_large_counts_do_not_overflow(spark):
     rows = [("en", "", 0, 9 * n), ("en", "a", 1, 2 * n), ("en", "b", 1, n), ("en", "a b", 2, n - 1)]
     found = phrases.collocations(spark.createDataFrame(rows, "lang string, phrase string, words int, n long")).collect()
     assert [tuple(r) for r in found] == [("en", 1, "a b", n - 1, 2 * n, n, 9 * n, 10**6 * (n - 1) ** 2 // (2 * n * n))]
+
+
+def test_parts_that_return_are_kept_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_shards, "REMEMBERED", 2)
+    known = token_shards.PartIds(path("word_bpe_49k.json"))
+    computed, compute = [], known.computed
+    known.computed = lambda part: computed.append(part) or compute(part)
+    for part in ("one", "two", "three", "one", "four", "one"):
+        known[part]
+    assert computed == ["one", "two", "three", "four"]
