@@ -43,7 +43,7 @@ def run_churn_alerts(spark: SparkSession, source: str, output: str, checkpoint:
         "msno", epoch_days("txn_date").alias("day"), F.coalesce("signature", F.lit("")).alias("signature"),
         (-cancelled).alias("kept"), F.when(cancelled == 1, expiry).otherwise(-expiry).alias("expiry_order"),
         expiry.alias("expiry"), F.timestamp_seconds(epoch_days("txn_date") * 86400).alias("event_time"))
-    order = ["signature", "kept", "expiry_order"]
+    payment = ["day", "signature", "kept", "expiry_order", "expiry"]
 
     def deadline(payment: tuple) -> int:
         return max(payment[0], payment[4]) + grace_days
@@ -56,8 +56,8 @@ def run_churn_alerts(spark: SparkSession, source: str, output: str, checkpoint:
         else:
             by_day = {last[0]: last} if last else {}
             for batch in batches:
-                for row in batch.sort_values(["day", *order]).drop_duplicates("day").itertuples(index=False):
-                    new = (int(row.day), row.signature, int(row.kept), int(row.expiry_order), int(row.expiry))
+                # a member has few payments, for which plain tuples are many times faster than sorting a frame
+                for new in zip(*(batch[c].tolist() for c in payment)):
                     by_day[new[0]] = min(new, by_day.get(new[0], new))
             days = sorted(by_day)
             churned += [by_day[d] for d, following in zip(days, days[1:]) if deadline(by_day[d]) <= following]
@@ -66,8 +66,9 @@ def run_churn_alerts(spark: SparkSession, source: str, output: str, checkpoint:
             # Two seconds before the deadline's midnight: the watermark, one second behind the newest
             # payment's midnight, passes it when a payment of that date has been seen.
             state.setTimeoutTimestamp(deadline(last) * DAY_MS - 2000)
-        yield pd.DataFrame([(key[0], c[0], c[4], deadline(c)) for c in churned],
-                           columns=["msno", "last_transaction", "expiry", "churned_on"])
+        if churned:
+            yield pd.DataFrame([(key[0], c[0], c[4], deadline(c)) for c in churned],
+                               columns=["msno", "last_transaction", "expiry", "churned_on"])
 
     alerts = (payments.withWatermark("event_time", "1 second").groupBy("msno")
               .applyInPandasWithState(follow, "msno string, last_transaction int, expiry int, churned_on int",
