@@ -31,7 +31,7 @@ from featureworks.sources.tables import read_table
 #: be part of a word.
 MARKS = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 #: Code points read at once, and phrases counted at once.
-SLICE, STEP = 2 << 20, 1 << 20
+SLICE, STEP = 1 << 20, 1 << 20
 #: Bits of a table of proposals, share of the documents in the sample, times a phrase must occur there.
 BITS, SHARE, SAMPLED = 24, 0.1, 2
 #: Bits of the keys that are added up.
