@@ -30,6 +30,7 @@ from struct import pack
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,7 +41,7 @@ from featureworks.sources.tables import read_table, scratch_dir
 SHARD = ("part int, start long, base long, rules binary, lengths binary, symbols binary, "
          "ids array<long>, ends array<long>")
 #: Ids in a shard, occurrences that make a pair frequent, and text bytes in a partition.
-SHARD_IDS, FREQUENT, PART_BYTES = 1 << 18, 16, 32 << 20
+SHARD_IDS, FREQUENT, PART_BYTES = 1 << 18, 16, 16 << 20
 
 
 def chosen_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,16 +50,18 @@ def chosen_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Pairs are counted by slot, so rarely too high, never too low.  Of overlapping pairs the more
     frequent one wins; in a stretch of equally frequent ones it is every second, from the left.
     """
-    keys = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
-    slots = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - slot_bits(ids))).astype(np.int64)
-    counts = np.bincount(slots)[slots]
-    counts[counts < FREQUENT] = 0
-    first = np.flatnonzero(np.diff(counts, prepend=-1))
+    slots = ids[:-1] * np.uint32(0x9E3779B1)
+    slots += ids[1:] * np.uint32(0x85EBCA77)
+    slots = (slots >> np.uint32(32 - slot_bits(ids))).astype(np.int64)
+    uses = np.bincount(slots).astype(np.int32)
+    uses[uses < FREQUENT] = 0
+    counts = uses[slots]
+    first = np.append(0, np.flatnonzero(counts[1:] != counts[:-1]) + 1)
     level = np.concatenate(([0], counts[first], [0]))
     peak = (level[1:-1] > level[:-2]) & (level[1:-1] > level[2:])
     some = (np.diff(first, append=len(counts))[peak] + 1) // 2
     at = np.repeat(first[peak] - 2 * (np.cumsum(some) - some), some) + 2 * np.arange(some.sum())
-    return at, keys[at], slots[at]
+    return at, ids[at].astype(np.uint64) << np.uint64(32) | ids[at + 1], slots[at]
 
 
 def slot_bits(ids: np.ndarray) -> int:
@@ -107,6 +110,25 @@ def decode(base: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarra
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, end, "left") + 1
     before = int(ends[low - 1]) if low else 0
     some = symbols[low:high]
+    rule = some >= base
+    # the rules in use are expanded once, behind the symbols themselves, and copied to where they stand
+    used = np.zeros(len(rules), bool)
+    used[some[rule] - base] = True
+    used = np.flatnonzero(used)
+    source = np.concatenate((some, expanded(base, rules, (base + used).astype(np.uint32))))
+    starts = np.zeros(len(rules), np.int64)
+    starts[used] = len(some) + np.cumsum(lengths[used], dtype=np.int64) - lengths[used]
+    at = np.arange(len(some))
+    at[rule] = starts[some[rule] - base]
+    sizes = symbol_lengths(some, base, lengths)
+    at -= np.cumsum(sizes) - sizes
+    whole = np.repeat(at, sizes)
+    whole += np.arange(len(whole))
+    return source[whole[start - before:end - before]]
+
+
+def expanded(base: int, rules: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """The ids that the symbols stand for."""
     while (rule := some >= base).any():
         at = np.cumsum(1 + rule) - 1 - rule
         wider = np.empty(len(some) + int(rule.sum()), np.uint32)
@@ -114,7 +136,7 @@ def decode(base: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarra
         pairs = rules[some[rule] - base]
         wider[at[rule]], wider[at[rule] + 1] = pairs[:, 0], pairs[:, 1]
         some = wider
-    return some[start - before:end - before]
+    return some
 
 
 def write_shards(docs: DataFrame, path: str, encode: Callable[[list[str]], list[np.ndarray]], end_id: int, *,
@@ -192,17 +214,31 @@ def read_shards(spark: SparkSession, path: str, *, wanted: list[int] | None = No
                                     "start": [row.ahead + row.start + int(f[1]) for f in found],
                                     "ids": [f[2].tobytes() for f in found]})
 
-    return shards.join(totals, "part").mapInPandas(documents, "id long, start long, ids binary")
+    return shards.join(F.broadcast(totals), "part").mapInPandas(documents, "id long, start long, ids binary")
 
 
-#: Letters that never combine with others, words with characters beyond these and ASCII, and the parts
-#: into which the word tokenizer cuts all others.
+#: Letters that never combine with others, the parts into which the word tokenizer cuts words of these and
+#: ASCII, and the same with all other words whole.
 LETTERS = "À-ÖØ-öø-ÿ"
-PARTS = re.compile(rf"(?<![^ \n])[!-~{LETTERS}]*+[^ -~\n{LETTERS}][^ \n]*|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])"
-                   rf"|[A-Za-z{LETTERS}]+|[0-9]|[!-/:-@\[-`{{-~]+")
-PLAIN = re.compile(rf"[!-~{LETTERS}]+")
+PLAIN_PARTS = re.compile(rf"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[A-Za-z{LETTERS}]+|[0-9]|[!-/:-@\[-`{{-~]+")
+PARTS = re.compile(rf"(?<![^ \n])[!-~{LETTERS}]*+[^ -~\n{LETTERS}][^ \n]*|{PLAIN_PARTS.pattern}")
+PLAIN, OTHER = re.compile(rf"[!-~{LETTERS}]+"), re.compile(rf"[^ -~\n{LETTERS}]")
 #: Parts met lately that are remembered, and the longest one remembered.
-REMEMBERED, LONGEST = 1 << 18, 64
+REMEMBERED, LONGEST = 1 << 17, 64
+
+
+def part_merges(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The tokenizer's merges for plain parts in lower case, each with a space behind it.
+
+    The space stands for the mark of tokens that end a part.  Merges are numbered in their order, so
+    that the numbers serve as ranks.
+    """
+    end = tokenizer.model.end_of_word_suffix
+    # bytes that do not print are known by the characters from 256 on
+    unseen = [b for b in range(256) if chr(b) not in ByteLevel.alphabet()]
+    ranks = {bytes(ord(c) if ord(c) < 256 else unseen[ord(c) - 256] for c in token.removesuffix(end))
+             + b" " * token.endswith(end): rank for token, rank in tokenizer.get_vocab(with_added_tokens=False).items()}
+    return tiktoken.Encoding("parts", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
 
 class PartIds(dict):
@@ -217,10 +253,7 @@ class PartIds(dict):
         self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.merge = self.tokenizer.model.tokenize
-        # the merges know each byte by a character of its own
-        known_as = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.bytes = {ord(c): known_as(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+        self.merge = part_merges(self.tokenizer).encode_ordinary
 
     def __missing__(self, part: str) -> bytes:
         found = self.older.get(part)
@@ -235,7 +268,7 @@ class PartIds(dict):
 
     def computed(self, part: str) -> bytes:
         if PLAIN.fullmatch(part):
-            ids = [token.id for token in self.merge(part.lower().translate(self.bytes))]
+            ids = self.merge(part.lower() + " ")
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
@@ -245,12 +278,17 @@ class PartIds(dict):
 def word_ids(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     """An encoder by the word-level tokenizer file ``path``, which drops white space.
 
-    Such a tokenizer gives each word the same ids everywhere, so those of words that return are
-    remembered.
+    Such a tokenizer gives each word the same ids everywhere.  Texts of plain parts alone are merged
+    in one call; in others, the ids of parts that return are remembered.
     """
     known = PartIds(path)
-    return lambda texts: [np.frombuffer(b"".join(map(known.__getitem__, PARTS.findall(text))), "<u4")
-                          for text in texts]
+
+    def encode(text: str) -> np.ndarray:
+        if OTHER.search(text):
+            return np.frombuffer(b"".join(map(known.__getitem__, PARTS.findall(text))), "<u4")
+        return np.array(known.merge(" ".join([*PLAIN_PARTS.findall(text.lower()), ""])), np.uint32)
+
+    return lambda texts: [encode(text) for text in texts]
 
 
 def document_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -200,3 +200,11 @@ def test_parts_that_return_are_kept_when_memory_is_full(monkeypatch):
     for part in ("one", "two", "three", "one", "four", "one"):
         known[part]
     assert computed == ["one", "two", "three", "four"]
+
+
+def test_plain_texts_need_no_memory_of_their_words(monkeypatch):
+    monkeypatch.setattr(token_shards.PartIds, "__missing__", None)
+    texts = ["", " \n", "It's THE 12th, they'LL say: don't!", "ÉTÉ à Zürich's <|endoftext|> '''s", LONG, "xyz" * 2000]
+    plain = whole_tokenizer("word_bpe_49k.json")
+    found = token_shards.word_ids.__wrapped__(path("word_bpe_49k.json"))(texts)
+    assert [ids.tolist() for ids in found] == [plain(text) for text in texts]
