@@ -33,7 +33,7 @@ MARKS = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 #: Code points read at once, and phrases counted at once.
 SLICE, STEP = 1 << 20, 1 << 20
 #: Bits of a table of proposals, share of the documents in the sample, times a phrase must occur there.
-BITS, SHARE, SAMPLED = 24, 0.1, 2
+BITS, SHARE, SAMPLED = 25, 0.1, 2
 #: Bits of the keys that are added up.
 KEY_BITS = 40
 #: Parts into which the phrases that share a word or a language are dealt.
@@ -42,22 +42,31 @@ COUNTS = "lang string, phrase string, words int, n long"
 
 
 class Proposals:
-    """A set of phrases as a bit table: it holds every phrase put in, and by chance a few others."""
+    """A set of phrases as a bit table: it holds every phrase put in, and by chance a few others.
+
+    Each phrase has two bits, so that one held by chance must meet two bits of others."""
 
     def __init__(self, bits: np.ndarray | None = None):
         self.bits = np.zeros(1 << BITS - 3, np.uint8) if bits is None else bits
 
     @staticmethod
-    def places(keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).astype(np.int64)
+    def places(keys: np.ndarray, bit: int) -> np.ndarray:
+        mixed = keys * np.uint64(0x9E3779B97F4A7C15) << np.uint64(bit * BITS)
+        return (mixed >> np.uint64(64 - BITS)).astype(np.int64)
 
     def add(self, keys: np.ndarray) -> None:
-        places = self.places(keys)
-        np.bitwise_or.at(self.bits, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
+        for bit in (0, 1):
+            places = self.places(keys, bit)
+            np.bitwise_or.at(self.bits, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        places = self.places(keys)
-        return (self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+        held = np.arange(len(keys))
+        for bit in (0, 1):  # most keys lack the first bit already
+            places = self.places(keys[held], bit)
+            held = held[(self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)]
+        found = np.zeros(len(keys), bool)
+        found[held] = True
+        return found
 
 
 def word_keys(lang: str, words: list[bytes]) -> np.ndarray:
@@ -270,11 +279,13 @@ def collocations(phrases: DataFrame, *, covered: int = 50, most: int = 2000) ->
 
     pair = F.array(part("l1", 1, 1), part("r1", 2, F.col("words") - 1))
     parts = F.when(F.col("words") == 2, pair).otherwise(F.concat(pair, F.array(part("l2", 1, 2), part("r2", 3, 1))))
-    # a common word is part of many phrases, so its row is repeated and they are dealt out
-    asked = (own.select("*", F.explode(parts).alias("p")).select("lang", "phrase", "a", "p.*")
-             .withColumn("deal", F.pmod(F.hash("phrase"), F.lit(SPREAD))))
-    known = (phrases.where("words in (1, 2)").select("lang", F.col("phrase").alias("part"), "n")
-             .withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    # a common word is part of many phrases, so its row is repeated and they are dealt out; the far more numerous pairs
+    # are each part of few phrases
+    deal = F.when(F.contains("part", F.lit(" ")), 0).otherwise(F.pmod(F.hash("phrase"), F.lit(SPREAD)))
+    asked = own.select("*", F.explode(parts).alias("p")).select("lang", "phrase", "a", "p.*").withColumn("deal", deal)
+    deals = F.sequence(F.lit(0), F.when(F.col("words") == 1, SPREAD - 1).otherwise(0))
+    known = phrases.where("words in (1, 2)").select("lang", F.col("phrase").alias("part"), "n",
+                                                    F.explode(deals).alias("deal"))
     roles = [F.max(F.when(F.col("role") == role, F.col("n"))).alias(role) for role in ("l1", "r1", "l2", "r2")]
     scored = asked.join(known, ["lang", "part", "deal"]).groupBy("lang", "phrase", "a").agg(*roles)
     whole = [f"cast({c} as decimal(16, 0))" for c in ("a", "l1", "r1", "l2", "r2")]

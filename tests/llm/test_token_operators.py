@@ -181,6 +181,14 @@ def test_firmest_phrases_match_a_plain_ranking(talk):
     assert sorted(tuple(r) for r in found) == sorted(wanted)
 
 
+def test_few_phrases_are_taken_for_proposed_ones():
+    keys = np.random.default_rng(5).integers(0, 1 << 40, 3_000_000, np.uint64)
+    table = phrases.Proposals()
+    table.add(keys[:1_500_000])
+    assert table.holds(keys[:1_500_000]).all()
+    assert table.holds(keys[1_500_000:]).mean() < 0.02
+
+
 def test_no_texts_have_no_phrases(talk):
     assert phrases.collocations(phrases.frequent_phrases(talk[1].limit(0))).count() == 0
 
